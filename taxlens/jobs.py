@@ -20,10 +20,11 @@ from .operators import alerts as al_ops
 from .operators import companies as co_ops
 from .operators import payments as pay_ops
 from .operators import reports as rep_ops
+from .operators import risk
 from .operators import sectors as sec_ops
 from .operators import volatility as vol_ops
 from .plans.tables import Tables, latest_period
-from .session import run_dir
+from .session import run_dir, shared_dir
 from .sources import ingest as ing
 from .sources.sinks import export_csv, write_partitioned, write_table
 
@@ -480,3 +481,139 @@ def export_alerts_csv(spark: SparkSession, source_dir: str, period: int | None =
     rows = rep_ops.format_alerts(al, p)
     export_csv(rows, os.path.join(out_dir or run_dir(spark, "export_alerts"), f"alerts_{p}.csv"))
     return rows
+
+
+# risk model -----------------------------------------------------------------
+
+class RiskRun:
+    """Features, split and fitted model of one period and algorithm.
+
+    A fitted model is kept per (source folder, period, algorithm) for the
+    life of the session, so evaluating, scoring and exporting reuse it
+    instead of training again.
+    """
+
+    _fitted: dict[tuple, "risk.RiskModel"] = {}
+
+    def __init__(self, spark: SparkSession, source_dir: str, period: int | None = None,
+                 algorithm: str = "gbt", exclude_leaky: bool = False):
+        self.spark = spark
+        self.tables = _tables(spark, source_dir)
+        self.cvs = self.tables.company_vs_sector
+        self.period = _period(self.cvs, period)
+        self.algorithm = algorithm
+        self.exclude_leaky = exclude_leaky
+        self.key = (spark.sparkContext.applicationId, source_dir, self.period, algorithm, exclude_leaky)
+        self.features = risk.risk_features(self.cvs, self.period, exclude_leaky=exclude_leaky)
+        self.split = risk.stratified_split(self.features)
+
+    @property
+    def model(self) -> "risk.RiskModel":
+        if self.key not in self._fitted:
+            shared_dir(self.spark)
+            self._fitted[self.key] = risk.train(self.features, self.split, self.algorithm)
+        return self._fitted[self.key]
+
+    def test_predictions(self) -> DataFrame:
+        return risk.test_predictions(self.model, self.features, self.split)
+
+    def scored(self) -> DataFrame:
+        return risk.score_companies(self.model, self.features, self.cvs, self.period)
+
+
+def risk_labels(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    cvs = _tables(spark, source_dir).company_vs_sector
+    return risk.risk_labels(cvs, _period(cvs, period))
+
+
+def risk_features(spark: SparkSession, source_dir: str, period: int | None = None,
+                  exclude_leaky: bool = False) -> DataFrame:
+    cvs = _tables(spark, source_dir).company_vs_sector
+    return risk.risk_features(cvs, _period(cvs, period), exclude_leaky=exclude_leaky)
+
+
+def training_checks(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    return risk.training_checks(risk_features(spark, source_dir, period))
+
+
+def stratified_split(spark: SparkSession, source_dir: str, period: int | None = None,
+                     test: float = 0.3, seed: int = 42) -> DataFrame:
+    return risk.stratified_split(risk_features(spark, source_dir, period), test, seed)
+
+
+def train_risk_model_gbt(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Test-set predictions of gradient-boosted trees trained on the period's split."""
+    return RiskRun(spark, source_dir, period, "gbt").test_predictions()
+
+
+def train_risk_model_forest(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Test-set predictions of a random forest trained on the period's split."""
+    return RiskRun(spark, source_dir, period, "forest").test_predictions()
+
+
+def classification_metrics(spark: SparkSession, source_dir: str, period: int | None = None,
+                           algorithm: str = "gbt") -> DataFrame:
+    return risk.classification_metrics(RiskRun(spark, source_dir, period, algorithm).test_predictions())
+
+
+def confusion_matrix(spark: SparkSession, source_dir: str, period: int | None = None,
+                     algorithm: str = "gbt") -> DataFrame:
+    return risk.confusion_matrix(RiskRun(spark, source_dir, period, algorithm).test_predictions())
+
+
+def feature_importances(spark: SparkSession, source_dir: str, period: int | None = None,
+                        algorithm: str = "gbt", k: int = 10) -> DataFrame:
+    return risk.feature_importances(RiskRun(spark, source_dir, period, algorithm).model, k)
+
+
+def score_companies(spark: SparkSession, source_dir: str, period: int | None = None,
+                    algorithm: str = "gbt") -> DataFrame:
+    return RiskRun(spark, source_dir, period, algorithm).scored()
+
+
+def hidden_risk_companies(spark: SparkSession, source_dir: str, period: int | None = None,
+                          algorithm: str = "gbt", threshold: float = 0.5, k: int = 30,
+                          out_dir: str | None = None) -> DataFrame:
+    """Companies labelled safe that the model scores risky; exported as CSV."""
+    run = RiskRun(spark, source_dir, period, algorithm)
+    out = risk.hidden_risk_companies(run.scored(), threshold, k)
+    export_csv(out, os.path.join(out_dir or run_dir(spark, "hidden_risk"),
+                                 f"hidden_risk_{run.period}.csv"))
+    return out
+
+
+def feature_distribution(spark: SparkSession, source_dir: str, period: int | None = None,
+                         feature: str = "rate") -> DataFrame:
+    return risk.feature_distribution(risk_features(spark, source_dir, period), feature)
+
+
+def probability_histogram(spark: SparkSession, source_dir: str, period: int | None = None,
+                          algorithm: str = "gbt", bins: int = 50) -> DataFrame:
+    return risk.probability_histogram(RiskRun(spark, source_dir, period, algorithm).scored(), bins)
+
+
+def risk_model_run(spark: SparkSession, source_dir: str, period: int | None = None,
+                   algorithm: str = "gbt", out_dir: str | None = None) -> DataFrame:
+    """Label, featurise, check, split, train, evaluate, score and export one period.
+
+    Writes the metrics, confusion matrix, importances, the fitted model (with
+    its size classes) and the hidden-risk CSV under ``out_dir``, and returns
+    the scores of every company.  When the training checks fail, nothing is
+    trained and the result is empty.
+    """
+    run = RiskRun(spark, source_dir, period, algorithm)
+    out_dir = out_dir or run_dir(spark, f"risk_model_{run.period}_{algorithm}")
+    try:
+        model = run.model
+    except risk.TrainingRefused:
+        return run.features.sparkSession.createDataFrame(
+            [], "company_id string, company_name string, sector string, label int, probability double")
+    pred = run.test_predictions()
+    write_table(risk.classification_metrics(pred), os.path.join(out_dir, "classification_metrics"))
+    write_table(risk.confusion_matrix(pred), os.path.join(out_dir, "confusion_matrix"))
+    write_table(risk.feature_importances(model, len(model.features)),
+                os.path.join(out_dir, "feature_importances"))
+    model.save(os.path.join(out_dir, "model"))
+    scored = run.scored()
+    export_csv(risk.hidden_risk_companies(scored), os.path.join(out_dir, "hidden_risk_companies.csv"))
+    return scored
