@@ -86,3 +86,50 @@ def top_anomalies(an: DataFrame, period: int, k: int = 15) -> DataFrame:
 def modal_alert_type(al: DataFrame, period: int) -> DataFrame:
     """The most frequent alert type of ``period``; ties to the smallest text."""
     return (alerts_by_type(al, period).orderBy(F.desc("n_alerts"), "alert_type").limit(1))
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+_LATEST_AL = "(SELECT max(period) FROM company_alerts)"
+
+FILTER_ALERTS_SQL = _sql(f"""
+SELECT company_id, company_name, sector, sector_name, size, alert_type, severity, risk_score, revenue,
+       rate * 100 AS rate_pct, sector_median * 100 AS sector_median_pct
+FROM company_alerts WHERE period = {_LATEST_AL} ORDER BY risk_score DESC NULLS LAST, company_id""")
+LIST_ALERT_TYPES_SQL = _sql("""
+SELECT DISTINCT alert_type FROM company_alerts WHERE alert_type IS NOT NULL ORDER BY alert_type""")
+ALERTS_BY_SEVERITY_SQL = _sql(f"""
+SELECT severity, count(*) AS n_alerts FROM company_alerts
+WHERE period = {_LATEST_AL} AND severity IS NOT NULL GROUP BY severity""")
+ALERTS_BY_TYPE_SQL = _sql(f"""
+SELECT alert_type, count(*) AS n_alerts FROM company_alerts
+WHERE period = {_LATEST_AL} AND alert_type IS NOT NULL GROUP BY alert_type""")
+ALERT_KPIS_SQL = _sql(f"""
+SELECT count(*) AS n_alerts, count(*) FILTER (WHERE severity = 'CRITICO') AS n_critico,
+       count(*) FILTER (WHERE severity = 'ALTO') AS n_alto,
+       count(*) FILTER (WHERE severity = 'MEDIO') AS n_medio
+FROM company_alerts WHERE period = {_LATEST_AL}""")
+TOP_AUDIT_TARGETS_SQL = _sql(f"""
+SELECT company_id, company_name, sector, size, alert_type, severity, risk_score
+FROM company_alerts WHERE period = {_LATEST_AL}
+ORDER BY risk_score DESC NULLS LAST, company_id LIMIT 20""")
+SECTOR_AUDIT_TARGETS_SQL = _sql("""
+SELECT sector, CAST(rank AS INTEGER) AS rank, period, company_id, company_name, alert_type, severity,
+       risk_score
+FROM (SELECT *, row_number() OVER (PARTITION BY sector
+                                   ORDER BY risk_score DESC NULLS LAST, period DESC, company_id) AS rank
+      FROM company_alerts WHERE sector IS NOT NULL)
+WHERE rank <= 15""")
+TOP_ANOMALIES_SQL = _sql("""
+SELECT sector, sector_name, anomaly_type, severity, relevance, n_companies FROM sector_anomalies
+WHERE period = (SELECT max(period) FROM sector_anomalies)
+ORDER BY relevance DESC NULLS LAST, sector LIMIT 15""")
+MODAL_ALERT_TYPE_SQL = _sql(f"""
+SELECT alert_type, count(*) AS n_alerts FROM company_alerts
+WHERE period = {_LATEST_AL} AND alert_type IS NOT NULL
+GROUP BY alert_type ORDER BY n_alerts DESC, alert_type LIMIT 1""")

@@ -172,3 +172,85 @@ def revenue_series(cm: DataFrame) -> DataFrame:
               .withColumn("revenue_billions", F.col("revenue").cast("double") / 1e9)
               .select("period", "n_companies", "revenue", "revenue_billions", "tax_due")
               .orderBy("period"))
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+_LATEST_CM = "(SELECT max(period) FROM company_month)"
+_SAMPLE = (f"(SELECT min(company_id) FROM company_vs_sector WHERE sector_median IS NOT NULL AND period = "
+           f"(SELECT max(period) FROM company_vs_sector WHERE sector_median IS NOT NULL))")
+_SAMPLE_IN = (f"(SELECT min(company_id) FROM company_vs_sector WHERE sector_median IS NOT NULL AND period = "
+              f"{_LATEST_CM})")
+
+LOOKUP_COMPANY_SQL = _sql(f"""
+SELECT period, company_id, company_name, sector, sector_name, size, revenue, tax_due, rate,
+       sector_median, rate_index, status
+FROM company_vs_sector WHERE company_id = {_SAMPLE} ORDER BY period DESC""")
+COMPANY_PROFILE_SQL = _sql(f"""
+SELECT company_id, company_name, sector, sector_name, size, revenue, tax_due, status,
+       coalesce(rate * 100, 0.0) AS rate_pct, coalesce(sector_median * 100, 0.0) AS sector_median_pct,
+       rate_index, (rate_index - 1) * 100 AS index_dev_pct
+FROM company_vs_sector WHERE company_id = {_SAMPLE_IN} AND period = {_LATEST_CM}""")
+RATE_COMPARISON_SQL = _sql(f"""
+SELECT company_id, measure, value_pct FROM (
+  SELECT company_id, rate * 100 AS company, sector_median * 100 AS sector_median,
+         coalesce(sector_p25 * 100, 0.0) AS sector_p25, coalesce(sector_p75 * 100, 0.0) AS sector_p75
+  FROM company_vs_sector
+  WHERE period = {_LATEST_CM} AND rate IS NOT NULL AND sector_median IS NOT NULL
+) UNPIVOT (value_pct FOR measure IN (company, sector_median, sector_p25, sector_p75))""")
+COMPANY_VS_SECTOR_SERIES_SQL = _sql(f"""
+SELECT * FROM (WITH s AS (SELECT sector FROM company_vs_sector
+           WHERE company_id = {_SAMPLE_IN} AND period = {_LATEST_CM} AND sector IS NOT NULL),
+     c AS (SELECT period, rate * 100 AS company_rate_pct FROM company_vs_sector
+           WHERE company_id = {_SAMPLE_IN}),
+     b AS (SELECT period, rate_median * 100 AS sector_median_pct FROM sector_benchmark
+           WHERE sector IN (SELECT sector FROM s))
+SELECT coalesce(c.period, b.period) AS period, c.company_rate_pct, b.sector_median_pct
+FROM c FULL JOIN b ON c.period = b.period
+WHERE (SELECT count(*) FROM b) > 0
+) ORDER BY period""")
+COMPARED_COMPANY_COUNT_SQL = _sql(f"""
+SELECT count(DISTINCT company_id) AS n_companies FROM company_vs_sector WHERE period = {_LATEST_CM}""")
+SIZE_DISTRIBUTION_SQL = _sql(f"""
+SELECT size, count(*) AS n_rows FROM company_month WHERE period = {_LATEST_CM} AND size IS NOT NULL
+GROUP BY size""")
+DOMINANT_SIZE_SQL = _sql(f"""
+SELECT size, n_rows, n_rows / (SELECT count(*) FROM company_month WHERE period = {_LATEST_CM}) * 100
+       AS share_pct
+FROM (SELECT size, count(*) AS n_rows FROM company_month WHERE period = {_LATEST_CM} AND size IS NOT NULL
+      GROUP BY size) ORDER BY n_rows DESC, size LIMIT 1""")
+SIZE_SUMMARY_SQL = _sql("""
+SELECT period, size, count(DISTINCT company_id) AS n_companies,
+       CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(tax_due) AS DECIMAL(18,2)) AS tax_due,
+       avg(rate) AS rate_mean
+FROM company_month GROUP BY period, size""")
+SECTOR_SIZE_RATE_MATRIX_SQL = _sql(f"""
+SELECT sector, avg(rate) FILTER (WHERE size = 'MICRO') AS micro,
+       avg(rate) FILTER (WHERE size = 'PEQUENO') AS pequeno,
+       avg(rate) FILTER (WHERE size = 'MEDIO') AS medio,
+       avg(rate) FILTER (WHERE size = 'GRANDE') AS grande
+FROM company_month
+WHERE period = {_LATEST_CM} AND sector IS NOT NULL AND size IS NOT NULL AND rate IS NOT NULL
+GROUP BY sector""")
+DECLARATION_OMISSIONS_SQL = _sql(f"""
+SELECT * FROM (WITH p AS (SELECT {_LATEST_CM} AS p),
+     prev AS (SELECT CASE WHEN p % 100 = 1 THEN p - 89 ELSE p - 1 END AS q FROM p),
+     b AS (SELECT company_id, revenue AS last_revenue, tax_due AS last_tax_due FROM company_month
+           WHERE period = (SELECT q FROM prev) AND coalesce(non_filer, 0) <> 1),
+     n AS (SELECT company_id, non_filer FROM company_month WHERE period = (SELECT p FROM p))
+SELECT b.company_id, t.company_name, t.sector,
+       CASE WHEN n.company_id IS NULL THEN 'missing' ELSE 'no_activity' END AS omission_type,
+       b.last_revenue, b.last_tax_due
+FROM b LEFT JOIN n USING (company_id) LEFT JOIN current_taxpayers t USING (company_id)
+WHERE n.company_id IS NULL OR n.non_filer = 1)""")
+REVENUE_SERIES_SQL = _sql("""
+SELECT period, count(DISTINCT company_id) AS n_companies,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum(revenue), 0) AS DOUBLE) / 1e9 AS revenue_billions,
+       CAST(coalesce(sum(tax_due), 0) AS DECIMAL(18,2)) AS tax_due
+FROM company_month GROUP BY period ORDER BY period""")

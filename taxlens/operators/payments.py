@@ -93,3 +93,62 @@ def top_payers_by_count(pn: DataFrame, k: int = 10) -> DataFrame:
     """The k named payment rows with the most payments."""
     return (pn.orderBy(F.desc_nulls_last("n_payments"), "company_id", "company_name").limit(k)
               .select("company_id", "company_name", "n_payments", "paid"))
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+_LATEST_PM = "(SELECT max(period) FROM payments_month)"
+_LATEST_CM = "(SELECT max(period) FROM company_month)"
+
+_NAMED = f"""
+SELECT p.company_id, coalesce(n.company_name, 'Não identificado') AS company_name, p.paid, p.n_payments
+FROM (SELECT * FROM payments_month WHERE period = {_LATEST_PM}) p
+LEFT JOIN (SELECT DISTINCT company_id, company_name FROM company_vs_sector
+           WHERE period = {_LATEST_PM}) n USING (company_id)"""
+_RECONCILED = f"""
+SELECT company_id, company_name, sector, tax_payable, paid, gap,
+       CASE WHEN tax_payable > 0 THEN CAST(gap AS DOUBLE) / CAST(tax_payable AS DOUBLE) * 100
+            ELSE 0.0 END AS gap_pct
+FROM (SELECT c.company_id, c.company_name, c.sector, c.tax_payable, coalesce(p.paid, 0) AS paid,
+             CAST(c.tax_payable - coalesce(p.paid, 0) AS DECIMAL(18,2)) AS gap
+      FROM (SELECT * FROM company_month WHERE period = {_LATEST_CM}) c
+      LEFT JOIN (SELECT * FROM payments_month WHERE period = {_LATEST_CM}) p USING (company_id))"""
+_SIGNIFICANT = f"SELECT * FROM ({_RECONCILED}) WHERE abs(gap_pct) > 30 AND tax_payable > 1000"
+
+PAYMENTS_WITH_NAMES_SQL = _sql(_NAMED)
+RECONCILE_PAYMENTS_SQL = _sql(_RECONCILED)
+SIGNIFICANT_DIVERGENCES_SQL = _sql(_SIGNIFICANT)
+DIVERGENCE_SUMMARY_SQL = _sql(f"""
+SELECT count(*) AS n_divergences, CAST(coalesce(sum(gap), 0) AS DECIMAL(18,2)) AS total_gap,
+       CAST(coalesce(sum(gap), 0) AS DOUBLE) / 1000000 AS total_gap_millions
+FROM ({_SIGNIFICANT})""")
+TOP_DIVERGENCES_SQL = _sql(f"SELECT * FROM ({_SIGNIFICANT}) ORDER BY gap DESC NULLS LAST, company_id LIMIT 15")
+TOP_FLAGGED_DIVERGENCES_SQL = _sql(f"""
+SELECT company_id, company_name, sector, tax_payable, paid,
+       CAST(tax_payable - paid AS DECIMAL(18,2)) AS difference,
+       (SELECT count(*) FROM company_vs_sector WHERE period = {_LATEST_CM} AND divergence_flag = 1)
+         AS n_flagged
+FROM company_vs_sector WHERE period = {_LATEST_CM} AND divergence_flag = 1
+ORDER BY difference DESC NULLS LAST, company_id LIMIT 20""")
+PAYMENT_KPIS_SQL = _sql(f"""
+SELECT total_paid, n_payments, n_payers,
+       CASE WHEN n_payments > 0 THEN CAST(total_paid AS DOUBLE) / n_payments ELSE 0.0 END AS avg_payment
+FROM (SELECT CAST(coalesce(sum(paid), 0) AS DECIMAL(18,2)) AS total_paid,
+             CAST(coalesce(sum(n_payments), 0) AS BIGINT) AS n_payments,
+             count(DISTINCT company_id) FILTER (WHERE paid > 0) AS n_payers
+      FROM payments_month WHERE period = {_LATEST_PM})""")
+PAYMENT_SERIES_SQL = _sql("""
+SELECT period, CAST(sum(paid) AS DECIMAL(18,2)) AS total_paid,
+       CAST(sum(paid) AS DOUBLE) / 1000000 AS total_paid_millions, CAST(sum(n_payments) AS BIGINT) AS n_payments
+FROM payments_month GROUP BY period ORDER BY period""")
+TOP_PAYERS_BY_AMOUNT_SQL = _sql(f"""
+SELECT company_id, company_name, paid, CAST(paid AS DOUBLE) / 1000000 AS paid_millions, n_payments
+FROM ({_NAMED}) ORDER BY paid DESC NULLS LAST, company_id, company_name LIMIT 10""")
+TOP_PAYERS_BY_COUNT_SQL = _sql(f"""
+SELECT company_id, company_name, n_payments, paid
+FROM ({_NAMED}) ORDER BY n_payments DESC NULLS LAST, company_id, company_name LIMIT 10""")

@@ -61,3 +61,25 @@ def format_alerts(al: DataFrame, period: int) -> DataFrame:
                         decimal_comma("risk_score").alias("risk_score"),
                         money_text("revenue").alias("revenue"),
                         percent_text("rate").alias("rate")))
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+_LATEST_CM = "(SELECT max(period) FROM company_month)"
+
+EXECUTIVE_SUMMARY_SQL = _sql(f"""
+SELECT (SELECT count(DISTINCT company_id) FROM company_month WHERE period = {_LATEST_CM}) AS n_companies,
+       (SELECT count(DISTINCT sector) FROM company_month WHERE period = {_LATEST_CM}) AS n_sectors,
+       (SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) / 1e12 FROM company_month
+         WHERE period = {_LATEST_CM}) AS revenue_trillions,
+       (SELECT count(*) FROM company_alerts WHERE period = {_LATEST_CM}) AS n_alerts,
+       (SELECT count(*) FROM company_alerts WHERE period = {_LATEST_CM} AND severity = 'CRITICO') AS n_critico,
+       (SELECT count(DISTINCT company_id) FROM company_alerts WHERE period = {_LATEST_CM})
+         AS n_alerted_companies,
+       (SELECT count(*) FROM sector_anomalies WHERE period = {_LATEST_CM}) AS n_anomalies,
+       (SELECT count(*) FROM sector_anomalies WHERE period = {_LATEST_CM} AND severity = 'ALTA') AS n_alta""")

@@ -192,3 +192,88 @@ def approx_sector_quartiles(cm: DataFrame, t: Thresholds = DEFAULT,
                          ("rate_p25", "rate_p50", "rate_p75"), accuracy)
     return counts.join(q, ["period", "sector"]).select(
         "period", "sector", "n_rates", "rate_p25", "rate_p50", "rate_p75")
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+_LATEST_SB = "(SELECT max(period) FROM sector_benchmark)"
+_LARGEST = (f"(SELECT sector FROM sector_benchmark WHERE period = {_LATEST_SB} "
+            "ORDER BY total_revenue DESC NULLS LAST, sector LIMIT 1)")
+
+LIST_PERIODS_SQL = _sql("SELECT DISTINCT period FROM sector_benchmark ORDER BY period DESC")
+LIST_SECTORS_SQL = _sql("""SELECT DISTINCT sector, sector_name FROM sector_benchmark
+WHERE sector IS NOT NULL AND sector_name IS NOT NULL ORDER BY sector_name, sector""")
+SECTOR_PROFILE_SQL = _sql(f"""
+SELECT sector, sector_name, n_companies, CAST(total_revenue AS DOUBLE) / 1000000 AS revenue_millions,
+       rate_median * 100 AS median_pct, rate_cv,
+       CASE WHEN rate_cv > 0.3 THEN 'Alto' WHEN rate_cv > 0.15 THEN 'Médio' ELSE 'Baixo' END AS dispersion
+FROM sector_benchmark
+WHERE period = {_LATEST_SB}
+  AND sector_name = (SELECT sector_name FROM sector_benchmark WHERE period = {_LATEST_SB}
+                     ORDER BY total_revenue DESC NULLS LAST, sector LIMIT 1)
+ORDER BY sector LIMIT 1""")
+SECTOR_SERIES_SQL = _sql(f"""
+SELECT period, rate_mean * 100 AS mean_pct, rate_median * 100 AS median_pct, rate_p25 * 100 AS p25_pct,
+       rate_p75 * 100 AS p75_pct, rate_cv, n_companies, n_active,
+       CAST(total_revenue AS DOUBLE) / 1000000 AS revenue_millions
+FROM sector_benchmark WHERE sector = {_LARGEST} ORDER BY period""")
+SECTOR_SIZE_PROFILE_SQL = _sql(f"""
+SELECT size, n_companies, rate_median * 100 AS median_pct FROM size_benchmark
+WHERE period = {_LATEST_SB} AND sector = {_LARGEST}""")
+SECTOR_RATE_BANDS_SQL = _sql(f"""
+SELECT sector, sector_name, rate_p25 * 100 AS p25_pct, rate_median * 100 AS median_pct,
+       rate_p75 * 100 AS p75_pct, (rate_p25 * 100 + rate_p75 * 100) / 2 AS midpoint_pct,
+       rate_median * 100 - (rate_p25 * 100 + rate_p75 * 100) / 2 AS median_offset_pct,
+       greatest(rate_p75 * 100 * 1.2, 20.0) AS upper_pct
+FROM sector_benchmark WHERE period = {_LATEST_SB}""")
+TOP_SECTORS_SQL = _sql(f"""
+SELECT sector, sector_name, n_companies, CAST(total_revenue AS DOUBLE) / 1000000 AS revenue_millions,
+       rate_median * 100 AS median_pct
+FROM sector_benchmark WHERE period = {_LATEST_SB}
+ORDER BY total_revenue DESC NULLS LAST, sector LIMIT 10""")
+TOP_SECTOR_SERIES_SQL = _sql("""
+SELECT sector, period, sector_name, rate_median * 100 AS median_pct FROM sector_benchmark
+WHERE sector IN (SELECT sector FROM sector_benchmark GROUP BY sector
+                 ORDER BY sum(total_revenue) DESC NULLS LAST, sector LIMIT 10)""")
+SECTOR_HISTORY_STATS_SQL = _sql("""
+SELECT sector, count(*) AS n_periods, avg(n_companies) AS avg_companies,
+       CAST(sum(total_revenue) AS DOUBLE) / 1000000000 AS revenue_billions,
+       avg(rate_median * 100) AS median_mean_pct, stddev_samp(rate_median * 100) AS median_std_pct,
+       max(rate_median * 100) - min(rate_median * 100) AS median_range_pct
+FROM sector_benchmark GROUP BY sector""")
+SECTOR_TREND_SQL = _sql("""
+SELECT sector, first_pct, last_pct,
+       CASE WHEN first_pct > 0 THEN (last_pct - first_pct) / first_pct * 100 ELSE 0.0 END AS change_pct,
+       last_pct - first_pct AS change_points, CAST(sign(last_pct - first_pct) AS INTEGER) AS direction
+FROM (SELECT sector, count(*) AS n, arg_min(rate_median, period) * 100 AS first_pct,
+             arg_max(rate_median, period) * 100 AS last_pct
+      FROM sector_benchmark GROUP BY sector) g
+WHERE n >= 2""")
+OVERVIEW_KPIS_SQL = _sql(f"""
+SELECT (SELECT count(*) FROM sector_benchmark WHERE period = {_LATEST_SB}) AS n_sectors,
+       (SELECT count(DISTINCT company_id) FROM company_month WHERE period = {_LATEST_SB}) AS n_companies,
+       (SELECT CAST(coalesce(sum(total_revenue), 0) AS DOUBLE) / 1000000000 FROM sector_benchmark
+         WHERE period = {_LATEST_SB}) AS revenue_billions,
+       (SELECT avg(rate_median) * 100 FROM sector_benchmark WHERE period = {_LATEST_SB}) AS mean_median_pct""")
+_SCORE = """temporal_cv * 100 + CASE volatility WHEN 'BAIXA' THEN 0 WHEN 'MEDIA' THEN 50
+                                             WHEN 'ALTA' THEN 100 ELSE 50 END"""
+SECTOR_ABNORMALITY_SQL = _sql(f"""
+SELECT sector, sector_name, temporal_cv, volatility, {_SCORE} AS score FROM sector_evolution""")
+MOST_STABLE_SECTORS_SQL = _sql(f"""
+SELECT sector, sector_name, temporal_cv, volatility, {_SCORE} AS score, rate_mean_8m * 100 AS rate_mean_pct
+FROM sector_evolution ORDER BY score ASC NULLS LAST, sector LIMIT 10""")
+MOST_ABNORMAL_SECTORS_SQL = _sql(f"""
+SELECT sector, sector_name, temporal_cv, volatility, {_SCORE} AS score, rate_mean_8m * 100 AS rate_mean_pct
+FROM sector_evolution ORDER BY score DESC NULLS LAST, sector LIMIT 10""")
+VOLATILE_SECTORS_SQL = _sql("""
+SELECT sector, sector_name, temporal_cv, volatility, rate_mean_8m * 100 AS rate_mean_pct,
+       CAST(revenue_8m AS DOUBLE) / 1000000 AS revenue_millions
+FROM sector_evolution WHERE volatility IN ('ALTA', 'MEDIA')""")
+SECTOR_EVOLUTION_PROFILE_SQL = _sql(f"""
+SELECT sector, volatility, trend, rate_mean_8m * 100 AS rate_mean_pct
+FROM sector_evolution WHERE sector = {_LARGEST}""")

@@ -57,3 +57,36 @@ def high_volatility_share(ce: DataFrame, k: int = 10) -> DataFrame:
                     .alias("pct_alta")))
     top = share.orderBy(F.desc("pct_alta"), "sector").limit(k)
     return top.orderBy("pct_alta", F.desc("sector"))
+
+
+# DuckDB statements of the jobs with their default arguments, over the views
+# of ``plans.tables.with_views``; tests compare them with the Spark jobs.
+def _sql(select: str) -> str:
+    from ..plans.tables import with_views
+    return with_views(select)
+
+
+COMPANY_EVOLUTION_LOOKUP_SQL = _sql("SELECT * FROM company_evolution")
+MOST_VOLATILE_COMPANIES_SQL = _sql("""
+SELECT company_id, company_name, sector, main_size, cv_8m, rate_mean_8m, months_filed
+FROM company_evolution WHERE volatility = 'ALTA' ORDER BY cv_8m DESC NULLS LAST, company_id LIMIT 20""")
+VOLATILITY_VS_REVENUE_SQL = _sql("""
+SELECT company_id, company_name, sector, CAST(revenue_8m AS DOUBLE) / 1000000 AS revenue_millions,
+       cv_8m, volatility, months_filed
+FROM company_evolution WHERE revenue_8m > 0""")
+VOLATILITY_KPIS_SQL = _sql("""
+SELECT n_alta, n_media, n_baixa, mean_cv,
+       CASE WHEN mean_cv > 0.3 THEN 'Alto' WHEN mean_cv > 0.15 THEN 'Médio' ELSE 'Baixo' END AS dispersion
+FROM (SELECT count(*) FILTER (WHERE volatility = 'ALTA') AS n_alta,
+             count(*) FILTER (WHERE volatility = 'MEDIA') AS n_media,
+             count(*) FILTER (WHERE volatility = 'BAIXA') AS n_baixa,
+             coalesce(avg(cv_8m), 0.0) AS mean_cv FROM company_evolution)""")
+VOLATILITY_DISTRIBUTION_SQL = _sql("""
+SELECT volatility, count(*) AS n_companies FROM company_evolution WHERE volatility IS NOT NULL
+GROUP BY volatility ORDER BY n_companies DESC, volatility""")
+HIGH_VOLATILITY_SHARE_SQL = _sql("""
+SELECT sector, pct_alta FROM (
+  SELECT sector, count(*) FILTER (WHERE volatility = 'ALTA') / count(*) * 100 AS pct_alta
+  FROM company_evolution WHERE sector IS NOT NULL GROUP BY sector
+  ORDER BY pct_alta DESC, sector LIMIT 10
+) ORDER BY pct_alta, sector DESC""")

@@ -23,6 +23,7 @@ from .company_month import build_company_month
 from .company_vs_sector import build_company_vs_sector
 from .evolution import build_company_evolution, build_sector_evolution
 from .payments_month import build_payments_month
+from . import alerts, anomalies, benchmarks, company_month, company_vs_sector, evolution, payments_month
 
 
 def latest_period(df: DataFrame) -> int | None:
@@ -111,3 +112,33 @@ class Tables:
         """Newest period of the company-month table: the newest valid line's period,
         since every valid line belongs to some company-month."""
         return latest_period(self.lines.select("period"))
+
+
+# The same tables as DuckDB views over the raw tables, in build order.  A
+# query's reference statement is ``with_views(select)``: its SELECT may read
+# any of these names.
+VIEW_SQL = {
+    "clean_lines": ingest.CLEAN_LINES_SQL,
+    "quarantine_lines": ingest.QUARANTINE_LINES_SQL,
+    "clean_payments": ingest.CLEAN_PAYMENTS_SQL,
+    "current_taxpayers": ingest.CURRENT_TAXPAYERS_SQL,
+    "latest_lines": company_month.LATEST_LINES_SQL,
+    "company_month": company_month.COMPANY_MONTH_SQL,
+    "sector_benchmark": benchmarks.SECTOR_BENCHMARK_SQL,
+    "size_benchmark": benchmarks.SIZE_BENCHMARK_SQL,
+    "payments_month": payments_month.PAYMENTS_MONTH_SQL,
+    "company_vs_sector": company_vs_sector.COMPANY_VS_SECTOR_SQL,
+    "sector_anomalies": anomalies.SECTOR_ANOMALIES_SQL,
+    "company_alerts": alerts.COMPANY_ALERTS_SQL,
+    "sector_evolution": evolution.SECTOR_EVOLUTION_SQL,
+    "company_evolution": evolution.COMPANY_EVOLUTION_SQL,
+}
+
+
+def with_views(select: str) -> str:
+    """A DuckDB statement that defines every derived view, then runs ``select``."""
+    views = ",\n".join(f"{name} AS ({sql})" for name, sql in VIEW_SQL.items())
+    return f"WITH {views}\n{select}"
+
+
+BUILDER_SQL = {name: with_views(f"SELECT * FROM {name}") for name in VIEW_SQL}

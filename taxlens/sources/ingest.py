@@ -163,3 +163,54 @@ def quality_report(declarations: DataFrame, payments: DataFrame, taxpayers: Data
 __all__ = ["valid_line", "company_key", "ingest_declarations", "quarantine_declarations", "ingest_payments",
            "quarantine_payments", "upsert_taxpayers", "clean_taxpayer_records",
            "quality_report"]
+
+
+# DuckDB statements of ingest over the raw views declarations, payments,
+# taxpayers and sectors; tests compare them with the Spark jobs.
+_DIGITS = "regexp_replace({c}, '[^0-9]', '', 'g')"
+_VALID = ("length(" + _DIGITS.format(c="company_id") + ") > 0 AND period BETWEEN 200001 AND 209912 "
+          "AND period % 100 BETWEEN 1 AND 12")
+_REASON = ("CASE WHEN company_id IS NULL OR length(" + _DIGITS.format(c="company_id")
+           + ") = 0 THEN 'missing_company_id' WHEN period IS NULL OR NOT (period BETWEEN 200001 AND 209912 "
+           "AND period % 100 BETWEEN 1 AND 12) THEN 'bad_period' END")
+
+CLEAN_LINES_SQL = f"""
+SELECT decl_id, line_no, {_DIGITS.format(c="company_id")} AS company_id, period, version, filed_at,
+       revenue, gross_receipts, outbound_value, inbound_value, tax_due, tax_payable, employees,
+       non_filer, remarks
+FROM (SELECT DISTINCT ON (decl_id, line_no) * FROM declarations) d
+WHERE {_VALID}
+"""
+
+QUARANTINE_LINES_SQL = f"""
+SELECT decl_id, line_no, company_id, period, reason FROM (
+  SELECT decl_id, line_no, company_id, period, {_REASON} AS reason
+  FROM (SELECT DISTINCT ON (decl_id, line_no) * FROM declarations) d
+) q WHERE reason IS NOT NULL
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT payment_id, {_DIGITS.format(c="company_id")} AS company_id, period, paid_at, amount,
+       revenue_code, channel
+FROM (SELECT DISTINCT ON (payment_id) * FROM payments) p
+WHERE {_VALID}
+"""
+
+CURRENT_TAXPAYERS_SQL = f"""
+SELECT r.company_id, r.company_name, r.sector, s.sector_name, r.city, r.registered_on,
+       r.closed_on, r.updated_at
+FROM (
+  SELECT * FROM (
+    SELECT {_DIGITS.format(c="company_id")} AS company_id,
+           nfc_normalize(trim(regexp_replace(company_name, '\\s+', ' ', 'g'))) AS company_name,
+           CASE WHEN length({_DIGITS.format(c="sector")}) = 0 THEN NULL
+                WHEN length({_DIGITS.format(c="sector")}) < 7 THEN lpad({_DIGITS.format(c="sector")}, 7, '0')
+                ELSE {_DIGITS.format(c="sector")} END AS sector,
+           city, registered_on, closed_on, updated_at
+    FROM taxpayers
+  ) c
+  WHERE length(company_id) > 0
+  QUALIFY row_number() OVER (PARTITION BY company_id
+                             ORDER BY updated_at DESC, company_name DESC, sector DESC NULLS LAST) = 1
+) r LEFT JOIN sectors s ON s.sector = r.sector
+"""

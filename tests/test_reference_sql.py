@@ -1,0 +1,81 @@
+"""Every job with a reference statement gives the statement's rows at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from taxlens import jobs
+from taxlens.operators import alerts, companies, payments, reports, sectors, volatility
+from taxlens.plans.tables import BUILDER_SQL
+
+from .duck import assert_same
+
+CASES = [
+    (jobs.build_company_month, BUILDER_SQL["company_month"], False),
+    (jobs.build_sector_benchmark, BUILDER_SQL["sector_benchmark"], False),
+    (jobs.build_size_benchmark, BUILDER_SQL["size_benchmark"], False),
+    (jobs.build_payments_month, BUILDER_SQL["payments_month"], False),
+    (jobs.build_company_vs_sector, BUILDER_SQL["company_vs_sector"], False),
+    (jobs.build_sector_evolution, BUILDER_SQL["sector_evolution"], False),
+    (jobs.build_company_evolution, BUILDER_SQL["company_evolution"], False),
+    (jobs.build_sector_anomalies, BUILDER_SQL["sector_anomalies"], False),
+    (jobs.build_company_alerts, BUILDER_SQL["company_alerts"], False),
+    (jobs.list_periods, sectors.LIST_PERIODS_SQL, True),
+    (jobs.list_sectors, sectors.LIST_SECTORS_SQL, True),
+    (jobs.sector_profile, sectors.SECTOR_PROFILE_SQL, False),
+    (jobs.sector_series, sectors.SECTOR_SERIES_SQL, True),
+    (jobs.sector_size_profile, sectors.SECTOR_SIZE_PROFILE_SQL, False),
+    (jobs.sector_rate_bands, sectors.SECTOR_RATE_BANDS_SQL, False),
+    (jobs.top_sectors, sectors.TOP_SECTORS_SQL, True),
+    (jobs.top_sector_series, sectors.TOP_SECTOR_SERIES_SQL, False),
+    (jobs.sector_history_stats, sectors.SECTOR_HISTORY_STATS_SQL, False),
+    (jobs.sector_trend, sectors.SECTOR_TREND_SQL, False),
+    (jobs.overview_kpis, sectors.OVERVIEW_KPIS_SQL, False),
+    (jobs.sector_abnormality, sectors.SECTOR_ABNORMALITY_SQL, False),
+    (jobs.most_stable_sectors, sectors.MOST_STABLE_SECTORS_SQL, True),
+    (jobs.most_abnormal_sectors, sectors.MOST_ABNORMAL_SECTORS_SQL, True),
+    (jobs.volatile_sectors, sectors.VOLATILE_SECTORS_SQL, False),
+    (jobs.sector_evolution_profile, sectors.SECTOR_EVOLUTION_PROFILE_SQL, False),
+    (jobs.lookup_company, companies.LOOKUP_COMPANY_SQL, True),
+    (jobs.company_profile, companies.COMPANY_PROFILE_SQL, False),
+    (jobs.rate_comparison, companies.RATE_COMPARISON_SQL, False),
+    (jobs.company_vs_sector_series, companies.COMPANY_VS_SECTOR_SERIES_SQL, True),
+    (jobs.compared_company_count, companies.COMPARED_COMPANY_COUNT_SQL, False),
+    (jobs.size_distribution, companies.SIZE_DISTRIBUTION_SQL, False),
+    (jobs.dominant_size, companies.DOMINANT_SIZE_SQL, False),
+    (jobs.size_summary, companies.SIZE_SUMMARY_SQL, False),
+    (jobs.sector_size_rate_matrix, companies.SECTOR_SIZE_RATE_MATRIX_SQL, False),
+    (jobs.declaration_omissions, companies.DECLARATION_OMISSIONS_SQL, False),
+    (jobs.revenue_series, companies.REVENUE_SERIES_SQL, True),
+    (jobs.company_evolution_lookup, volatility.COMPANY_EVOLUTION_LOOKUP_SQL, False),
+    (jobs.most_volatile_companies, volatility.MOST_VOLATILE_COMPANIES_SQL, True),
+    (jobs.volatility_vs_revenue, volatility.VOLATILITY_VS_REVENUE_SQL, False),
+    (jobs.volatility_kpis, volatility.VOLATILITY_KPIS_SQL, False),
+    (jobs.volatility_distribution, volatility.VOLATILITY_DISTRIBUTION_SQL, True),
+    (jobs.high_volatility_share, volatility.HIGH_VOLATILITY_SHARE_SQL, False),
+    (jobs.filter_alerts, alerts.FILTER_ALERTS_SQL, True),
+    (jobs.list_alert_types, alerts.LIST_ALERT_TYPES_SQL, True),
+    (jobs.alerts_by_severity, alerts.ALERTS_BY_SEVERITY_SQL, False),
+    (jobs.alerts_by_type, alerts.ALERTS_BY_TYPE_SQL, False),
+    (jobs.alert_kpis, alerts.ALERT_KPIS_SQL, False),
+    (jobs.top_audit_targets, alerts.TOP_AUDIT_TARGETS_SQL, True),
+    (jobs.sector_audit_targets, alerts.SECTOR_AUDIT_TARGETS_SQL, False),
+    (jobs.top_anomalies, alerts.TOP_ANOMALIES_SQL, True),
+    (jobs.modal_alert_type, alerts.MODAL_ALERT_TYPE_SQL, False),
+    (jobs.payments_with_names, payments.PAYMENTS_WITH_NAMES_SQL, False),
+    (jobs.reconcile_payments, payments.RECONCILE_PAYMENTS_SQL, False),
+    (jobs.significant_divergences, payments.SIGNIFICANT_DIVERGENCES_SQL, False),
+    (jobs.divergence_summary, payments.DIVERGENCE_SUMMARY_SQL, False),
+    (jobs.top_divergences, payments.TOP_DIVERGENCES_SQL, True),
+    (jobs.top_flagged_divergences, payments.TOP_FLAGGED_DIVERGENCES_SQL, True),
+    (jobs.payment_kpis, payments.PAYMENT_KPIS_SQL, False),
+    (jobs.payment_series, payments.PAYMENT_SERIES_SQL, True),
+    (jobs.top_payers_by_amount, payments.TOP_PAYERS_BY_AMOUNT_SQL, True),
+    (jobs.top_payers_by_count, payments.TOP_PAYERS_BY_COUNT_SQL, True),
+    (jobs.executive_summary, reports.EXECUTIVE_SUMMARY_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, sf001, job, sql, ordered, scratch):
+    assert_same(job(spark, sf001), sf001, sql, ordered)
