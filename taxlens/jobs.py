@@ -617,3 +617,38 @@ def risk_model_run(spark: SparkSession, source_dir: str, period: int | None = No
     scored = run.scored()
     export_csv(risk.hidden_risk_companies(scored), os.path.join(out_dir, "hidden_risk_companies.csv"))
     return scored
+
+
+# monthly refresh ------------------------------------------------------------
+
+def monthly_refresh(spark: SparkSession, source_dir: str, period: int | None = None,
+                    warehouse: str | None = None) -> DataFrame:
+    """Rebuild every derived table for one period in ``warehouse`` (default: a
+    new folder under the shared checkpoint folder); returns that period's
+    company-vs-sector rows."""
+    from .plans.refresh import monthly_refresh as refresh
+    return refresh(spark, source_dir, warehouse or run_dir(spark, "warehouse"), period)
+
+
+# streaming ------------------------------------------------------------------
+
+def stream_company_month(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the declaration lines of ``source_dir`` into a company-month table
+    until no file is left, and return the table."""
+    from .streaming import upserts
+    out_root = out_root or run_dir(spark, "stream_company_month")
+    taxpayers = _tables(spark, source_dir).taxpayers
+    q = upserts.stream_company_month(spark, source_dir, taxpayers, out_root,
+                                     file_glob="declarations.parquet")
+    q.awaitTermination()
+    return upserts.read_company_month(spark, out_root)
+
+
+def stream_payments_month(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Stream the payments of ``source_dir`` into a monthly payments table until
+    no file is left, and return the table."""
+    from .streaming import upserts
+    out_root = out_root or run_dir(spark, "stream_payments_month")
+    q = upserts.stream_payments_month(spark, source_dir, out_root, file_glob="payments.parquet")
+    q.awaitTermination()
+    return upserts.read_payments_month(spark, out_root)
