@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 
 def _c(c: Column | str) -> Column:
@@ -36,10 +33,17 @@ def code_label(code: Column | str, name: Column | str) -> Column:
         F.concat_ws(" - ", _c(code), _c(name)))
 
 
-@pandas_udf(T.StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form, so composed and decomposed accents compare equal."""
-    return s.str.normalize("NFC")
+def nfc(c: Column | str) -> Column:
+    """Unicode NFC form, so composed and decomposed accents compare equal.
+
+    Spark has no normalisation function, but ships ICU4J for its collations;
+    its static ``Normalizer.compose(text, false)`` is NFC and runs in the JVM
+    through ``reflect``, with no Python worker.
+    """
+    x = _c(c)
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"),
+                               x, F.lit(False))
+    return F.when(x.isNotNull(), composed)
 
 
 def clean_name(c: Column | str) -> Column:

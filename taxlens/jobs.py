@@ -45,10 +45,10 @@ def ingest_declarations(spark: SparkSession, source_dir: str, out_dir: str | Non
     and return the written clean table."""
     tb = _tables(spark, source_dir)
     out_dir = out_dir or run_dir(spark, "ingest_declarations")
-    write_partitioned(tb.lines, os.path.join(out_dir, "declaration_lines"))
+    write_partitioned(tb.all_lines, os.path.join(out_dir, "declaration_lines"))
     write_table(ing.quarantine_declarations(tb.raw_declarations),
                 os.path.join(out_dir, "declaration_quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "declaration_lines")).select(*tb.lines.columns)
+    return spark.read.parquet(os.path.join(out_dir, "declaration_lines")).select(*tb.all_lines.columns)
 
 
 def quarantine_declarations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -32,9 +32,14 @@ def size_class(revenue: F.Column, t: Thresholds = DEFAULT) -> F.Column:
 
 
 def return_totals(lines: DataFrame) -> DataFrame:
-    """One row per (company_id, period, decl_id): sums and the return's rank key."""
+    """One row per (company_id, period, decl_id): sums and the return's rank key.
+
+    Every buffer is fixed-width (maxima, decimal sums, a count), so Spark runs
+    a hash aggregate with a map-side partial step.
+    """
     return lines.groupBy("company_id", "period", "decl_id").agg(
-        F.max(F.struct("version", "filed_at")).alias("_vf"),
+        F.max("version").alias("version"),
+        F.max("filed_at").alias("filed_at"),
         *[F.sum(c).alias(c) for c in FIGURES],
         F.max("non_filer").alias("non_filer"),
         F.count(F.lit(1)).alias("n_lines"))
@@ -44,7 +49,7 @@ def latest_returns(lines: DataFrame) -> DataFrame:
     """Per (company_id, period), the totals of the latest return: highest
     version, then latest filed_at, then highest decl_id."""
     totals = return_totals(lines)
-    order = F.struct(F.col("_vf.version"), F.col("_vf.filed_at"), F.col("decl_id"))
+    order = F.struct("version", "filed_at", "decl_id")
     best = totals.groupBy("company_id", "period").agg(
         F.max_by(F.struct("decl_id", *FIGURES, "non_filer", "n_lines"), order).alias("_r"))
     return best.select("company_id", "period", "_r.*")
@@ -78,12 +83,12 @@ def build_company_month(lines: DataFrame, taxpayers: DataFrame,
 # DuckDB statement of the same table, over the views clean_lines (ingested
 # declaration lines) and current_taxpayers; a test compares the two.
 LATEST_LINES_SQL = """
-SELECT * EXCLUDE (vf) FROM (
-  SELECT l.*, max(struct_pack(v := version, f := filed_at))
-                OVER (PARTITION BY company_id, period, decl_id) AS vf
+SELECT * EXCLUDE (rv, rf) FROM (
+  SELECT l.*, max(version) OVER (PARTITION BY company_id, period, decl_id) AS rv,
+         max(filed_at) OVER (PARTITION BY company_id, period, decl_id) AS rf
   FROM clean_lines l
 ) x
-QUALIFY decl_id = arg_max(decl_id, struct_pack(v := vf.v, f := vf.f, d := decl_id))
+QUALIFY decl_id = arg_max(decl_id, struct_pack(v := rv, f := rf, d := decl_id))
                   OVER (PARTITION BY company_id, period)
 """
 

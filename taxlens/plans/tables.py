@@ -59,6 +59,12 @@ class Tables:
     # ingested
     @cached_property
     def lines(self) -> DataFrame:
+        """Clean distinct lines with the columns the derived tables read."""
+        return ingest.ingest_declarations(self.raw_declarations, ingest.LINE_FIGURES)
+
+    @cached_property
+    def all_lines(self) -> DataFrame:
+        """Clean distinct lines with every column, as ingest writes them."""
         return ingest.ingest_declarations(self.raw_declarations)
 
     @cached_property

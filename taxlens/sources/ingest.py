@@ -32,15 +32,24 @@ def valid_line() -> F.Column:
     return _reason().isNull()
 
 
-def ingest_declarations(raw: DataFrame) -> DataFrame:
+LINE_FIGURES = ["decl_id", "line_no", "company_id", "period", "version", "filed_at",
+                "revenue", "tax_due", "tax_payable", "non_filer"]
+
+
+def ingest_declarations(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid declaration lines, one per (decl_id, line_no), ids as digits.
 
-    Copies of a line are identical, so keeping any one of them is exact.  The
-    de-duplication shuffles on the full line key, which spreads the many
-    lines of one very large return over all tasks.
+    Rows equal in (decl_id, line_no) are whole copies, so the distinct rows
+    are exactly one per key.  ``distinct`` groups on the columns themselves,
+    which Spark runs as a hash aggregate with a map-side step (``first`` over
+    text columns would force a sort-based one), and it shuffles on the whole
+    row, which spreads the many lines of one very large return over all
+    tasks.  A distinct cannot drop columns it groups on, so consumers that
+    need only some pass ``columns`` (which must hold the key) and shuffle
+    only those.
     """
     valid = raw.where(_reason().isNull()).withColumn("company_id", company_key("company_id"))
-    return valid.dropDuplicates(DECLARATION_KEY).select(*raw.columns)
+    return valid.select(*(columns or raw.columns)).distinct()
 
 
 def quarantine_declarations(raw: DataFrame) -> DataFrame:
@@ -50,9 +59,13 @@ def quarantine_declarations(raw: DataFrame) -> DataFrame:
 
 
 def ingest_payments(raw: DataFrame) -> DataFrame:
-    """Valid payments, one per payment_id, ids as digits; reversals kept."""
+    """Valid payments, one per payment_id, ids as digits; reversals kept.
+
+    Rows equal in payment_id are whole copies, so ``distinct`` (a hash
+    aggregate on the row) keeps one per payment.
+    """
     valid = raw.where(_reason().isNull()).withColumn("company_id", company_key("company_id"))
-    return valid.dropDuplicates(PAYMENT_KEY).select(*raw.columns)
+    return valid.select(*raw.columns).distinct()
 
 
 def quarantine_payments(raw: DataFrame) -> DataFrame:
