@@ -114,3 +114,16 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 def ratio(num, den):
     """num / den as doubles; null when the denominator is null or zero."""
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))
+
+
+def pivot_mean(df: DataFrame, index: str, columns: str, values: str,
+               known: Sequence | None = None) -> DataFrame:
+    """Cross-tab of means: one row per ``index``, one column per ``columns`` value.
+
+    Passing the ``known`` column values spares Spark the extra job that
+    finds them; without them the distinct values are collected first, which
+    is bounded only when the column has few values.
+    """
+    g = df.groupBy(index)
+    g = g.pivot(columns, list(known)) if known is not None else g.pivot(columns)
+    return g.agg(F.avg(values))

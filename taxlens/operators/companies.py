@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import SIZES
 from ..functions.keys import shift_period
+from ..functions.stats import pivot_mean
 
 LOOKUP_COLUMNS = ["period", "company_id", "company_name", "sector", "sector_name", "size",
                   "revenue", "tax_due", "rate", "sector_median", "rate_index", "status"]
@@ -117,7 +118,7 @@ def sector_size_rate_matrix(cm: DataFrame, period: int) -> DataFrame:
     """
     rows = cm.where((F.col("period") == period) & F.col("sector").isNotNull()
                     & F.col("size").isNotNull() & F.col("rate").isNotNull())
-    wide = rows.groupBy("sector").pivot("size", list(SIZES)).agg(F.avg("rate"))
+    wide = pivot_mean(rows, "sector", "size", "rate", SIZES)
     return wide.select("sector", *[F.col(s).alias(s.lower()) for s in SIZES])
 
 
