@@ -652,3 +652,23 @@ def stream_payments_month(spark: SparkSession, source_dir: str, out_root: str |
     q = upserts.stream_payments_month(spark, source_dir, out_root, file_glob="payments.parquet")
     q.awaitTermination()
     return upserts.read_payments_month(spark, out_root)
+
+
+# compliance views -----------------------------------------------------------
+
+def sector_payment_compliance(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Tax payable against tax paid per sector and period."""
+    from .operators import compliance
+    return compliance.sector_payment_compliance(_tables(spark, source_dir).company_vs_sector, period)
+
+
+def payment_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and net amount per channel and period."""
+    from .operators import compliance
+    return compliance.payment_channel_mix(_tables(spark, source_dir).payments)
+
+
+def rectification_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of revenue and tax due brought by rectified returns, per period."""
+    from .operators import compliance
+    return compliance.rectification_impact(_tables(spark, source_dir).lines)

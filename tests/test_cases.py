@@ -189,3 +189,20 @@ def test_upsert_merge_law(spark):
     assert (alfa["company_name"], alfa["sector"], alfa["sector_name"]) == ("Alfa Nova", "0123456", "Setor")
     first = ingest.upsert_taxpayers(a, sec).where(F.col("company_id") == "12345678000195").first()
     assert first["company_name"] == "Alfa Ltda"
+
+
+def test_company_evolution_mode_ties_and_window(spark):
+    cm = spark.createDataFrame(
+        [(202506, "1", "PEQUENO", 0.05, D("10"), 0), (202505, "1", "MICRO", 0.05, D("10"), None),
+         (202504, "1", "GRANDE", None, None, 1), (202504, "1", None, 0.07, D("5"), 1),
+         (202410, "1", "GRANDE", 0.50, D("999"), 0)],
+        "period int, company_id string, size string, rate double, revenue decimal(18,2), non_filer int")
+    tp = spark.createDataFrame([("1", "Empresa Um", "0000001")], "company_id string, company_name string, sector string")
+    from taxlens.plans.evolution import build_company_evolution
+    r = build_company_evolution(cm, tp, 202506).first()
+    # 202410 lies outside the eight months ending at 202506 (202411-202506).
+    assert r["main_size"] == "GRANDE"
+    assert r["months_filed"] == 2 and r["months_missing"] == 6
+    assert r["revenue_8m"] == D("25.00")
+    tie = build_company_evolution(cm.where(F.col("size").isin("PEQUENO", "MICRO")), tp, 202506).first()
+    assert tie["main_size"] == "MICRO"

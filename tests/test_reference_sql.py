@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from taxlens import jobs
-from taxlens.operators import alerts, companies, payments, reports, sectors, volatility
+from taxlens.operators import alerts, companies, compliance, payments, reports, sectors, volatility
 from taxlens.plans.tables import BUILDER_SQL
 
 from .duck import assert_same
@@ -73,6 +73,9 @@ CASES = [
     (jobs.top_payers_by_amount, payments.TOP_PAYERS_BY_AMOUNT_SQL, True),
     (jobs.top_payers_by_count, payments.TOP_PAYERS_BY_COUNT_SQL, True),
     (jobs.executive_summary, reports.EXECUTIVE_SUMMARY_SQL, False),
+    (jobs.sector_payment_compliance, compliance.SECTOR_PAYMENT_COMPLIANCE_SQL, False),
+    (jobs.payment_channel_mix, compliance.PAYMENT_CHANNEL_MIX_SQL, False),
+    (jobs.rectification_impact, compliance.RECTIFICATION_IMPACT_SQL, True),
 ]
 
 
