@@ -1,4 +1,4 @@
-"""Eight-month summaries of sectors and companies up to a reference period."""
+"""Eight-month summaries of sectors and companies up to a chosen (as-of) period."""
 
 from __future__ import annotations
 

@@ -121,7 +121,7 @@ class Tables:
 
 
 # The same tables as DuckDB views over the raw tables, in build order.  A
-# query's reference statement is ``with_views(select)``: its SELECT may read
+# query's DuckDB statement is ``with_views(select)``: its SELECT may read
 # any of these names.
 VIEW_SQL = {
     "clean_lines": ingest.CLEAN_LINES_SQL,

@@ -1,4 +1,4 @@
-"""Run a reference statement in DuckDB over raw Parquet tables and compare rows."""
+"""Run a statement in DuckDB over the raw Parquet tables and compare rows with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference statement gives the statement's rows at sf0.01."""
+"""Every job with a DuckDB statement gives the statement's rows at sf0.01."""
 
 from __future__ import annotations
 
@@ -80,5 +80,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql, ordered, scratch):
+def test_job_matches_duckdb_statement(spark, sf001, job, sql, ordered, scratch):
     assert_same(job(spark, sf001), sf001, sql, ordered)
