@@ -8,7 +8,10 @@ Each micro-batch goes through ``foreachBatch``:
    key against the stored rows of the same periods) are appended to the
    stored clean table, again in a partition named for the batch;
 3. the monthly rows that can have changed are rebuilt from the stored clean
-   rows and replace their period partitions of the output table.
+   rows and replace their partitions of the output table.
+
+Stored rows and outputs are partitioned by period and a hash bucket of the
+company id, so a batch reads and rewrites only the slices it touched.
 
 Every write of batch ``n`` replaces what batch ``n`` wrote before, so the
 at-least-once replay of a batch after a stop rewrites the same files, and
@@ -32,7 +35,15 @@ from ..plans.payments_month import COLUMNS as PM_COLUMNS
 from ..plans.payments_month import build_payments_month
 from ..sources import ingest
 from ..sources.schemas import DECLARATIONS, PAYMENTS
-from ..sources.sinks import write_partitioned
+
+
+BUCKETS = 8
+
+
+def company_bucket(buckets: int = BUCKETS) -> F.Column:
+    """Hash bucket of the company id.  Stored rows and outputs are partitioned
+    by (period, bucket), so a batch rebuilds only the slices it touches."""
+    return F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,21 +51,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _store_new(batch_clean: DataFrame, key: list[str], store: str, batch_id: int) -> list[int]:
-    """Append the batch's unseen records to ``store`` (partitioned by period and
-    batch) and return the periods the batch touched."""
+def _store_new(batch_clean: DataFrame, key: list[str], store: str, batch_id: int,
+               buckets: int) -> list[tuple[int, int]]:
+    """Append the batch's unseen records to ``store`` and return the
+    (period, bucket) slices the batch touched.
+
+    Copies of a record are whole copies, so they share company and period and
+    fall in the same slice: the anti-join reads only the key columns of the
+    touched slices written by earlier batches.
+    """
     spark = batch_clean.sparkSession
-    periods = sorted(r[0] for r in batch_clean.select("period").distinct().collect())
-    fresh = batch_clean
-    if periods and _exists(spark, store):
+    tagged = batch_clean.withColumn("bucket", company_bucket(buckets))
+    slices = sorted((r[0], r[1]) for r in tagged.select("period", "bucket").distinct().collect())
+    fresh = tagged
+    if slices and _exists(spark, store):
+        periods = sorted({p for p, _ in slices})
+        bucket_ids = sorted({b for _, b in slices})
         seen = (spark.read.parquet(store)
-                     .where(F.col("period").isin(periods) & (F.col("batch_id") < batch_id))
-                     .select(*key))
-        fresh = batch_clean.join(seen, key, "left_anti")
-    out = fresh.withColumn("batch_id", F.lit(batch_id))
+                     .where(F.col("period").isin(periods) & F.col("bucket").isin(bucket_ids)
+                            & (F.col("batch_id") < batch_id))
+                     .select("period", "bucket", *key))
+        fresh = tagged.join(seen, ["period", "bucket", *key], "left_anti")
+    out = fresh.withColumn("batch_id", F.lit(batch_id)).repartition("period", "bucket")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period", "batch_id").parquet(store))
-    return periods
+        .partitionBy("period", "bucket", "batch_id").parquet(store))
+    return slices
+
+
+def _slices_frame(spark: SparkSession, slices: list[tuple[int, int]]) -> DataFrame:
+    """The touched slices as a small table, broadcast into semi-joins."""
+    return F.broadcast(spark.createDataFrame(slices, "period int, bucket int"))
 
 
 def _quarantine(bad: DataFrame, path: str, batch_id: int) -> None:
@@ -72,24 +98,42 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None,
     return reader.parquet(folder)
 
 
+def _write_slices(df: DataFrame, path: str) -> None:
+    """Replace the (period, bucket) partitions present in ``df``; rows are first
+    gathered by partition so each one is written as one file, not one per task."""
+    (df.repartition("period", "bucket").write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy("period", "bucket").parquet(path))
+
+
 def stream_company_month(spark: SparkSession, folder: str, taxpayers: DataFrame, out_root: str,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         t: Thresholds = DEFAULT, available_now: bool = True) -> StreamingQuery:
+                         t: Thresholds = DEFAULT, available_now: bool = True,
+                         buckets: int = BUCKETS) -> StreamingQuery:
     """Start keeping ``out_root/company_month`` current from declaration files
-    arriving in ``folder``; ``taxpayers`` is the current taxpayer table."""
+    arriving in ``folder``; ``taxpayers`` is the current taxpayer table.
+
+    A batch rebuilds the company-months of the (period, bucket) slices it
+    touched from all stored lines of those slices, and replaces only those
+    partitions of the output.
+    """
     lines_store = os.path.join(out_root, "declaration_lines")
     quarantine = os.path.join(out_root, "declaration_quarantine")
     output = os.path.join(out_root, "company_month")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _quarantine(ingest.quarantine_declarations(batch), quarantine, batch_id)
-        periods = _store_new(ingest.ingest_declarations(batch), ingest.DECLARATION_KEY,
-                             lines_store, batch_id)
-        if not periods:
+        slices = _store_new(ingest.ingest_declarations(batch), ingest.DECLARATION_KEY,
+                            lines_store, batch_id, buckets)
+        if not slices:
             return
-        lines = (spark.read.parquet(lines_store).where(F.col("period").isin(periods))
-                      .drop("batch_id"))
-        write_partitioned(build_company_month(lines, taxpayers, t), output)
+        periods = sorted({p for p, _ in slices})
+        bucket_ids = sorted({b for _, b in slices})
+        lines = (spark.read.parquet(lines_store)
+                      .where(F.col("period").isin(periods) & F.col("bucket").isin(bucket_ids))
+                      .join(_slices_frame(spark, slices), ["period", "bucket"], "left_semi")
+                      .drop("batch_id", "bucket"))
+        cm = build_company_month(lines, taxpayers, t).withColumn("bucket", company_bucket(buckets))
+        _write_slices(cm, output)
 
     writer = (read_stream(spark, folder, DECLARATIONS, file_glob, max_files_per_trigger)
               .writeStream.foreachBatch(upsert)
@@ -100,23 +144,32 @@ def stream_company_month(spark: SparkSession, folder: str, taxpayers: DataFrame,
 
 def stream_payments_month(spark: SparkSession, folder: str, out_root: str,
                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
     """Start keeping ``out_root/payments_month`` current from payment files
-    arriving in ``folder``."""
+    arriving in ``folder``.
+
+    A late payment changes its own month and the running total of every later
+    month of its company, so a batch rebuilds, per touched bucket, all months
+    from the earliest one it touched, from the stored payments of that bucket.
+    """
     store = os.path.join(out_root, "payments")
     quarantine = os.path.join(out_root, "payment_quarantine")
     output = os.path.join(out_root, "payments_month")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _quarantine(ingest.quarantine_payments(batch), quarantine, batch_id)
-        periods = _store_new(ingest.ingest_payments(batch), ingest.PAYMENT_KEY, store, batch_id)
-        if not periods:
+        slices = _store_new(ingest.ingest_payments(batch), ingest.PAYMENT_KEY, store, batch_id, buckets)
+        if not slices:
             return
-        # paid_to_date of the earliest touched period and of every later one
-        # can change; earlier periods are needed for the running total.
-        first = periods[0]
-        pm = build_payments_month(spark.read.parquet(store).drop("batch_id"))
-        write_partitioned(pm.where(F.col("period") >= first), output)
+        first = {}
+        for p, b in slices:
+            first[b] = min(p, first.get(b, p))
+        since = F.broadcast(spark.createDataFrame(sorted(first.items()), "bucket int, since int"))
+        paid = (spark.read.parquet(store).where(F.col("bucket").isin(sorted(first)))
+                     .drop("batch_id", "bucket"))
+        pm = (build_payments_month(paid).withColumn("bucket", company_bucket(buckets))
+              .join(since, "bucket").where(F.col("period") >= F.col("since")).drop("since"))
+        _write_slices(pm, output)
 
     writer = (read_stream(spark, folder, PAYMENTS, file_glob, max_files_per_trigger)
               .writeStream.foreachBatch(upsert)
