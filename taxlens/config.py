@@ -9,6 +9,10 @@ from dataclasses import dataclass
 class Thresholds:
     # Revenue cut-offs of the size classes MICRO < PEQUENO < MEDIO < GRANDE.
     size_cuts: tuple[float, float, float] = (150000, 350000, 650000)
+    # Largest group whose exact quartiles are taken in one pass (Spark's
+    # percentile keeps a group's distinct values in one task); larger groups
+    # are ranked by value ranges instead.
+    quantile_hash_limit: int = 1_000_000
     # Minimum non-null rates per benchmark group.
     min_sector_rates: int = 5
     min_size_rates: int = 3

@@ -22,7 +22,7 @@ SIZE_BENCHMARK_COLUMNS = [
 
 
 def _rate_stats(cm: DataFrame, keys: list[str], min_rates: int,
-                ranked_quantiles: bool = False) -> DataFrame:
+                ranked_quantiles: bool = False, hash_limit: int = DEFAULT.quantile_hash_limit) -> DataFrame:
     """Counts, mean and sample stddev per group, plus exact quartiles.
 
     By default the quartiles are Spark's exact ``percentile`` in the same
@@ -46,7 +46,7 @@ def _rate_stats(cm: DataFrame, keys: list[str], min_rates: int,
     if not ranked_quantiles:
         return moments.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILE_NAMES)])
     ranked = exact_quantiles(cm.join(moments.select(*keys), keys, "left_semi"),
-                             keys, "rate", QUARTILES, QUARTILE_NAMES)
+                             keys, "rate", QUARTILES, QUARTILE_NAMES, hash_limit=hash_limit)
     return moments.join(ranked, keys, "left")
 
 
@@ -55,7 +55,8 @@ def build_sector_benchmark(cm: DataFrame, sectors: DataFrame, t: Thresholds = DE
     """One row per (period, sector) with at least ``min_sector_rates`` rates."""
     base = cm.where(F.col("sector").isNotNull()).select(
         "period", "sector", "revenue", "tax_due", "rate")
-    stats = _rate_stats(base, ["period", "sector"], t.min_sector_rates, ranked_quantiles)
+    stats = _rate_stats(base, ["period", "sector"], t.min_sector_rates, ranked_quantiles,
+                        t.quantile_hash_limit)
     stats = stats.withColumn(
         "rate_cv", F.when(F.col("rate_mean") != 0, F.col("rate_stddev") / F.col("rate_mean")))
     names = F.broadcast(sectors.select("sector", "sector_name"))
@@ -67,7 +68,8 @@ def build_size_benchmark(cm: DataFrame, t: Thresholds = DEFAULT,
     """One row per (period, sector, size) with at least ``min_size_rates`` rates."""
     base = cm.where(F.col("sector").isNotNull() & F.col("size").isNotNull()).select(
         "period", "sector", "size", "revenue", "tax_due", "rate")
-    stats = _rate_stats(base, ["period", "sector", "size"], t.min_size_rates, ranked_quantiles)
+    stats = _rate_stats(base, ["period", "sector", "size"], t.min_size_rates, ranked_quantiles,
+                        t.quantile_hash_limit)
     return stats.select(*SIZE_BENCHMARK_COLUMNS)
 
 

@@ -80,13 +80,35 @@ class Tables:
     def company_month(self) -> DataFrame:
         return build_company_month(self.lines, self.taxpayers, self.t)
 
+    @cached_property
+    def large_groups_possible(self) -> bool:
+        """Whether a benchmark group could exceed the one-pass quantile limit.
+
+        No sector-month holds more company-months than there are raw lines,
+        and Parquet answers that count from its file footers.
+        """
+        return self.raw_declarations.count() > self.t.quantile_hash_limit
+
+    @cached_property
+    def benchmark_input(self) -> DataFrame:
+        """Company months as the benchmarks read them: when groups may be too
+        large for one task, cut from their lineage by a reliable checkpoint so
+        the ranked quantiles plan over a scan."""
+        if self.large_groups_possible:
+            from ..session import shared_dir
+            shared_dir(self.spark)
+            return self.company_month.checkpoint()
+        return self.company_month
+
     @cached_property
     def sector_benchmark(self) -> DataFrame:
-        return build_sector_benchmark(self.company_month, self.sectors, self.t)
+        return build_sector_benchmark(self.benchmark_input, self.sectors, self.t,
+                                      ranked_quantiles=self.large_groups_possible)
 
     @cached_property
     def size_benchmark(self) -> DataFrame:
-        return build_size_benchmark(self.company_month, self.t)
+        return build_size_benchmark(self.benchmark_input, self.t,
+                                    ranked_quantiles=self.large_groups_possible)
 
     @cached_property
     def payments_month(self) -> DataFrame:

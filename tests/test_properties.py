@@ -103,3 +103,16 @@ def test_models_beat_majority_and_importances_sum_to_one(spark, sf001, algorithm
     hist = risk.probability_histogram(scored).groupBy("label").agg(F.sum("n_rows").alias("n")).collect()
     assert {r["label"]: r["n"] for r in hist} == {
         r["label"]: r["count"] for r in scored.groupBy("label").count().collect()}
+
+
+def test_benchmarks_equal_on_ranked_path(spark, sf0001):
+    from taxlens.config import Thresholds
+    plain = Tables(spark, sf0001)
+    ranked = Tables(spark, sf0001, Thresholds(quantile_hash_limit=0))
+    assert ranked.large_groups_possible and not plain.large_groups_possible
+    for name in ("sector_benchmark", "size_benchmark"):
+        a = sorted(tuple(round(x, 12) if isinstance(x, float) else x for x in r)
+                   for r in getattr(plain, name).collect())
+        b = sorted(tuple(round(x, 12) if isinstance(x, float) else x for x in r)
+                   for r in getattr(ranked, name).collect())
+        assert a == b
