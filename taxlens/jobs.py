@@ -102,48 +102,59 @@ def ingest_quality_report(spark: SparkSession, source_dir: str, out_dir: str | N
 # builders -------------------------------------------------------------------
 
 def build_company_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly company table: latest return per company and period, its totals, rate, size and registry names."""
     return _tables(spark, source_dir).company_month
 
 
 def build_sector_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sector benchmarks of the effective rate: counts, revenue, mean, quartiles, stddev and CV."""
     return _tables(spark, source_dir).sector_benchmark
 
 
 def build_size_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly benchmarks of the effective rate per sector and size class."""
     return _tables(spark, source_dir).size_benchmark
 
 
 def build_payments_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment totals per company with positive-payment counts and the running total paid."""
     return _tables(spark, source_dir).payments_month
 
 
 def build_company_vs_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every company-month against its sector benchmark and payments: index, status, gap and divergence flag."""
     return _tables(spark, source_dir).company_vs_sector
 
 
 def build_sector_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Eight-month summary of each sector's median rate up to ``as_of``: mean, variation, class and trend."""
     return _tables(spark, source_dir).sector_evolution(as_of)
 
 
 def build_company_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Eight-month summary of each company up to ``as_of``: filings, rate variation and volatility class."""
     return _tables(spark, source_dir).company_evolution(as_of)
 
 
 def build_sector_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector-months whose median rate is far from the period's or whose dispersion is high."""
     return _tables(spark, source_dir).sector_anomalies
 
 
 def build_company_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk score of every company-month and one typed, graded alert where a rule fires."""
     return _tables(spark, source_dir).company_alerts
 
 
 # sectors --------------------------------------------------------------------
 
 def list_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmarked periods, newest first."""
     return sec_ops.list_periods(_tables(spark, source_dir).sector_benchmark)
 
 
 def list_sectors(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Benchmarked (sector, name) pairs by name, optionally of one period."""
     return sec_ops.list_sectors(_tables(spark, source_dir).sector_benchmark, period)
 
 
@@ -172,6 +183,7 @@ def sector_series(spark: SparkSession, source_dir: str, sector: str | None = Non
 
 def sector_size_profile(spark: SparkSession, source_dir: str, period: int | None = None,
                         sector: str | None = None) -> DataFrame:
+    """Company count and median rate per size class of one sector-month."""
     tb = _tables(spark, source_dir)
     p = _period(tb.sector_benchmark, period)
     if sector is None:
@@ -180,6 +192,7 @@ def sector_size_profile(spark: SparkSession, source_dir: str, period: int | None
 
 
 def sector_rate_bands(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Quartile band, midpoint, median offset and display bound of every sector in a period."""
     sb = _tables(spark, source_dir).sector_benchmark
     return sec_ops.sector_rate_bands(sb, _period(sb, period))
 
@@ -191,39 +204,47 @@ def top_sectors(spark: SparkSession, source_dir: str, period: int | None = None,
 
 
 def top_sector_series(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Median-rate history of the k sectors with the most revenue over all periods."""
     return sec_ops.top_sector_series(_tables(spark, source_dir).sector_benchmark, k)
 
 
 def sector_history_stats(spark: SparkSession, source_dir: str, sector: str | None = None) -> DataFrame:
+    """Periods, mean company count, revenue and spread of the median rate per sector."""
     return sec_ops.sector_history_stats(_tables(spark, source_dir).sector_benchmark, sector)
 
 
 def sector_trend(spark: SparkSession, source_dir: str, sector: str | None = None) -> DataFrame:
+    """Change of each sector's median rate from its first to its last benchmarked period."""
     return sec_ops.sector_trend(_tables(spark, source_dir).sector_benchmark, sector)
 
 
 def overview_kpis(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Benchmarked sectors, companies, revenue and the plain mean of sector medians in a period."""
     tb = _tables(spark, source_dir)
     return sec_ops.overview_kpis(tb.sector_benchmark, tb.company_month,
                                  _period(tb.sector_benchmark, period))
 
 
 def sector_abnormality(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Abnormality score of every sector from its eight-month variation and volatility class."""
     return sec_ops.sector_abnormality(_tables(spark, source_dir).sector_evolution(as_of))
 
 
 def most_stable_sectors(spark: SparkSession, source_dir: str, k: int = 10,
                         as_of: int | None = None) -> DataFrame:
+    """The k sectors with the lowest abnormality score."""
     return sec_ops.most_stable_sectors(_tables(spark, source_dir).sector_evolution(as_of), k)
 
 
 def most_abnormal_sectors(spark: SparkSession, source_dir: str, k: int = 10,
                           as_of: int | None = None) -> DataFrame:
+    """The k sectors with the highest abnormality score."""
     return sec_ops.most_abnormal_sectors(_tables(spark, source_dir).sector_evolution(as_of), k)
 
 
 def volatile_sectors(spark: SparkSession, source_dir: str, as_of: int | None = None,
                      volatility_cuts: tuple[float, float] | None = None) -> DataFrame:
+    """Sectors whose eight-month volatility class is ALTA or MEDIA."""
     se = _tables(spark, source_dir).sector_evolution(as_of, volatility_cuts)
     return sec_ops.volatile_sectors(se)
 
@@ -239,6 +260,7 @@ def sector_evolution_profile(spark: SparkSession, source_dir: str, sector: str |
 
 
 def approx_sector_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sector-month rate quartiles from a bounded sketch."""
     return sec_ops.approx_sector_quartiles(_tables(spark, source_dir).company_month)
 
 
@@ -256,12 +278,14 @@ def _sample_company(cvs: DataFrame, period: int | None = None) -> str:
 
 def lookup_company(spark: SparkSession, source_dir: str, q: str | None = None,
                    period: int | None = None) -> DataFrame:
+    """All comparison rows of one company by typed id, newest period first."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return co_ops.lookup_company(cvs, q or _sample_company(cvs), period)
 
 
 def company_profile(spark: SparkSession, source_dir: str, q: str | None = None,
                     period: int | None = None) -> DataFrame:
+    """One company's figures in a period against its sector."""
     cvs = _tables(spark, source_dir).company_vs_sector
     p = _period(cvs, period)
     return co_ops.company_profile(cvs, q or _sample_company(cvs, p), p)
@@ -269,12 +293,14 @@ def company_profile(spark: SparkSession, source_dir: str, q: str | None = None,
 
 def rate_comparison(spark: SparkSession, source_dir: str, period: int | None = None,
                     q: str | None = None) -> DataFrame:
+    """Own rate, sector median and quartiles of every company in a period, as labelled rows."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return co_ops.rate_comparison(cvs, _period(cvs, period), q)
 
 
 def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None = None,
                              period: int | None = None) -> DataFrame:
+    """A company's rate history beside the median history of its sector in a period."""
     tb = _tables(spark, source_dir)
     cvs = tb.company_vs_sector
     p = _period(cvs, period)
@@ -282,30 +308,36 @@ def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None
 
 
 def compared_company_count(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Distinct companies compared with their sector in a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return co_ops.compared_company_count(cvs, _period(cvs, period))
 
 
 def size_distribution(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Company-months per size class in a period."""
     tb = _tables(spark, source_dir)
     return co_ops.size_distribution(tb.company_month, period or tb.latest_filing_period())
 
 
 def dominant_size(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """The most frequent size class of a period and its share."""
     tb = _tables(spark, source_dir)
     return co_ops.dominant_size(tb.company_month, period or tb.latest_filing_period())
 
 
 def size_summary(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Companies, revenue, tax due and mean rate per period and size class."""
     return co_ops.size_summary(_tables(spark, source_dir).company_month, period)
 
 
 def sector_size_rate_matrix(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Mean rate per sector and size class in a period, one column per class."""
     tb = _tables(spark, source_dir)
     return co_ops.sector_size_rate_matrix(tb.company_month, period or tb.latest_filing_period())
 
 
 def declaration_omissions(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Companies that filed in the previous month but not, or only without activity, in this one."""
     tb = _tables(spark, source_dir)
     return co_ops.declaration_omissions(tb.company_month, tb.taxpayers,
                                         period or tb.latest_filing_period())
@@ -320,6 +352,7 @@ def approx_company_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filing companies, revenue and tax due per period."""
     return co_ops.revenue_series(_tables(spark, source_dir).company_month)
 
 
@@ -327,28 +360,34 @@ def revenue_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_evolution_lookup(spark: SparkSession, source_dir: str, q: str | None = None,
                              as_of: int | None = None) -> DataFrame:
+    """Eight-month evolution rows of all companies, or of one typed id."""
     return vol_ops.company_evolution_lookup(_tables(spark, source_dir).company_evolution(as_of), q)
 
 
 def most_volatile_companies(spark: SparkSession, source_dir: str, k: int = 20,
                             as_of: int | None = None) -> DataFrame:
+    """The k high-volatility companies with the largest eight-month variation."""
     return vol_ops.most_volatile_companies(_tables(spark, source_dir).company_evolution(as_of), k)
 
 
 def volatility_vs_revenue(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Eight-month variation beside revenue for companies with positive revenue."""
     return vol_ops.volatility_vs_revenue(_tables(spark, source_dir).company_evolution(as_of))
 
 
 def volatility_kpis(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Companies per volatility class and the mean variation with its band."""
     return vol_ops.volatility_kpis(_tables(spark, source_dir).company_evolution(as_of))
 
 
 def volatility_distribution(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Companies per volatility class, largest first."""
     return vol_ops.volatility_distribution(_tables(spark, source_dir).company_evolution(as_of))
 
 
 def high_volatility_share(spark: SparkSession, source_dir: str, k: int = 10,
                           as_of: int | None = None) -> DataFrame:
+    """Top k sectors by share of high-volatility companies."""
     return vol_ops.high_volatility_share(_tables(spark, source_dir).company_evolution(as_of), k)
 
 
@@ -356,31 +395,37 @@ def high_volatility_share(spark: SparkSession, source_dir: str, k: int = 10,
 
 def filter_alerts(spark: SparkSession, source_dir: str, period: int | None = None,
                   alert_type: str | None = None) -> DataFrame:
+    """Alerts of a period, optionally of one type, by risk with rates in percent."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.filter_alerts(al, _period(al, period), alert_type)
 
 
 def list_alert_types(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Alert types present, optionally in one period."""
     return al_ops.list_alert_types(_tables(spark, source_dir).company_alerts, period)
 
 
 def alerts_by_severity(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Alerts of a period per severity."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.alerts_by_severity(al, _period(al, period))
 
 
 def alerts_by_type(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Alerts of a period per type."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.alerts_by_type(al, _period(al, period))
 
 
 def alert_kpis(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """All, critical, high and medium alerts of a period."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.alert_kpis(al, _period(al, period))
 
 
 def top_audit_targets(spark: SparkSession, source_dir: str, period: int | None = None,
                       k: int = 20) -> DataFrame:
+    """The k highest-risk alerts of a period."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.top_audit_targets(al, _period(al, period), k)
 
@@ -396,11 +441,13 @@ def sector_audit_targets(spark: SparkSession, source_dir: str, sector: str | Non
 
 def top_anomalies(spark: SparkSession, source_dir: str, period: int | None = None,
                   k: int = 15) -> DataFrame:
+    """The k most relevant sector anomalies of a period."""
     an = _tables(spark, source_dir).sector_anomalies
     return al_ops.top_anomalies(an, _period(an, period), k)
 
 
 def modal_alert_type(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """The most frequent alert type of a period."""
     al = _tables(spark, source_dir).company_alerts
     return al_ops.modal_alert_type(al, _period(al, period))
 
@@ -408,12 +455,14 @@ def modal_alert_type(spark: SparkSession, source_dir: str, period: int | None =
 # payments -------------------------------------------------------------------
 
 def payments_with_names(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Payment totals of a period with every name the company has there."""
     tb = _tables(spark, source_dir)
     return pay_ops.payments_with_names(tb.payments_month, tb.company_vs_sector,
                                        _period(tb.payments_month, period))
 
 
 def reconcile_payments(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Tax payable against tax paid for every company-month of a period."""
     tb = _tables(spark, source_dir)
     return pay_ops.reconcile_payments(tb.company_month, tb.payments_month,
                                       period or tb.latest_filing_period())
@@ -421,53 +470,63 @@ def reconcile_payments(spark: SparkSession, source_dir: str, period: int | None
 
 def significant_divergences(spark: SparkSession, source_dir: str, period: int | None = None,
                             pct: float = 30.0, floor: float = 1000.0) -> DataFrame:
+    """Reconciled companies whose gap exceeds ``pct`` percent of a payable above ``floor``."""
     return pay_ops.significant_divergences(reconcile_payments(spark, source_dir, period), pct, floor)
 
 
 def divergence_summary(spark: SparkSession, source_dir: str, period: int | None = None,
                        pct: float = 30.0, floor: float = 1000.0) -> DataFrame:
+    """Count and signed total gap of the significant divergences."""
     return pay_ops.divergence_summary(significant_divergences(spark, source_dir, period, pct, floor))
 
 
 def top_divergences(spark: SparkSession, source_dir: str, period: int | None = None,
                     k: int = 15) -> DataFrame:
+    """The k significant divergences with the largest signed gap."""
     return pay_ops.top_divergences(significant_divergences(spark, source_dir, period), k)
 
 
 def top_flagged_divergences(spark: SparkSession, source_dir: str, period: int | None = None,
                             k: int = 20) -> DataFrame:
+    """Flagged companies of a period by unpaid difference, with the flagged count."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return pay_ops.top_flagged_divergences(cvs, _period(cvs, period), k)
 
 
 def payment_kpis(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Total paid, payments, paying companies and average payment of a period."""
     pm = _tables(spark, source_dir).payments_month
     return pay_ops.payment_kpis(pm, _period(pm, period))
 
 
 def payment_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total paid and payments per period."""
     return pay_ops.payment_series(_tables(spark, source_dir).payments_month)
 
 
 def top_payers_by_amount(spark: SparkSession, source_dir: str, period: int | None = None,
                          k: int = 10) -> DataFrame:
+    """The k companies of a period that paid the most."""
     return pay_ops.top_payers_by_amount(payments_with_names(spark, source_dir, period), k)
 
 
 def top_payers_by_count(spark: SparkSession, source_dir: str, period: int | None = None,
                         k: int = 10) -> DataFrame:
+    """The k companies of a period with the most payments."""
     return pay_ops.top_payers_by_count(payments_with_names(spark, source_dir, period), k)
 
 
 # reports --------------------------------------------------------------------
 
 def executive_summary(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """One-row summary of companies, alerts and anomalies of a period."""
     tb = _tables(spark, source_dir)
     p = period or tb.latest_filing_period()
     return rep_ops.executive_summary(tb.company_month, tb.company_alerts, tb.sector_anomalies, p)
 
 
 def key_findings(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Modal alert type, top anomaly and dominant size of a period as report rows."""
     tb = _tables(spark, source_dir)
     p = period or tb.latest_filing_period()
     return rep_ops.key_findings(tb.company_month, tb.company_alerts, tb.sector_anomalies, p)
@@ -522,22 +581,26 @@ class RiskRun:
 
 
 def risk_labels(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Risk label of every company-month of a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return risk.risk_labels(cvs, _period(cvs, period))
 
 
 def risk_features(spark: SparkSession, source_dir: str, period: int | None = None,
                   exclude_leaky: bool = False) -> DataFrame:
+    """Feature table of the risk classifier for a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
     return risk.risk_features(cvs, _period(cvs, period), exclude_leaky=exclude_leaky)
 
 
 def training_checks(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Whether a period's feature table can train the classifier."""
     return risk.training_checks(risk_features(spark, source_dir, period))
 
 
 def stratified_split(spark: SparkSession, source_dir: str, period: int | None = None,
                      test: float = 0.3, seed: int = 42) -> DataFrame:
+    """Seeded 70/30 split of a period's feature rows, kept per label."""
     return risk.stratified_split(risk_features(spark, source_dir, period), test, seed)
 
 
@@ -553,21 +616,25 @@ def train_risk_model_forest(spark: SparkSession, source_dir: str, period: int |
 
 def classification_metrics(spark: SparkSession, source_dir: str, period: int | None = None,
                            algorithm: str = "gbt") -> DataFrame:
+    """Test-set accuracy and positive-class precision, recall and F1 with grades."""
     return risk.classification_metrics(RiskRun(spark, source_dir, period, algorithm).test_predictions())
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str, period: int | None = None,
                      algorithm: str = "gbt") -> DataFrame:
+    """Test predictions counted by actual and predicted class."""
     return risk.confusion_matrix(RiskRun(spark, source_dir, period, algorithm).test_predictions())
 
 
 def feature_importances(spark: SparkSession, source_dir: str, period: int | None = None,
                         algorithm: str = "gbt", k: int = 10) -> DataFrame:
+    """The k most important features of the fitted model."""
     return risk.feature_importances(RiskRun(spark, source_dir, period, algorithm).model, k)
 
 
 def score_companies(spark: SparkSession, source_dir: str, period: int | None = None,
                     algorithm: str = "gbt") -> DataFrame:
+    """Risk probability of every company-month of a period, training rows included."""
     return RiskRun(spark, source_dir, period, algorithm).scored()
 
 
@@ -584,11 +651,13 @@ def hidden_risk_companies(spark: SparkSession, source_dir: str, period: int | No
 
 def feature_distribution(spark: SparkSession, source_dir: str, period: int | None = None,
                          feature: str = "rate") -> DataFrame:
+    """Box-plot figures of one feature per label."""
     return risk.feature_distribution(risk_features(spark, source_dir, period), feature)
 
 
 def probability_histogram(spark: SparkSession, source_dir: str, period: int | None = None,
                           algorithm: str = "gbt", bins: int = 50) -> DataFrame:
+    """Scored probabilities per label in equal bins on [0, 1]."""
     return risk.probability_histogram(RiskRun(spark, source_dir, period, algorithm).scored(), bins)
 
 
