@@ -741,3 +741,9 @@ def rectification_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of revenue and tax due brought by rectified returns, per period."""
     from .operators import compliance
     return compliance.rectification_impact(_tables(spark, source_dir).lines)
+
+
+def late_filing_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Original returns filed after the month following their period, per period."""
+    from .operators import compliance
+    return compliance.late_filing_report(_tables(spark, source_dir).lines)

@@ -69,6 +69,37 @@ def rectification_impact(lines: DataFrame) -> DataFrame:
               .orderBy("period"))
 
 
+def late_filings(lines: DataFrame) -> DataFrame:
+    """Original returns (version 0) filed after the month following their period.
+
+    The due date is the last day of the month after the period; the delay is
+    the number of days from it to the filing date (UTC).  One row per late
+    return, with its company, period, filing time and delay.
+    """
+    totals = return_totals(lines).where(F.col("version") == 0)
+    start = F.make_date(F.floor(F.col("period") / 100).cast("int"), (F.col("period") % 100).cast("int"),
+                        F.lit(1))
+    due = F.date_sub(F.add_months(start, 2), 1)
+    delay = F.datediff(F.to_date("filed_at"), due)
+    return (totals.select("company_id", "period", "decl_id", "filed_at", due.alias("due_date"),
+                          delay.alias("days_late"))
+                  .where(F.col("days_late") > 0))
+
+
+def late_filing_report(lines: DataFrame) -> DataFrame:
+    """Per period: original returns, how many were filed late, and the mean and
+    largest delay in days of the late ones."""
+    totals = return_totals(lines).where(F.col("version") == 0).groupBy("period").agg(
+        F.count(F.lit(1)).alias("n_returns"))
+    late = late_filings(lines).groupBy("period").agg(
+        F.count(F.lit(1)).alias("n_late"), F.avg("days_late").alias("mean_days_late"),
+        F.max("days_late").alias("max_days_late"))
+    return (totals.join(late, "period", "left")
+                  .select("period", "n_returns", F.coalesce("n_late", F.lit(0)).alias("n_late"),
+                          "mean_days_late", "max_days_late")
+                  .orderBy("period"))
+
+
 # DuckDB statements of the jobs with their default arguments, over the views
 # of ``plans.tables.with_views``; tests compare them with the Spark jobs.
 def _sql(select: str) -> str:
@@ -111,3 +142,18 @@ SELECT period, count(*) AS n_rectified,
        CAST(coalesce(sum(latest.r - orig.r), 0) AS DECIMAL(18,2)) AS revenue_change,
        CAST(coalesce(sum(latest.t - orig.t), 0) AS DECIMAL(18,2)) AS tax_due_change
 FROM k WHERE latest.v > 0 AND n_orig > 0 GROUP BY period) ORDER BY period""")
+
+LATE_FILING_REPORT_SQL = _sql("""
+SELECT period, n_returns, coalesce(n_late, 0) AS n_late, mean_days_late, max_days_late FROM (
+  SELECT r.period, count(*) AS n_returns,
+         count(*) FILTER (WHERE d > 0) AS n_late,
+         avg(d) FILTER (WHERE d > 0) AS mean_days_late,
+         CAST(max(d) FILTER (WHERE d > 0) AS INTEGER) AS max_days_late
+  FROM (SELECT period, CAST(date_diff('day',
+                 CAST(make_date(CAST(period // 100 AS INTEGER), CAST(period % 100 AS INTEGER), 1)
+                      + INTERVAL 2 MONTH - INTERVAL 1 DAY AS DATE),
+                 CAST(max(filed_at) AS DATE)) AS INTEGER) AS d
+        FROM clean_lines GROUP BY company_id, period, decl_id
+        HAVING max(version) = 0) r
+  GROUP BY r.period
+) ORDER BY period""")

@@ -76,6 +76,7 @@ CASES = [
     (jobs.sector_payment_compliance, compliance.SECTOR_PAYMENT_COMPLIANCE_SQL, False),
     (jobs.payment_channel_mix, compliance.PAYMENT_CHANNEL_MIX_SQL, False),
     (jobs.rectification_impact, compliance.RECTIFICATION_IMPACT_SQL, True),
+    (jobs.late_filing_report, compliance.LATE_FILING_REPORT_SQL, True),
 ]
 
 
