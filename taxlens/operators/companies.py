@@ -71,8 +71,8 @@ def company_vs_sector_series(cvs: DataFrame, sb: DataFrame, q: str, period: int)
     bench = (sb.join(F.broadcast(sector), "sector", "left_semi")
                .select("period", (F.col("rate_median") * 100).alias("sector_median_pct")))
     joined = company.join(bench, "period", "full")
-    has_bench = bench.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
-    return (joined.join(F.broadcast(has_bench), how="left_semi")
+    n_bench = bench.select(F.count(F.lit(1))).scalar()
+    return (joined.where(n_bench > 0)
                   .select("period", "company_rate_pct", "sector_median_pct").orderBy("period"))
 
 
@@ -94,9 +94,8 @@ def dominant_size(cm: DataFrame, period: int) -> DataFrame:
     counts = rows.where(F.col("size").isNotNull()).groupBy("size").agg(
         F.count(F.lit(1)).alias("n_rows"))
     top = counts.orderBy(F.desc("n_rows"), "size").limit(1)
-    total = rows.agg(F.count(F.lit(1)).alias("_all"))
-    return top.join(total, how="inner").select(
-        "size", "n_rows", (F.col("n_rows") / F.col("_all") * 100).alias("share_pct"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return top.select("size", "n_rows", (F.col("n_rows") / total * 100).alias("share_pct"))
 
 
 def size_summary(cm: DataFrame, period: int | None = None) -> DataFrame:

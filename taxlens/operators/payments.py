@@ -52,11 +52,11 @@ def top_divergences(sig: DataFrame, k: int = 15) -> DataFrame:
 def top_flagged_divergences(cvs: DataFrame, period: int, k: int = 20) -> DataFrame:
     """Flagged companies of ``period`` by unpaid difference, with the flagged count."""
     flagged = cvs.where((F.col("period") == period) & (F.col("divergence_flag") == 1))
-    n = flagged.agg(F.count(F.lit(1)).alias("n_flagged"))
+    n = flagged.select(F.count(F.lit(1))).scalar()
     top = (flagged.withColumn("difference", (F.col("tax_payable") - F.col("paid")).cast("decimal(18,2)"))
                   .orderBy(F.desc_nulls_last("difference"), "company_id").limit(k))
-    return top.join(F.broadcast(n), how="inner").select(
-        "company_id", "company_name", "sector", "tax_payable", "paid", "difference", "n_flagged")
+    return top.select("company_id", "company_name", "sector", "tax_payable", "paid", "difference",
+                      n.alias("n_flagged"))
 
 
 def payment_kpis(pm: DataFrame, period: int) -> DataFrame:

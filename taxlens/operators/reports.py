@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import side_by_side
 from ..functions.text import code_label, decimal_comma, money_text, percent_text
 from .alerts import modal_alert_type, top_anomalies
 from .companies import dominant_size
@@ -23,7 +24,7 @@ def executive_summary(cm: DataFrame, al: DataFrame, an: DataFrame, period: int)
     n = an.where(F.col("period") == period).agg(
         F.count(F.lit(1)).alias("n_anomalies"),
         F.count_if(F.col("severity") == "ALTA").alias("n_alta"))
-    return c.join(a, how="inner").join(n, how="inner")
+    return side_by_side(c, a, n)
 
 
 def key_findings(cm: DataFrame, al: DataFrame, an: DataFrame, period: int) -> DataFrame:

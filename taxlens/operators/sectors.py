@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Thresholds
 from ..functions.bands import dispersion_band
+from ..functions.frames import side_by_side
 from ..functions.stats import approx_quantiles
 
 MILLION = 1_000_000
@@ -137,8 +138,7 @@ def overview_kpis(sb: DataFrame, cm: DataFrame, period: int) -> DataFrame:
         (F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("double") / BILLION).alias("revenue_billions"),
         (F.avg("rate_median") * 100).alias("mean_median_pct"))
     c = cm.where(F.col("period") == period).agg(F.count_distinct("company_id").alias("n_companies"))
-    return s.join(c, how="inner").select("n_sectors", "n_companies", "revenue_billions",
-                                         "mean_median_pct")
+    return side_by_side(s, c).select("n_sectors", "n_companies", "revenue_billions", "mean_median_pct")
 
 
 def _scored(se: DataFrame) -> DataFrame:

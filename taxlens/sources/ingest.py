@@ -144,8 +144,7 @@ def quality_report(declarations: DataFrame, payments: DataFrame, taxpayers: Data
     t_distinct = taxpayers.distinct()
 
     def diff(a: DataFrame, b: DataFrame) -> DataFrame:
-        return _rows(a).withColumnRenamed("n", "a").join(
-            _rows(b).withColumnRenamed("n", "b"), how="inner").select(F.col("a") - F.col("b"))
+        return _rows(a).select(F.col("n") - b.select(F.count(F.lit(1))).scalar())
 
     parts = [
         _issue("declarations", "repeated_line", diff(declarations, d_distinct)),
