@@ -114,62 +114,68 @@ def upsert_taxpayers(records: DataFrame, sectors: DataFrame,
     return latest.join(names, "sector", "left").select(*TAXPAYER_COLUMNS)
 
 
-def _issue(table: str, issue: str, counted: DataFrame) -> DataFrame:
-    """One report row from a one-row, one-column count."""
-    return counted.select(F.lit(table).alias("table_name"), F.lit(issue).alias("issue"),
-                          F.col(counted.columns[0]).cast("bigint").alias("n_rows"))
-
-
-def _rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def quality_report(declarations: DataFrame, payments: DataFrame, taxpayers: DataFrame,
                    sectors: DataFrame) -> DataFrame:
     """Dirty-row counts per (table_name, issue) met by one load.
 
-    Every issue is a global count, so each is one partial aggregate; nothing
-    beyond one row per issue reaches the driver.
+    Each raw table is de-duplicated once; every count is then a column of one
+    partial aggregate over that result, and the one-row aggregates are set
+    side by side and turned into one row per issue.  Nothing beyond those
+    rows reaches the driver.
     """
-    from ..plans.company_month import latest_return_lines
-
-    d_distinct = declarations.dropDuplicates(DECLARATION_KEY)
-    d_clean = ingest_declarations(declarations)
-    d_reasons = d_distinct.select(_reason().alias("reason"))
-    p_distinct = payments.dropDuplicates(PAYMENT_KEY)
-    p_reasons = p_distinct.select(_reason().alias("reason"))
-    p_clean = ingest_payments(payments)
+    from ..functions.frames import side_by_side
+    from ..plans.company_month import latest_returns
+
+    cnt = F.count(F.lit(1))
+    d = declarations.select(*LINE_FIGURES).distinct().withColumn("reason", _reason())
+    valid = F.col("reason").isNull()
+    d_stats = d.agg(
+        cnt.alias("d_distinct"),
+        F.count_if(F.col("reason") == MISSING_ID).alias("d_missing"),
+        F.count_if(F.col("reason") == BAD_PERIOD).alias("d_bad"),
+        F.count_if(valid).alias("d_valid"),
+        F.count_if(valid & F.col("revenue").isNull()).alias("d_null_revenue"))
+    clean = d.where(valid).withColumn("company_id", company_key("company_id")).drop("reason")
+    d_latest = latest_returns(clean).agg(F.sum("n_lines").alias("d_latest"))
+
     current = upsert_taxpayers(taxpayers, sectors)
     registered = current.select("company_id", F.lit(True).alias("_registered"))
-    t_distinct = taxpayers.distinct()
+    p = payments.select("payment_id", "company_id", "period", "amount").distinct().withColumn(
+        "reason", _reason())
+    p_stats = (p.withColumn("company_id", company_key("company_id"))
+                .join(registered, "company_id", "left")
+                .agg(cnt.alias("p_distinct"),
+                     F.count_if(F.col("reason") == MISSING_ID).alias("p_missing"),
+                     F.count_if(F.col("reason") == BAD_PERIOD).alias("p_bad"),
+                     F.count_if(valid & (F.col("amount") < 0)).alias("p_reversal"),
+                     F.count_if(valid & F.col("_registered").isNull()).alias("p_unregistered")))
 
-    def diff(a: DataFrame, b: DataFrame) -> DataFrame:
-        return _rows(a).select(F.col("n") - b.select(F.count(F.lit(1))).scalar())
-
-    parts = [
-        _issue("declarations", "repeated_line", diff(declarations, d_distinct)),
-        _issue("declarations", "missing_company_id",
-               d_reasons.agg(F.count_if(F.col("reason") == MISSING_ID))),
-        _issue("declarations", "bad_period",
-               d_reasons.agg(F.count_if(F.col("reason") == BAD_PERIOD))),
-        _issue("declarations", "superseded_line", diff(d_clean, latest_return_lines(d_clean))),
-        _issue("declarations", "null_revenue", d_clean.agg(F.count_if(F.col("revenue").isNull()))),
-        _issue("payments", "repeated_row", diff(payments, p_distinct)),
-        _issue("payments", "missing_company_id",
-               p_reasons.agg(F.count_if(F.col("reason") == MISSING_ID))),
-        _issue("payments", "bad_period", p_reasons.agg(F.count_if(F.col("reason") == BAD_PERIOD))),
-        _issue("payments", "reversal", p_clean.agg(F.count_if(F.col("amount") < 0))),
-        _issue("payments", "unregistered_company",
-               p_clean.join(registered, "company_id", "left")
-                      .agg(F.count_if(F.col("_registered").isNull()))),
-        _issue("taxpayers", "repeated_record", diff(taxpayers, t_distinct)),
-        _issue("taxpayers", "superseded_record",
-               diff(clean_taxpayer_records(t_distinct), current)),
+    t_distinct = taxpayers.distinct()
+    one_row = side_by_side(
+        declarations.agg(cnt.alias("d_all")), d_stats, d_latest,
+        payments.agg(cnt.alias("p_all")), p_stats,
+        taxpayers.agg(cnt.alias("t_all")), t_distinct.agg(cnt.alias("t_distinct")),
+        clean_taxpayer_records(t_distinct).agg(cnt.alias("t_valid")),
+        current.agg(cnt.alias("t_current")))
+    c = F.col
+    issues = [
+        ("declarations", "repeated_line", c("d_all") - c("d_distinct")),
+        ("declarations", "missing_company_id", c("d_missing")),
+        ("declarations", "bad_period", c("d_bad")),
+        ("declarations", "superseded_line", c("d_valid") - F.coalesce(c("d_latest"), F.lit(0))),
+        ("declarations", "null_revenue", c("d_null_revenue")),
+        ("payments", "repeated_row", c("p_all") - c("p_distinct")),
+        ("payments", "missing_company_id", c("p_missing")),
+        ("payments", "bad_period", c("p_bad")),
+        ("payments", "reversal", c("p_reversal")),
+        ("payments", "unregistered_company", c("p_unregistered")),
+        ("taxpayers", "repeated_record", c("t_all") - c("t_distinct")),
+        ("taxpayers", "superseded_record", c("t_valid") - c("t_current")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = one_row.select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(i).alias("issue"), v.cast("bigint").alias("n_rows"))
+        for t, i, v in issues])).alias("r"))
+    return rows.select("r.*")
 
 
 __all__ = ["valid_line", "company_key", "ingest_declarations", "quarantine_declarations", "ingest_payments",
