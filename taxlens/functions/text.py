@@ -50,3 +50,35 @@ def clean_name(c: Column | str) -> Column:
     """Trimmed name with runs of white space collapsed, in Unicode NFC; case kept."""
     collapsed = F.trim(F.regexp_replace(_c(c), r"\s+", " "))
     return nfc(collapsed)
+
+
+def format_report(df, spec: dict):
+    """Report text of the columns named in ``spec``; other columns pass through.
+
+    Kinds: ``money`` ('R$ 1.234,56', null as 'R$ 0,00'), ``percent`` (a
+    fraction as '12,34%'), ``number`` (two decimals with a comma),
+    ``millions`` / ``billions`` / ``trillions`` (the value scaled, as
+    ``number``), ``period`` (yyyymm as text), and ``("truncate", n)``.
+    """
+    scale = {"millions": 1e6, "billions": 1e9, "trillions": 1e12}
+    out = []
+    for name in df.columns:
+        kind = spec.get(name)
+        c = F.col(name)
+        if kind is None:
+            out.append(c)
+        elif kind == "money":
+            out.append(money_text(c).alias(name))
+        elif kind == "percent":
+            out.append(percent_text(c).alias(name))
+        elif kind == "number":
+            out.append(decimal_comma(c.cast("double")).alias(name))
+        elif kind in scale:
+            out.append(decimal_comma(c.cast("double") / scale[kind]).alias(name))
+        elif kind == "period":
+            out.append(c.cast("string").alias(name))
+        elif isinstance(kind, tuple) and kind[0] == "truncate":
+            out.append(F.substring(c, 1, kind[1]).alias(name))
+        else:
+            raise ValueError(f"unknown format {kind!r} for column {name}")
+    return df.select(*out)

@@ -30,3 +30,26 @@ def read_table(spark: SparkSession, source: str, name: str | None = None) -> Dat
             return spark.table(source)
         return spark.read.parquet(source)
     return spark.read.parquet(os.path.join(source, name))
+
+
+def normalize_table(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
+    """Lower-case the column names and turn a text column numeric when every
+    non-null value parses as a number.
+
+    For tables exported without types.  Ids and codes listed in ``keep_text``
+    stay text, so leading zeros survive.  One aggregate counts the failed
+    casts of all text columns at once; only that one row reaches the driver.
+    """
+    from pyspark.sql import functions as F
+
+    lowered = df.toDF(*[c.lower() for c in df.columns])
+    text_cols = [f.name for f in lowered.schema.fields
+                 if f.dataType.typeName() == "string" and f.name not in {k.lower() for k in keep_text}]
+    if not text_cols:
+        return lowered
+    fails = lowered.agg(*[
+        F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias(c)
+        for c in text_cols]).first()
+    numeric = {c for c in text_cols if fails[c] == 0}
+    return lowered.select(*[F.col(c).cast("double").alias(c) if c in numeric else F.col(c)
+                            for c in lowered.columns])

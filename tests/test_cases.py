@@ -206,3 +206,21 @@ def test_company_evolution_mode_ties_and_window(spark):
     assert r["revenue_8m"] == D("25.00")
     tie = build_company_evolution(cm.where(F.col("size").isin("PEQUENO", "MICRO")), tp, 202506).first()
     assert tie["main_size"] == "MICRO"
+
+
+def test_normalize_table_keeps_text_columns(spark):
+    from taxlens.sources.raw import normalize_table
+    df = spark.createDataFrame([("1", "1", "007"), ("2", "x", "010")], "A string, B string, Code string")
+    out = normalize_table(df, keep_text=("code",))
+    assert out.columns == ["a", "b", "code"]
+    assert dict(out.dtypes) == {"a": "double", "b": "string", "code": "string"}
+    assert [r["code"] for r in out.collect()] == ["007", "010"]
+
+
+def test_format_report(spark):
+    from taxlens.functions.text import format_report
+    df = spark.createDataFrame([(D("1234567.891"), 0.1234, 2500000000.0, 202501, "Nome muito longo")],
+                               "m decimal(18,3), r double, v double, p int, n string")
+    r = format_report(df, {"m": "money", "r": "percent", "v": "billions", "p": "period",
+                           "n": ("truncate", 4)}).first()
+    assert tuple(r) == ("R$ 1.234.567,89", "12,34%", "2,50", "202501", "Nome")
