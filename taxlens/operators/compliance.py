@@ -80,7 +80,9 @@ def late_filings(lines: DataFrame) -> DataFrame:
     start = F.make_date(F.floor(F.col("period") / 100).cast("int"), (F.col("period") % 100).cast("int"),
                         F.lit(1))
     due = F.date_sub(F.add_months(start, 2), 1)
-    delay = F.datediff(F.to_date("filed_at"), due)
+    # The UTC calendar date of the filing, whatever the session time zone.
+    filed_on = F.date_from_unix_date(F.floor(F.unix_micros("filed_at") / 86_400_000_000).cast("int"))
+    delay = F.datediff(filed_on, due)
     return (totals.select("company_id", "period", "decl_id", "filed_at", due.alias("due_date"),
                           delay.alias("days_late"))
                   .where(F.col("days_late") > 0))
@@ -152,7 +154,7 @@ SELECT period, n_returns, coalesce(n_late, 0) AS n_late, mean_days_late, max_day
   FROM (SELECT period, CAST(date_diff('day',
                  CAST(make_date(CAST(period // 100 AS INTEGER), CAST(period % 100 AS INTEGER), 1)
                       + INTERVAL 2 MONTH - INTERVAL 1 DAY AS DATE),
-                 CAST(max(filed_at) AS DATE)) AS INTEGER) AS d
+                 CAST(max(filed_at) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS d
         FROM clean_lines GROUP BY company_id, period, decl_id
         HAVING max(version) = 0) r
   GROUP BY r.period

@@ -81,3 +81,34 @@ def test_quality_report_counts(spark, sf001, scratch):
         assert got[(t, i)] == n, (t, i)
     assert got[("declarations", "superseded_line")] > 0
     assert got[("taxpayers", "superseded_record")] > 0
+
+
+def test_ingest_rerun_replaces_with_identical_content(spark, sf001, scratch):
+    from .duck import rows_of
+    first = sorted(rows_of(jobs.ingest_declarations(spark, sf001, out_dir=scratch)), key=repr)
+    again = jobs.ingest_declarations(spark, sf001, out_dir=scratch)
+    rows = sorted(rows_of(again), key=repr)
+    assert rows == first
+    assert again.count() == again.select("decl_id", "line_no").distinct().count()
+    pays = jobs.ingest_payments(spark, sf001, out_dir=scratch)
+    assert pays.count() == pays.select("payment_id").distinct().count()
+    assert spark.read.parquet(os.path.join(scratch, "payment_quarantine")).count() > 0
+
+
+def test_upsert_into_existing_table_is_stable(spark, sf001, scratch):
+    from .duck import rows_of
+    path = os.path.join(scratch, "taxpayers")
+    first = sorted(rows_of(jobs.upsert_taxpayers(spark, sf001, path)), key=repr)
+    second = sorted(rows_of(jobs.upsert_taxpayers(spark, sf001, path)), key=repr)
+    assert first == second
+    assert len(first) == len({r[0] for r in first})
+
+
+def test_sector_audit_targets_are_exported(spark, sf001, scratch):
+    out = jobs.sector_audit_targets(spark, sf001, out_dir=scratch)
+    n = out.count()
+    path = _single_csv(os.path.join(scratch, "sector_audit_targets.csv"))
+    with open(path, encoding="utf-8-sig", newline="") as f:
+        body = list(csv.reader(f))
+    assert body[0] == out.columns and len(body) == n + 1
+    assert max(int(r[1]) for r in body[1:]) <= 15
