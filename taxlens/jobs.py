@@ -64,9 +64,9 @@ def ingest_payments(spark: SparkSession, source_dir: str, out_dir: str | None =
     with their quarantine, and return the written clean table."""
     tb = _tables(spark, source_dir)
     out_dir = out_dir or run_dir(spark, "ingest_payments")
-    write_partitioned(tb.payments, os.path.join(out_dir, "payments"))
+    write_partitioned(tb.all_payments, os.path.join(out_dir, "payments"))
     write_table(ing.quarantine_payments(tb.raw_payments), os.path.join(out_dir, "payment_quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "payments")).select(*tb.payments.columns)
+    return spark.read.parquet(os.path.join(out_dir, "payments")).select(*tb.all_payments.columns)
 
 
 def upsert_taxpayers(spark: SparkSession, source_dir: str, current_path: str | None = None) -> DataFrame:

@@ -69,6 +69,12 @@ class Tables:
 
     @cached_property
     def payments(self) -> DataFrame:
+        """Clean distinct payments with the columns the derived tables read."""
+        return ingest.ingest_payments(self.raw_payments, ingest.PAYMENT_FIGURES)
+
+    @cached_property
+    def all_payments(self) -> DataFrame:
+        """Clean distinct payments with every column, as ingest writes them."""
         return ingest.ingest_payments(self.raw_payments)
 
     @cached_property

@@ -58,14 +58,18 @@ def quarantine_declarations(raw: DataFrame) -> DataFrame:
     return bad.where(F.col("reason").isNotNull()).dropDuplicates(DECLARATION_KEY)
 
 
-def ingest_payments(raw: DataFrame) -> DataFrame:
+PAYMENT_FIGURES = ["payment_id", "company_id", "period", "amount", "channel"]
+
+
+def ingest_payments(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid payments, one per payment_id, ids as digits; reversals kept.
 
     Rows equal in payment_id are whole copies, so ``distinct`` (a hash
-    aggregate on the row) keeps one per payment.
+    aggregate on the row) keeps one per payment; ``columns`` (holding the
+    key) limits what is shuffled.
     """
     valid = raw.where(_reason().isNull()).withColumn("company_id", company_key("company_id"))
-    return valid.select(*raw.columns).distinct()
+    return valid.select(*(columns or raw.columns)).distinct()
 
 
 def quarantine_payments(raw: DataFrame) -> DataFrame:
