@@ -652,7 +652,12 @@ def hidden_risk_companies(spark: SparkSession, source_dir: str, period: int | No
 def feature_distribution(spark: SparkSession, source_dir: str, period: int | None = None,
                          feature: str = "rate") -> DataFrame:
     """Box-plot figures of one feature per label."""
-    return risk.feature_distribution(risk_features(spark, source_dir, period), feature)
+    tb = _tables(spark, source_dir)
+    cvs = tb.company_vs_sector
+    features = risk.risk_features(cvs, _period(cvs, period))
+    if tb.large_groups_possible:
+        shared_dir(spark)
+    return risk.feature_distribution(features, feature, large_groups=tb.large_groups_possible)
 
 
 def probability_histogram(spark: SparkSession, source_dir: str, period: int | None = None,

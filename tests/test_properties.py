@@ -116,3 +116,12 @@ def test_benchmarks_equal_on_ranked_path(spark, sf0001):
         b = sorted(tuple(round(x, 12) if isinstance(x, float) else x for x in r)
                    for r in getattr(ranked, name).collect())
         assert a == b
+
+
+def test_feature_distribution_same_on_ranked_path(spark, sf001):
+    feats = jobs.risk_features(spark, sf001)
+    a = sorted(tuple(r) for r in risk.feature_distribution(feats, "rate").collect())
+    b = sorted(tuple(r) for r in risk.feature_distribution(feats, "rate", large_groups=True).collect())
+    assert len(a) == len(b) == 2
+    for x, y in zip(a, b):
+        assert x == pytest.approx(y, abs=1e-12)
