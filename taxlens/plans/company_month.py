@@ -47,8 +47,14 @@ def return_totals(lines: DataFrame) -> DataFrame:
 
 def latest_returns(lines: DataFrame) -> DataFrame:
     """Per (company_id, period), the totals of the latest return: highest
-    version, then latest filed_at, then highest decl_id."""
-    totals = return_totals(lines)
+    version, then latest filed_at, then highest decl_id.
+
+    The return totals (a handful of rows per company and month, whatever the
+    number of lines) are hash-partitioned by company alone, which serves this
+    aggregation, the join with the registry and the per-company windows
+    downstream without another shuffle of company months.
+    """
+    totals = return_totals(lines).repartition("company_id")
     order = F.struct("version", "filed_at", "decl_id")
     best = totals.groupBy("company_id", "period").agg(
         F.max_by(F.struct("decl_id", *FIGURES, "non_filer", "n_lines"), order).alias("_r"))
