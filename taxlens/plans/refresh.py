@@ -138,3 +138,14 @@ def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
 
     wh.remove(staging)
     return wh.read("company_vs_sector").where(F.col("period") == period).select(*CVS_COLUMNS)
+
+
+def _refresh_sql() -> str:
+    from .tables import with_views
+    return with_views("SELECT * FROM company_vs_sector "
+                      "WHERE period = (SELECT max(period) FROM company_month)")
+
+
+# DuckDB statement of the refresh's result with the default period: the
+# company-vs-sector rows of the newest period.
+MONTHLY_REFRESH_SQL = _refresh_sql()

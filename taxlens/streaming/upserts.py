@@ -184,3 +184,14 @@ def read_company_month(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_payments_month(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_root, "payments_month")).select(*PM_COLUMNS)
+
+
+def _final_sql(view: str) -> str:
+    from ..plans.tables import BUILDER_SQL
+    return BUILDER_SQL[view]
+
+
+# DuckDB statements of the streamed tables once every file has arrived: the
+# batch builders' tables.
+STREAM_COMPANY_MONTH_SQL = _final_sql("company_month")
+STREAM_PAYMENTS_MONTH_SQL = _final_sql("payments_month")
