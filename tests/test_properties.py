@@ -125,3 +125,12 @@ def test_feature_distribution_same_on_ranked_path(spark, sf001):
     assert len(a) == len(b) == 2
     for x, y in zip(a, b):
         assert x == pytest.approx(y, abs=1e-12)
+
+
+def test_size_groups_never_exceed_their_sector_month(spark, sf001):
+    tb = Tables(spark, sf001)
+    per_sector = (tb.company_month.where(F.col("sector").isNotNull())
+                    .groupBy("period", "sector").agg(F.count(F.lit(1)).alias("n")))
+    sizes = tb.size_benchmark.groupBy("period", "sector").agg(F.sum("n_companies").alias("s"))
+    assert sizes.join(per_sector, ["period", "sector"], "left").where(
+        F.col("n").isNull() | (F.col("s") > F.col("n"))).count() == 0
