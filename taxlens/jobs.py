@@ -37,6 +37,19 @@ def _period(df: DataFrame, period: int | None) -> int:
     return period if period is not None else latest_period(df)
 
 
+def _newest(df: DataFrame, period: int | None) -> tuple[DataFrame, int]:
+    """The table and the period to read: the given period, or the table's newest.
+
+    To find the newest period the table is first checkpointed, so the query
+    then reads the stored rows instead of building the table a second time.
+    """
+    if period is not None:
+        return df, period
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
+    return df, latest_period(df)
+
+
 # ingest ---------------------------------------------------------------------
 
 def ingest_declarations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -167,7 +180,7 @@ def sector_profile(spark: SparkSession, source_dir: str, period: int | None = No
                    sector_name: str | None = None) -> DataFrame:
     """Profile of a sector by name; without a name, the period's largest sector."""
     sb = _tables(spark, source_dir).sector_benchmark
-    p = _period(sb, period)
+    sb, p = _newest(sb, period)
     if sector_name is None:
         sector_name = _largest_sector(sb, p).select("sector_name").first()[0]
     return sec_ops.sector_profile(sb, p, sector_name)
@@ -194,13 +207,15 @@ def sector_size_profile(spark: SparkSession, source_dir: str, period: int | None
 def sector_rate_bands(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Quartile band, midpoint, median offset and display bound of every sector in a period."""
     sb = _tables(spark, source_dir).sector_benchmark
-    return sec_ops.sector_rate_bands(sb, _period(sb, period))
+    sb, p = _newest(sb, period)
+    return sec_ops.sector_rate_bands(sb, p)
 
 
 def top_sectors(spark: SparkSession, source_dir: str, period: int | None = None, k: int = 10) -> DataFrame:
     """The k sectors with the most revenue in a period (default: the newest)."""
     sb = _tables(spark, source_dir).sector_benchmark
-    return sec_ops.top_sectors(sb, _period(sb, period), k)
+    sb, p = _newest(sb, period)
+    return sec_ops.top_sectors(sb, p, k)
 
 
 def top_sector_series(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -287,7 +302,7 @@ def company_profile(spark: SparkSession, source_dir: str, q: str | None = None,
                     period: int | None = None) -> DataFrame:
     """One company's figures in a period against its sector."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    p = _period(cvs, period)
+    cvs, p = _newest(cvs, period)
     return co_ops.company_profile(cvs, q or _sample_company(cvs, p), p)
 
 
@@ -295,7 +310,8 @@ def rate_comparison(spark: SparkSession, source_dir: str, period: int | None = N
                     q: str | None = None) -> DataFrame:
     """Own rate, sector median and quartiles of every company in a period, as labelled rows."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return co_ops.rate_comparison(cvs, _period(cvs, period), q)
+    cvs, p = _newest(cvs, period)
+    return co_ops.rate_comparison(cvs, p, q)
 
 
 def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None = None,
@@ -303,14 +319,15 @@ def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None
     """A company's rate history beside the median history of its sector in a period."""
     tb = _tables(spark, source_dir)
     cvs = tb.company_vs_sector
-    p = _period(cvs, period)
+    cvs, p = _newest(cvs, period)
     return co_ops.company_vs_sector_series(cvs, tb.sector_benchmark, q or _sample_company(cvs, p), p)
 
 
 def compared_company_count(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Distinct companies compared with their sector in a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return co_ops.compared_company_count(cvs, _period(cvs, period))
+    cvs, p = _newest(cvs, period)
+    return co_ops.compared_company_count(cvs, p)
 
 
 def size_distribution(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
@@ -397,7 +414,8 @@ def filter_alerts(spark: SparkSession, source_dir: str, period: int | None = Non
                   alert_type: str | None = None) -> DataFrame:
     """Alerts of a period, optionally of one type, by risk with rates in percent."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.filter_alerts(al, _period(al, period), alert_type)
+    al, p = _newest(al, period)
+    return al_ops.filter_alerts(al, p, alert_type)
 
 
 def list_alert_types(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
@@ -408,26 +426,30 @@ def list_alert_types(spark: SparkSession, source_dir: str, period: int | None =
 def alerts_by_severity(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Alerts of a period per severity."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.alerts_by_severity(al, _period(al, period))
+    al, p = _newest(al, period)
+    return al_ops.alerts_by_severity(al, p)
 
 
 def alerts_by_type(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Alerts of a period per type."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.alerts_by_type(al, _period(al, period))
+    al, p = _newest(al, period)
+    return al_ops.alerts_by_type(al, p)
 
 
 def alert_kpis(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """All, critical, high and medium alerts of a period."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.alert_kpis(al, _period(al, period))
+    al, p = _newest(al, period)
+    return al_ops.alert_kpis(al, p)
 
 
 def top_audit_targets(spark: SparkSession, source_dir: str, period: int | None = None,
                       k: int = 20) -> DataFrame:
     """The k highest-risk alerts of a period."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.top_audit_targets(al, _period(al, period), k)
+    al, p = _newest(al, period)
+    return al_ops.top_audit_targets(al, p, k)
 
 
 def sector_audit_targets(spark: SparkSession, source_dir: str, sector: str | None = None,
@@ -443,13 +465,15 @@ def top_anomalies(spark: SparkSession, source_dir: str, period: int | None = Non
                   k: int = 15) -> DataFrame:
     """The k most relevant sector anomalies of a period."""
     an = _tables(spark, source_dir).sector_anomalies
-    return al_ops.top_anomalies(an, _period(an, period), k)
+    an, p = _newest(an, period)
+    return al_ops.top_anomalies(an, p, k)
 
 
 def modal_alert_type(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """The most frequent alert type of a period."""
     al = _tables(spark, source_dir).company_alerts
-    return al_ops.modal_alert_type(al, _period(al, period))
+    al, p = _newest(al, period)
+    return al_ops.modal_alert_type(al, p)
 
 
 # payments -------------------------------------------------------------------
@@ -490,13 +514,15 @@ def top_flagged_divergences(spark: SparkSession, source_dir: str, period: int |
                             k: int = 20) -> DataFrame:
     """Flagged companies of a period by unpaid difference, with the flagged count."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return pay_ops.top_flagged_divergences(cvs, _period(cvs, period), k)
+    cvs, p = _newest(cvs, period)
+    return pay_ops.top_flagged_divergences(cvs, p, k)
 
 
 def payment_kpis(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Total paid, payments, paying companies and average payment of a period."""
     pm = _tables(spark, source_dir).payments_month
-    return pay_ops.payment_kpis(pm, _period(pm, period))
+    pm, p = _newest(pm, period)
+    return pay_ops.payment_kpis(pm, p)
 
 
 def payment_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -536,7 +562,7 @@ def export_alerts_csv(spark: SparkSession, source_dir: str, period: int | None =
                       out_dir: str | None = None) -> DataFrame:
     """One period's alerts as formatted text, written as a CSV file for auditors."""
     al = _tables(spark, source_dir).company_alerts
-    p = _period(al, period)
+    al, p = _newest(al, period)
     rows = rep_ops.format_alerts(al, p)
     export_csv(rows, os.path.join(out_dir or run_dir(spark, "export_alerts"), f"alerts_{p}.csv"))
     return rows
@@ -583,14 +609,16 @@ class RiskRun:
 def risk_labels(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Risk label of every company-month of a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return risk.risk_labels(cvs, _period(cvs, period))
+    cvs, p = _newest(cvs, period)
+    return risk.risk_labels(cvs, p)
 
 
 def risk_features(spark: SparkSession, source_dir: str, period: int | None = None,
                   exclude_leaky: bool = False) -> DataFrame:
     """Feature table of the risk classifier for a period."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return risk.risk_features(cvs, _period(cvs, period), exclude_leaky=exclude_leaky)
+    cvs, p = _newest(cvs, period)
+    return risk.risk_features(cvs, p, exclude_leaky=exclude_leaky)
 
 
 def training_checks(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
