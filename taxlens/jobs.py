@@ -584,8 +584,7 @@ class RiskRun:
                  algorithm: str = "gbt", exclude_leaky: bool = False):
         self.spark = spark
         self.tables = _tables(spark, source_dir)
-        self.cvs = self.tables.company_vs_sector
-        self.period = _period(self.cvs, period)
+        self.cvs, self.period = _newest(self.tables.company_vs_sector, period)
         self.algorithm = algorithm
         self.exclude_leaky = exclude_leaky
         self.key = (spark.sparkContext.applicationId, source_dir, self.period, algorithm, exclude_leaky)
