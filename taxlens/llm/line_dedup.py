@@ -1,13 +1,13 @@
 """Removing lines that recur across documents, by a log-template tree.
 
 Boilerplate such as "Page 12 of 90, updated 3 May" differs in its variable
-fields only.  A tree of fixed depth sorts lines: first by token count, then by
-their leading tokens, with every token that holds a digit generalised to a
-wildcard.  Lines in one leaf are compared position by position: tokens that
-other lines of the leaf share at that place stay, the rest become wildcards.  If
-enough tokens stay, that is the line's template; otherwise the line stands for
-itself.  A template found in several documents stays in one and is dropped
-from the others, so a text that was copied whole is never lost.
+fields only.  A tree of fixed depth sorts lines: by token count, then by their
+leading tokens, with every token that holds a digit generalised to a wildcard.
+Below that, the rest of a longer line is cut into four parts, and generalising
+one part at a time gives its four templates.  Lines that differ within one part
+only, at most a quarter of their tokens, so share a template.  A template found
+in several documents stays in one and is dropped from the others, so a text
+that was copied whole is never lost.
 """
 
 from __future__ import annotations
@@ -15,85 +15,58 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import run_dir, shared_dir
+from ..session import shared_dir
 from .common import read_table
 
 #: Shorter lines, such as "Yes." or "Chapter 2", recur by chance and are kept.
 MIN_TOKENS = 5
-#: Leading tokens that choose a leaf.
+#: Shorter lines have no tokens to spare and are generalised in their digits only.
+MIN_TOKENS_TO_CUT = 8
+#: Leading tokens that are never generalised, and parts of the rest.
 DEPTH = 3
-#: Share of a line's tokens that its template must hold as they are.
-MIN_CONSTANT = 0.75
-WILDCARD = "*"
-DIGIT = re.compile(r"\d")
+PARTS = 4
+FIELD = re.compile(r"\S*\d\S*")
 
 
-def masked(line: str) -> list[str]:
-    """Tokens of a line, those with a digit generalised."""
-    return [WILDCARD if DIGIT.search(t) else t for t in line.split()]
-
-
-def line_hashes(line: str) -> tuple[int, int] | None:
-    """Hashes of the generalised line and of its leaf; None for a line too short to judge."""
+def templates(line: str) -> list[int]:
+    """Hashes of a line's templates; none for a line too short to judge."""
     from xxhash import xxh64_intdigest
 
-    tokens = masked(line)
-    if len(tokens) < MIN_TOKENS:
-        return None
-    leaf = xxh64_intdigest(" ".join([str(len(tokens)), *tokens[:DEPTH]]).encode("utf-8", "replace"))
-    return tuple(h - (1 << 64) if h >> 63 else h
-                 for h in (xxh64_intdigest(" ".join(tokens).encode("utf-8", "replace")), leaf))
-
-
-def _document():
+    tokens = FIELD.sub("*", line).split()
+    n = len(tokens)
+    if n < MIN_TOKENS:
+        return []
+    if n < MIN_TOKENS_TO_CUT:
+        forms = [" ".join(tokens)]
+    else:
+        size = -(-(n - DEPTH) // PARTS)
+        cuts = range(DEPTH, n, size)
+        forms = [f"{i} {' '.join(tokens[:i])} * {' '.join(tokens[i + size:])}" for i in cuts]
+    hashes = (xxh64_intdigest(f"{n} {f}".encode("utf-8", "replace")) for f in forms)
+    return [h - (1 << 64) if h >> 63 else h for h in hashes]
+
+
+def _document() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def _leaf_templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line`` and ``template`` of lines that differ from others of their leaf in variable fields only."""
-    mixed = (lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b"))
-             .where("a <> b").select("leaf"))
-    # Written, so that the join below knows its size when it is planned.
-    path = run_dir(docs.sparkSession, "line_leaves")
-    mixed.write.parquet(path)
-
-    @F.pandas_udf("array<struct<line:bigint,leaf:bigint,tokens:array<string>>>")
-    def parsed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [(*h, masked(x)) for x in set((t or "").split("\n")) if (h := line_hashes(x))])
-
-    distinct = (docs.select(F.explode(parsed("text")).alias("p")).select("p.*")
-                .join(docs.sparkSession.read.parquet(path), "leaf", "left_semi")
-                .groupBy("leaf", "line").agg(F.first("tokens").alias("tokens")))
-    placed = (distinct.select("leaf", "line", F.posexplode("tokens").alias("at", "token")).where(F.col("at") >= DEPTH)
-              .checkpoint())
-    shared = placed.groupBy("leaf", "at", "token").count().where("count > 1").drop("count")
-    return (placed.join(shared.withColumn("stays", F.lit(1)), ["leaf", "at", "token"], "left")
-            .groupBy("leaf", "line")
-            .agg(F.array_sort(F.collect_list(F.struct("at", F.when(F.col("stays") == 1, F.col("token"))
-                                                      .otherwise(WILDCARD).alias("token")))).alias("rest"),
-                 F.count("stays").alias("constant"), F.count("*").alias("n"))
-            .where(F.col("constant") + DEPTH >= MIN_CONSTANT * (F.col("n") + DEPTH))
-            .select("line", F.xxhash64("leaf", "rest").alias("template")))
-
-
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Per document (``doc``, a hash of id and text) the hashes of its ``lines`` to drop."""
+def recurring_templates(docs: DataFrame) -> DataFrame:
+    """Per document (``doc``, a hash of id and text) the ``templates`` that another document keeps."""
     shared_dir(docs.sparkSession)
 
-    @F.pandas_udf("array<struct<line:bigint,leaf:bigint>>")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({h for x in (t or "").split("\n") if (h := line_hashes(x))}))
+    @F.pandas_udf("array<bigint>")
+    def of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list({h for line in set((t or "").split("\n")) for h in templates(line)}))
 
-    lines = docs.select(_document(), F.explode(hashed("text")).alias("h")).select("doc", "h.*").checkpoint()
-    named = (lines.join(_leaf_templates(docs, lines), "line", "left")
-             .select("doc", "line", F.coalesce("template", "line").alias("template")).checkpoint())
-    shared = (named.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where("first <> last"))
-    return (named.join(shared, "template").where("doc <> first")
-            .groupBy("doc").agg(F.collect_set("line").alias("lines")))
+    found = (docs.select(_document(), of("text").alias("all")).checkpoint()
+             .select("doc", F.explode("all").alias("template")))
+    shared = (found.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .where("first <> last").select("template", "first"))
+    return (found.join(shared, "template").where("doc <> first")
+            .groupBy("doc").agg(F.collect_set("template").alias("templates")))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -112,12 +85,12 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                 out.append((text, 0))
                 continue
             drop, lines = set(drop), text.split("\n")
-            kept = [x for x in lines if (h := line_hashes(x)) is None or h[0] not in drop]
+            kept = [x for x in lines if drop.isdisjoint(templates(x))]
             out.append(("\n".join(kept), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_dropped"]).astype({"n_dropped": "int32"})
 
-    return (docs.select(F.struct("*").alias("row"), _document()).join(recurring_lines(docs), "doc", "left")
-            .select("row", cleaned("row.text", "lines").alias("c")).select("row", "c.*"))
+    return (docs.select(F.struct("*").alias("row"), _document()).join(recurring_templates(docs), "doc", "left")
+            .select("row", cleaned("row.text", "templates").alias("c")).select("row", "c.*"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
