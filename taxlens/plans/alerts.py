@@ -33,8 +33,9 @@ def rolling_variation(cm: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 def build_company_alerts(cvs: DataFrame, cm: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
     """One row per company-month with an alert type."""
     scored = cvs.join(rolling_variation(cm, t), ["period", "company_id"], "left")
-    dev = F.coalesce(F.least(2 * F.abs(1 - F.col("rate_index")), F.lit(1.0)), F.lit(0.0))
-    vol = F.coalesce(F.least(2 * F.col("cv_8m"), F.lit(1.0)), F.lit(0.0))
+    # A null counts 0; ``least`` alone would skip it and give the full points.
+    dev, vol = (F.when(x.isNull(), 0.0).otherwise(F.least(x, F.lit(1.0)))
+                for x in (2 * F.abs(1 - F.col("rate_index")), 2 * F.col("cv_8m")))
     flag = F.coalesce(F.col("divergence_flag"), F.lit(0))
     score = 50 * dev + 20 * vol + 30 * flag
     kind = (F.when(F.col("divergence_flag") == 1, "PAYMENT_GAP")
@@ -56,8 +57,8 @@ SELECT period, company_id, alert_type, company_name, sector, sector_name, size,
        risk_score, cv_8m, revenue, rate, sector_median
 FROM (
   SELECT v.*, r.cv_8m,
-         50 * coalesce(least(2 * abs(1 - v.rate_index), 1.0), 0.0)
-           + 20 * coalesce(least(2 * r.cv_8m, 1.0), 0.0)
+         50 * CASE WHEN v.rate_index IS NULL THEN 0.0 ELSE least(2 * abs(1 - v.rate_index), 1.0) END
+           + 20 * CASE WHEN r.cv_8m IS NULL THEN 0.0 ELSE least(2 * r.cv_8m, 1.0) END
            + 30 * coalesce(v.divergence_flag, 0) AS risk_score,
          CASE WHEN v.divergence_flag = 1 THEN 'PAYMENT_GAP'
               WHEN v.status IN ('MUITO_ABAIXO', 'ABAIXO') THEN 'LOW_RATE'

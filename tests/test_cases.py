@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from taxlens.functions.bands import alert_severity, dispersion_band, status_band
 from taxlens.functions.text import money_text, percent_text
 from taxlens.operators import alerts, companies, payments, risk, sectors, volatility
+from taxlens.plans.alerts import build_company_alerts
 from taxlens.plans.benchmarks import build_sector_benchmark
 from taxlens.sources import ingest
 from taxlens.sources.schemas import DECLARATIONS, SECTORS, TAXPAYERS
@@ -224,3 +225,16 @@ def test_format_report(spark):
     r = format_report(df, {"m": "money", "r": "percent", "v": "billions", "p": "period",
                            "n": ("truncate", 4)}).first()
     assert tuple(r) == ("R$ 1.234.567,89", "12,34%", "2,50", "202501", "Nome")
+
+
+def test_null_terms_add_nothing_to_the_alert_score(spark):
+    cvs = spark.createDataFrame(
+        [(202401, "1", None, None, 1), (202401, "2", "MUITO_ABAIXO", 0.2, 0), (202401, "3", "MUITO_ABAIXO", 0.8, 1)],
+        "period int, company_id string, status string, rate_index double, divergence_flag int")
+    for c in ("company_name", "sector", "sector_name", "size"):
+        cvs = cvs.withColumn(c, F.lit("x"))
+    for c in ("revenue", "rate", "sector_median"):
+        cvs = cvs.withColumn(c, F.lit(1.0))
+    found = build_company_alerts(cvs, spark.createDataFrame([(202401, "1", 0.1)], "period int, company_id string, rate double"))
+    assert {r["company_id"]: (round(r["risk_score"], 6), r["severity"]) for r in found.collect()} == {
+        "1": (30.0, "BAIXO"), "2": (50.0, "MEDIO"), "3": (50.0, "MEDIO")}
