@@ -95,7 +95,7 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     own = bounds(sketches, "lang", "source").alias("s")
     by_lang = bounds(sketches.groupBy("lang").agg(*merged), "lang").alias("l")
     # Grouped, so that no documents give no row instead of an empty sketch.
-    every = bounds(sketches.groupBy(F.lit(0)).agg(*merged)).first()
+    every = bounds(sketches.groupBy(F.lit("all")).agg(*merged)).first()
     corpus = F.struct(*[F.struct(*[F.lit(every["limits"][m][end] if every else None).cast("double").alias(end)
                                    for end in ("low", "high")]).alias(m) for m in names])
     return (own.join(by_lang, F.col("s.lang").eqNullSafe(F.col("l.lang")))
