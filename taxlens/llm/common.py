@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words after which a worker starts a new dictionary; it still looks into the previous one.
+REMEMBERED_WORDS = 300_000
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -55,17 +55,19 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
+            ids = self.pieces[piece] = self.older[1].get(piece) or array(
+                "I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
         return ids
 
     def _word(self, word: str) -> bytes:
         stem = word.rstrip(".,")
         if stem.isascii() and stem.isalpha():
-            return self._piece(stem.lower()) + (self._piece(word[len(stem):]) if stem != word else b"")
+            return self._piece(stem if stem.islower() else stem.lower()) + (self._piece(word[len(stem):]) if stem != word else b"")
         t = self.tokenizer
         if any(s in word for s in self.special):
             return array("I", t.encode(word, add_special_tokens=False).ids).tobytes()
@@ -77,10 +79,10 @@ class WordEncoder:
         if not text:
             return b""
         if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.pieces = {}, {}
-        words, known = text.replace("\n", " ").split(" "), self.words
+            self.older, self.words, self.pieces = (self.words, self.pieces), {}, {}
+        words, known, older = text.replace("\n", " ").split(" "), self.words, self.older[0]
         for w in set(words).difference(known):
-            known[w] = self._word(w)
+            known[w] = older.get(w) or self._word(w)
         return b"".join(map(known.__getitem__, words))
 
 

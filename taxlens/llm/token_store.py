@@ -86,8 +86,10 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
 
         tokenizer, trained = sent.value
         encoder, end, wide = word_encoder(tokenizer), end_id.to_bytes(4, "little"), _wide(tokenizer)
-        compressor = zstandard.ZstdCompressor(
-            level=LEVEL, dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
+        shared = zstandard.ZstdCompressionDict(trained) if trained else None
+        if shared:
+            shared.precompute_compress(level=LEVEL)
+        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         part, block, first = TaskContext.get().partitionId(), 0, 0
         doc_ids, counts, offsets, frames = [], [], [0], []
 
@@ -173,11 +175,6 @@ def token_file_digest(spark: SparkSession, source_dir: str, tokenizer_path: str
     tokenizer = tokenizer_json(tokenizer_path)
     path = run_dir(spark, "token_store")
     write_store(read_table(spark, source_dir, "documents"), path, tokenizer)
-
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return ids.map(zlib.crc32)
-
     return (read_store(spark, path, _wide(tokenizer))
             .select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                    crc32("ids").alias("ids_crc32")))
+                    F.crc32("ids").alias("ids_crc32")))
