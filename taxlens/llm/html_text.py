@@ -120,6 +120,19 @@ def hash_subtrees(root: Element) -> list[Element]:
     return order
 
 
+def deletable(html: str | None) -> list[int]:
+    """Hashes of a page's subtrees that may be template: blocks with text, but no prose of its article."""
+    order = hash_subtrees(parse(html or ""))
+    article, inside = _article(order), set()
+    todo = [article] if article else []
+    while todo:
+        e = todo.pop()
+        todo += [c for c in e.children if isinstance(c, Element)]
+        if e.tag in PROSE:
+            inside.add(id(e))
+    return list({e.hash for e in order if e.tag in BLOCK and e.chars and id(e) not in inside})
+
+
 def _named_otherwise(e: Element, in_article: bool) -> bool:
     """Whether the element's tag, role, class or id says that it is not main text."""
     if e.tag in NEVER_TEXT or e.tag == "header" and not in_article:
@@ -180,11 +193,11 @@ def template_hashes(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
     @F.pandas_udf("array<bigint>")
     def subtrees(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: list({e.hash for e in hash_subtrees(parse(h or "")) if e.tag in BLOCK and e.chars}))
+        return html.map(deletable)
 
-    found = (pages.select(_page(), _host("url").alias("host"), subtrees("html").alias("all"))
-             .select("page", F.explode("all").alias("subtree"), "host")
-             .select("page", F.xxhash64("host", "subtree").alias("place"), "subtree").checkpoint())
+    found = (pages.select(_page(), _host("url").alias("host"), subtrees("html").alias("all")).checkpoint()
+             .select("page", "host", F.explode("all").alias("subtree"))
+             .select("page", F.xxhash64("host", "subtree").alias("place"), "subtree"))
     often = found.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     return found.join(often, "place").groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
