@@ -86,7 +86,7 @@ def components(links: DataFrame) -> DataFrame:
     only ever reduced to their minimum, never gathered.
     """
     shared_dir(links.sparkSession)
-    state, edges = None, links.select("a", "b")
+    state, edges = None, links.select("a", "b").checkpoint()
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
