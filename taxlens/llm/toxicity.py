@@ -10,6 +10,7 @@ offending sentences.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -73,24 +74,28 @@ class ToxicityModel:
 
 def fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
     """Fit sentence weights to document labels ``y`` by gradient steps on the noisy-or likelihood."""
-    sentences = [(d, features(m[0])) for d, t in enumerate(texts) for m in SENTENCE.finditer(t)]
-    toxic, clean = Counter(), Counter()
-    present: dict[int, set[str]] = {}
-    for d, s in sentences:
-        present.setdefault(d, set()).update(s)
-    for d, s in present.items():
-        (toxic if y[d] else clean).update(s)
+    # Words are numbered, since a sample of long documents holds millions of them.
+    number: dict[str, int] = {}
+    doc, sentences, toxic, clean = [], [], Counter(), Counter()
+    for d, t in enumerate(texts):
+        present: set[int] = set()
+        for m in SENTENCE.finditer(t):
+            doc.append(d)
+            sentences.append(array("I", [number.setdefault(w, len(number)) for w in features(m[0])]))
+            present.update(sentences[-1])
+        (toxic if y[d] else clean).update(present)
+    words = list(number)
     n1, n0 = max(1.0, y.sum()), max(1.0, (1 - y).sum())
     odds = {w: np.log((toxic[w] + 0.5) / n1 / ((clean[w] + 0.5) / n0))
             for w in toxic.keys() | clean.keys() if toxic[w] + clean[w] >= MIN_DOCUMENTS}
-    names = sorted(odds, key=lambda w: (-abs(odds[w]), w))[:MAX_FEATURES]
+    names = sorted(odds, key=lambda w: (-abs(odds[w]), words[w]))[:MAX_FEATURES]
     index = {w: i for i, w in enumerate(names)}
-    at, doc, col = [], np.array([d for d, _ in sentences], np.int64), []
-    for k, (_, s) in enumerate(sentences):
+    at, col = array("q"), array("q")
+    for k, s in enumerate(sentences):
         own = [index[w] for w in s if w in index]
-        at += [k] * len(own)
-        col += own
-    at, col = np.array(at, np.int64), np.array(col, np.int64)
+        at.extend([k] * len(own))
+        col.extend(own)
+    at, col, doc = (np.array(x, np.int64) for x in (at, col, doc))
     # Start from what each word alone says, then descend with Adam.
     w = np.r_[np.array([max(0.0, odds[x]) for x in names]), -5.0]
     m, v = np.zeros_like(w), np.zeros_like(w)
@@ -103,7 +108,7 @@ def fit(texts: list[str], y: np.ndarray) -> ToxicityModel:
         g = np.r_[np.bincount(col, g[at], len(names)), g.sum()] / len(y) + np.r_[1e-4 * w[:-1], 0]
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    return ToxicityModel({x: float(w[i]) for i, x in enumerate(names) if abs(w[i]) > 0.01}, float(w[-1]))
+    return ToxicityModel({words[x]: float(w[i]) for i, x in enumerate(names) if abs(w[i]) > 0.01}, float(w[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
