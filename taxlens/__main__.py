@@ -4,7 +4,7 @@
     python -m taxlens monthly_refresh /data/raw --period 202506 --warehouse /data/wh
 
 Options other than ``--out`` and ``--format`` are passed to the job as
-keyword arguments; numbers are read as integers or floats.
+keyword arguments, typed as the job declares them.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from .session import build_session
 from .sources.sinks import export_csv, write_table
 
 
-def _value(text: str):
-    for cast in (int, float):
-        try:
-            return cast(text)
-        except ValueError:
-            pass
-    return text
+def _value(job, name: str, text: str):
+    """``text`` as the type that the job's parameter declares; ids and codes stay text."""
+    declared = str(inspect.signature(job).parameters[name].annotation)
+    if declared.startswith("bool"):
+        return text.lower() in ("1", "true", "yes")
+    return int(text) if declared.startswith("int") else float(text) if declared.startswith("float") else text
 
 
 def job_names() -> list[str]:
@@ -44,7 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     known, rest = parser.parse_known_args(argv)
     kwargs = {}
     for flag, text in zip(rest[::2], rest[1::2]):
-        kwargs[flag.lstrip("-").replace("-", "_")] = _value(text)
+        name = flag.lstrip("-").replace("-", "_")
+        kwargs[name] = _value(getattr(jobs, known.job), name, text)
     spark = build_session(known.master)
     df = getattr(jobs, known.job)(spark, known.source_dir, **kwargs)
     fmt = known.format or ("parquet" if known.out else "show")

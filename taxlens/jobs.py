@@ -10,6 +10,7 @@ folder under the session's shared checkpoint folder unless given a path.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from .operators import volatility as vol_ops
 from .plans.tables import Tables, latest_period
 from .session import run_dir, shared_dir
 from .sources import ingest as ing
-from .sources.sinks import export_csv, write_partitioned, write_table
+from .sources.sinks import export_csv, replace_partition, write_partitioned, write_table
 
 
 def _tables(spark: SparkSession, source_dir: str, t: Thresholds = DEFAULT) -> Tables:
@@ -50,6 +51,17 @@ def _newest(df: DataFrame, period: int | None) -> tuple[DataFrame, int]:
     return df, latest_period(df)
 
 
+def _compared(spark: SparkSession, source_dir: str, period: int | None) -> tuple[DataFrame, int]:
+    """The company comparison of one period, by default the newest with a return.
+
+    Every company that filed has a comparison row, so the newest period comes
+    from the filed lines alone, and the period filter reaches the raw scan.
+    """
+    tb = _tables(spark, source_dir)
+    period = period if period is not None else tb.latest_filing_period()
+    return tb.company_vs_sector.where(F.col("period") == period), period
+
+
 # ingest ---------------------------------------------------------------------
 
 def ingest_declarations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,49 +126,69 @@ def ingest_quality_report(spark: SparkSession, source_dir: str, out_dir: str | N
 
 # builders -------------------------------------------------------------------
 
-def build_company_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a derived table partitioned by period and return it read back."""
+    path = os.path.join(out_dir or run_dir(df.sparkSession, name), name)
+    write_partitioned(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _written_as_of(df: DataFrame, as_of: int | None, name: str, out_dir: str | None) -> DataFrame:
+    """Write an evolution table's ``as_of`` partition and return it read back."""
+    path = os.path.join(out_dir or run_dir(df.sparkSession, name), name)
+    replace_partition(df, path, as_of, "as_of")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/as_of={as_of}")
+
+
+def build_company_month(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly company table: latest return per company and period, its totals, rate, size and registry names."""
-    return _tables(spark, source_dir).company_month
+    return _written(_tables(spark, source_dir).company_month, "company_month", out_dir)
 
 
-def build_sector_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_sector_benchmark(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly sector benchmarks of the effective rate: counts, revenue, mean, quartiles, stddev and CV."""
-    return _tables(spark, source_dir).sector_benchmark
+    return _written(_tables(spark, source_dir).sector_benchmark, "sector_benchmark", out_dir)
 
 
-def build_size_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_size_benchmark(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly benchmarks of the effective rate per sector and size class."""
-    return _tables(spark, source_dir).size_benchmark
+    return _written(_tables(spark, source_dir).size_benchmark, "size_benchmark", out_dir)
 
 
-def build_payments_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_payments_month(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly payment totals per company with positive-payment counts and the running total paid."""
-    return _tables(spark, source_dir).payments_month
+    return _written(_tables(spark, source_dir).payments_month, "payments_month", out_dir)
 
 
-def build_company_vs_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_company_vs_sector(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every company-month against its sector benchmark and payments: index, status, gap and divergence flag."""
-    return _tables(spark, source_dir).company_vs_sector
+    return _written(_tables(spark, source_dir).company_vs_sector, "company_vs_sector", out_dir)
 
 
-def build_sector_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+def build_sector_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None,
+                           out_dir: str | None = None) -> DataFrame:
     """Eight-month summary of each sector's median rate up to ``as_of``: mean, variation, class and trend."""
-    return _tables(spark, source_dir).sector_evolution(as_of)
+    tb = _tables(spark, source_dir)
+    as_of = _period(tb.sector_benchmark, as_of)
+    return _written_as_of(tb.sector_evolution(as_of), as_of, "sector_evolution", out_dir)
 
 
-def build_company_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+def build_company_evolution(spark: SparkSession, source_dir: str, as_of: int | None = None,
+                            out_dir: str | None = None) -> DataFrame:
     """Eight-month summary of each company up to ``as_of``: filings, rate variation and volatility class."""
-    return _tables(spark, source_dir).company_evolution(as_of)
+    tb = _tables(spark, source_dir)
+    as_of = as_of or tb.latest_filing_period()
+    return _written_as_of(tb.company_evolution(as_of), as_of, "company_evolution", out_dir)
 
 
-def build_sector_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_sector_anomalies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sector-months whose median rate is far from the period's or whose dispersion is high."""
-    return _tables(spark, source_dir).sector_anomalies
+    return _written(_tables(spark, source_dir).sector_anomalies, "sector_anomalies", out_dir)
 
 
-def build_company_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_company_alerts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Risk score of every company-month and one typed, graded alert where a rule fires."""
-    return _tables(spark, source_dir).company_alerts
+    return _written(_tables(spark, source_dir).company_alerts, "company_alerts", out_dir)
 
 
 # sectors --------------------------------------------------------------------
@@ -301,16 +333,14 @@ def lookup_company(spark: SparkSession, source_dir: str, q: str | None = None,
 def company_profile(spark: SparkSession, source_dir: str, q: str | None = None,
                     period: int | None = None) -> DataFrame:
     """One company's figures in a period against its sector."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return co_ops.company_profile(cvs, q or _sample_company(cvs, p), p)
 
 
 def rate_comparison(spark: SparkSession, source_dir: str, period: int | None = None,
                     q: str | None = None) -> DataFrame:
     """Own rate, sector median and quartiles of every company in a period, as labelled rows."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return co_ops.rate_comparison(cvs, p, q)
 
 
@@ -325,8 +355,7 @@ def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None
 
 def compared_company_count(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Distinct companies compared with their sector in a period."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return co_ops.compared_company_count(cvs, p)
 
 
@@ -513,8 +542,7 @@ def top_divergences(spark: SparkSession, source_dir: str, period: int | None = N
 def top_flagged_divergences(spark: SparkSession, source_dir: str, period: int | None = None,
                             k: int = 20) -> DataFrame:
     """Flagged companies of a period by unpaid difference, with the flagged count."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return pay_ops.top_flagged_divergences(cvs, p, k)
 
 
@@ -583,8 +611,9 @@ class RiskRun:
     def __init__(self, spark: SparkSession, source_dir: str, period: int | None = None,
                  algorithm: str = "gbt", exclude_leaky: bool = False):
         self.spark = spark
-        self.tables = _tables(spark, source_dir)
-        self.cvs, self.period = _newest(self.tables.company_vs_sector, period)
+        cvs, self.period = _compared(spark, source_dir, period)
+        shared_dir(spark)
+        self.cvs = cvs.checkpoint()
         self.algorithm = algorithm
         self.exclude_leaky = exclude_leaky
         self.key = (spark.sparkContext.applicationId, source_dir, self.period, algorithm, exclude_leaky)
@@ -607,16 +636,14 @@ class RiskRun:
 
 def risk_labels(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Risk label of every company-month of a period."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return risk.risk_labels(cvs, p)
 
 
 def risk_features(spark: SparkSession, source_dir: str, period: int | None = None,
                   exclude_leaky: bool = False) -> DataFrame:
     """Feature table of the risk classifier for a period."""
-    cvs = _tables(spark, source_dir).company_vs_sector
-    cvs, p = _newest(cvs, period)
+    cvs, p = _compared(spark, source_dir, period)
     return risk.risk_features(cvs, p, exclude_leaky=exclude_leaky)
 
 
@@ -700,14 +727,18 @@ def risk_model_run(spark: SparkSession, source_dir: str, period: int | None = No
     Writes the metrics, confusion matrix, importances, the fitted model (with
     its size classes) and the hidden-risk CSV under ``out_dir``, and returns
     the scores of every company.  When the training checks fail, nothing is
-    trained and the result is empty.
+    trained, the reason is written to ``training_refused`` and logged, and the
+    result is empty.
     """
     run = RiskRun(spark, source_dir, period, algorithm)
     out_dir = out_dir or run_dir(spark, f"risk_model_{run.period}_{algorithm}")
     try:
         model = run.model
-    except risk.TrainingRefused:
-        return run.features.sparkSession.createDataFrame(
+    except risk.TrainingRefused as refused:
+        logging.getLogger(__name__).warning("period %s: %s", run.period, refused)
+        write_table(spark.createDataFrame([(run.period, str(refused))], "period int, reason string"),
+                    os.path.join(out_dir, "training_refused"))
+        return spark.createDataFrame(
             [], "company_id string, company_name string, sector string, label int, probability double")
     pred = run.test_predictions()
     write_table(risk.classification_metrics(pred), os.path.join(out_dir, "classification_metrics"))
@@ -733,14 +764,22 @@ def monthly_refresh(spark: SparkSession, source_dir: str, period: int | None = N
 
 # streaming ------------------------------------------------------------------
 
+def _stream_source(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table: its own folder of part files,
+    or the one file in ``source_dir``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir}/{name}.parquet")
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), None) if status.isDirectory() else (source_dir, f"{name}.parquet")
+
+
 def stream_company_month(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Stream the declaration lines of ``source_dir`` into a company-month table
     until no file is left, and return the table."""
     from .streaming import upserts
     out_root = out_root or run_dir(spark, "stream_company_month")
     taxpayers = _tables(spark, source_dir).taxpayers
-    q = upserts.stream_company_month(spark, source_dir, taxpayers, out_root,
-                                     file_glob="declarations.parquet")
+    folder, glob = _stream_source(spark, source_dir, "declarations")
+    q = upserts.stream_company_month(spark, folder, taxpayers, out_root, file_glob=glob)
     q.awaitTermination()
     return upserts.read_company_month(spark, out_root)
 
@@ -750,7 +789,8 @@ def stream_payments_month(spark: SparkSession, source_dir: str, out_root: str |
     no file is left, and return the table."""
     from .streaming import upserts
     out_root = out_root or run_dir(spark, "stream_payments_month")
-    q = upserts.stream_payments_month(spark, source_dir, out_root, file_glob="payments.parquet")
+    folder, glob = _stream_source(spark, source_dir, "payments")
+    q = upserts.stream_payments_month(spark, folder, out_root, file_glob=glob)
     q.awaitTermination()
     return upserts.read_payments_month(spark, out_root)
 

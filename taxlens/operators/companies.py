@@ -138,29 +138,19 @@ def declaration_omissions(cm: DataFrame, taxpayers: DataFrame, period: int) -> D
         "company_id", "company_name", "sector", "omission_type", "last_revenue", "last_tax_due")
 
 
-def approx_company_counts(lines: DataFrame, taxpayers: DataFrame, rsd: float = 0.01,
-                          exact_below: int = 1000) -> DataFrame:
+def approx_company_counts(lines: DataFrame, taxpayers: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Approximate distinct filing companies per (period, sector), from raw lines.
 
-    ``lines`` may still hold repeated copies: they do not change a distinct
-    count, so no de-duplication shuffle is needed.  HyperLogLog++ keeps a
-    fixed-size sketch per group (relative error ``rsd``); groups whose
-    estimate is below ``exact_below`` are recounted exactly, which costs
-    little because they are small.  A null sector is a group of its own.
+    A theta sketch per group holds up to ``2 ** lg_entries`` hashes: it is exact
+    up to that many companies and within about 2% above.  Lines are first
+    reduced to distinct (period, company), so a company with very many lines
+    joins its registry record once a period.  A null sector is a group of its own.
     """
-    keyed = (lines.select("period", "company_id")
+    keyed = (lines.select("period", "company_id").distinct()
                   .join(taxpayers.select("company_id", "sector"), "company_id", "left"))
-    est = keyed.groupBy("period", "sector").agg(
-        F.approx_count_distinct("company_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(
-        F.col("period").alias("_p"), F.col("sector").alias("_s"))
-    on = (keyed["period"] == small["_p"]) & keyed["sector"].eqNullSafe(small["_s"])
-    exact = (keyed.join(small, on, "left_semi").groupBy("period", "sector")
-                  .agg(F.count_distinct("company_id").alias("_exact")))
-    out = est.join(exact, (est["period"] == exact["period"]) & est["sector"].eqNullSafe(exact["sector"]),
-                   "left")
-    return out.select(est["period"], est["sector"],
-                      F.coalesce(exact["_exact"], est["_est"]).cast("double").alias("n_companies_approx"))
+    return keyed.groupBy("period", "sector").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("company_id", lg_entries)).cast("double")
+         .alias("n_companies_approx"))
 
 
 def revenue_series(cm: DataFrame) -> DataFrame:

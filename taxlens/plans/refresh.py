@@ -1,7 +1,7 @@
 """Monthly refresh: reload the raw tables and rebuild every derived table for one period.
 
-Only partition ``period = p`` of each derived table is replaced (dynamic
-partition overwrite), so other periods stay as they were, and a rerun (or a
+Only partition ``period = p`` of each derived table is replaced, by an empty
+one where nothing is left, so other periods stay as they were, and a rerun (or a
 rerun after a stop at any point) writes the same files again without
 repeated rows.  Late originals and rectifications of ``p`` are absorbed
 because ``p`` is rebuilt from the whole reloaded input.
@@ -25,7 +25,7 @@ from ..config import DEFAULT, Thresholds
 from ..functions.keys import index_of, period_of
 from ..sources import ingest
 from ..sources.raw import read_raw
-from ..sources.sinks import write_partitioned, write_table
+from ..sources.sinks import replace_partition, write_partitioned, write_table
 from .alerts import build_company_alerts
 from .anomalies import build_sector_anomalies
 from .benchmarks import build_sector_benchmark, build_size_benchmark
@@ -80,7 +80,7 @@ def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
     def stage(df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
         path = os.path.join(staging, name)
         (write_partitioned(df, path) if partitioned else write_table(df, path))
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     raw_decl = read_raw(spark, source_dir, "declarations")
     raw_pay = read_raw(spark, source_dir, "payments")
@@ -90,10 +90,11 @@ def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
     # 1. ingest and quarantine the reloaded raw tables
     write_partitioned(ingest.ingest_declarations(raw_decl), wh.path("declaration_lines"))
     write_table(ingest.quarantine_declarations(raw_decl), wh.path("declaration_quarantine"))
-    write_partitioned(ingest.ingest_payments(raw_pay), wh.path("payments"))
+    clean_payments = ingest.ingest_payments(raw_pay)
+    write_partitioned(clean_payments, wh.path("payments"))
     write_table(ingest.quarantine_payments(raw_pay), wh.path("payment_quarantine"))
     lines = wh.read("declaration_lines")
-    payments = wh.read("payments")
+    payments = spark.read.schema(clean_payments.schema).parquet(wh.path("payments"))
     if period is None:
         period = lines.agg(F.max("period")).first()[0]
 
@@ -110,31 +111,29 @@ def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
     in_window = F.col("period").between(first, last)
     cm_w = stage(build_company_month(lines.where(in_window), taxpayers, t), "company_month")
     cm_p = cm_w.where(F.col("period") == period)
-    write_partitioned(cm_p, wh.path("company_month"))
+    replace_partition(cm_p, wh.path("company_month"), period)
 
     # 4. benchmarks: the window's sector benchmarks feed the sector evolution
     sb_w = stage(build_sector_benchmark(cm_w, sectors, t, ranked_quantiles=True), "sector_benchmark")
     sb_p = sb_w.where(F.col("period") == period)
-    write_partitioned(sb_p, wh.path("sector_benchmark"))
-    write_partitioned(build_size_benchmark(cm_p, t, ranked_quantiles=True), wh.path("size_benchmark"))
+    replace_partition(sb_p, wh.path("sector_benchmark"), period)
+    replace_partition(build_size_benchmark(cm_p, t, ranked_quantiles=True), wh.path("size_benchmark"), period)
 
     # 5. payments: paid_to_date of p needs every earlier period
     pm = build_payments_month(payments.where(F.col("period") <= period))
     pm_p = stage(pm.where(F.col("period") == period), "payments_month")
-    write_partitioned(pm_p, wh.path("payments_month"))
+    replace_partition(pm_p, wh.path("payments_month"), period)
 
     # 6. comparison, anomalies, alerts of p
     cvs_p = stage(build_company_vs_sector(cm_p, sb_p, pm_p, t), "company_vs_sector")
-    write_partitioned(cvs_p, wh.path("company_vs_sector"))
-    write_partitioned(build_sector_anomalies(sb_p, t), wh.path("sector_anomalies"))
-    write_partitioned(build_company_alerts(cvs_p, cm_w, t), wh.path("company_alerts"))
+    replace_partition(cvs_p, wh.path("company_vs_sector"), period)
+    replace_partition(build_sector_anomalies(sb_p, t), wh.path("sector_anomalies"), period)
+    replace_partition(build_company_alerts(cvs_p, cm_w, t), wh.path("company_alerts"), period)
 
     # 7. evolution tables as of p, one partition per as_of
-    as_of = F.lit(period).alias("as_of")
-    write_partitioned(build_sector_evolution(sb_w, period, t).select("*", as_of),
-                      wh.path("sector_evolution"), "as_of")
-    write_partitioned(build_company_evolution(cm_w, taxpayers, period, t).select("*", as_of),
-                      wh.path("company_evolution"), "as_of")
+    replace_partition(build_sector_evolution(sb_w, period, t), wh.path("sector_evolution"), period, "as_of")
+    replace_partition(build_company_evolution(cm_w, taxpayers, period, t), wh.path("company_evolution"), period,
+                      "as_of")
 
     wh.remove(staging)
     return wh.read("company_vs_sector").where(F.col("period") == period).select(*CVS_COLUMNS)

@@ -159,7 +159,6 @@ def quality_report(declarations: DataFrame, payments: DataFrame, taxpayers: Data
         declarations.agg(cnt.alias("d_all")), d_stats, d_latest,
         payments.agg(cnt.alias("p_all")), p_stats,
         taxpayers.agg(cnt.alias("t_all")), t_distinct.agg(cnt.alias("t_distinct")),
-        clean_taxpayer_records(t_distinct).agg(cnt.alias("t_valid")),
         current.agg(cnt.alias("t_current")))
     c = F.col
     issues = [
@@ -174,7 +173,7 @@ def quality_report(declarations: DataFrame, payments: DataFrame, taxpayers: Data
         ("payments", "reversal", c("p_reversal")),
         ("payments", "unregistered_company", c("p_unregistered")),
         ("taxpayers", "repeated_record", c("t_all") - c("t_distinct")),
-        ("taxpayers", "superseded_record", c("t_valid") - c("t_current")),
+        ("taxpayers", "superseded_record", c("t_distinct") - c("t_current")),
     ]
     rows = one_row.select(F.explode(F.array(*[
         F.struct(F.lit(t).alias("table_name"), F.lit(i).alias("issue"), v.cast("bigint").alias("n_rows"))

@@ -27,6 +27,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..config import DEFAULT, Thresholds
 from ..plans.company_month import COLUMNS as CM_COLUMNS
@@ -67,7 +68,7 @@ def _store_new(batch_clean: DataFrame, key: list[str], store: str, batch_id: int
     if slices and _exists(spark, store):
         periods = sorted({p for p, _ in slices})
         bucket_ids = sorted({b for _, b in slices})
-        seen = (spark.read.parquet(store)
+        seen = (_stored(tagged, store)
                      .where(F.col("period").isin(periods) & F.col("bucket").isin(bucket_ids)
                             & (F.col("batch_id") < batch_id))
                      .select("period", "bucket", *key))
@@ -78,6 +79,13 @@ def _store_new(batch_clean: DataFrame, key: list[str], store: str, batch_id: int
     return slices
 
 
+def _stored(like: DataFrame, store: str) -> DataFrame:
+    """The stored rows, typed as ``like``: a store that has seen only invalid rows holds no file to tell."""
+    columns = [f for f in like.schema.fields if f.name not in ("bucket", "batch_id")]
+    schema = StructType([*columns, StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
+    return like.sparkSession.read.schema(schema).parquet(store)
+
+
 def _slices_frame(spark: SparkSession, slices: list[tuple[int, int]]) -> DataFrame:
     """The touched slices as a small table, broadcast into semi-joins."""
     return F.broadcast(spark.createDataFrame(slices, "period int, bucket int"))
@@ -122,13 +130,13 @@ def stream_company_month(spark: SparkSession, folder: str, taxpayers: DataFrame,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _quarantine(ingest.quarantine_declarations(batch), quarantine, batch_id)
-        slices = _store_new(ingest.ingest_declarations(batch), ingest.DECLARATION_KEY,
-                            lines_store, batch_id, buckets)
+        clean = ingest.ingest_declarations(batch)
+        slices = _store_new(clean, ingest.DECLARATION_KEY, lines_store, batch_id, buckets)
         if not slices:
             return
         periods = sorted({p for p, _ in slices})
         bucket_ids = sorted({b for _, b in slices})
-        lines = (spark.read.parquet(lines_store)
+        lines = (_stored(clean, lines_store)
                       .where(F.col("period").isin(periods) & F.col("bucket").isin(bucket_ids))
                       .join(_slices_frame(spark, slices), ["period", "bucket"], "left_semi")
                       .drop("batch_id", "bucket"))
@@ -158,14 +166,15 @@ def stream_payments_month(spark: SparkSession, folder: str, out_root: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _quarantine(ingest.quarantine_payments(batch), quarantine, batch_id)
-        slices = _store_new(ingest.ingest_payments(batch), ingest.PAYMENT_KEY, store, batch_id, buckets)
+        clean = ingest.ingest_payments(batch)
+        slices = _store_new(clean, ingest.PAYMENT_KEY, store, batch_id, buckets)
         if not slices:
             return
         first = {}
         for p, b in slices:
             first[b] = min(p, first.get(b, p))
         since = F.broadcast(spark.createDataFrame(sorted(first.items()), "bucket int, since int"))
-        paid = (spark.read.parquet(store).where(F.col("bucket").isin(sorted(first)))
+        paid = (_stored(clean, store).where(F.col("bucket").isin(sorted(first)))
                      .drop("batch_id", "bucket"))
         pm = (build_payments_month(paid).withColumn("bucket", company_bucket(buckets))
               .join(since, "bucket").where(F.col("period") >= F.col("since")).drop("since"))

@@ -29,6 +29,8 @@ def test_model_run_writes_outputs_and_saved_model_round_trips(spark, sf001, scra
 def test_model_run_refuses_small_periods(spark, sf0001, scratch):
     out = jobs.risk_model_run(spark, sf0001, period=202307, out_dir=scratch)
     assert out.count() == 0
+    refused = spark.read.parquet(os.path.join(scratch, "training_refused")).first()
+    assert refused["period"] == 202307 and "cannot train" in refused["reason"]
     assert not os.path.exists(os.path.join(scratch, "model"))
 
 
