@@ -1,13 +1,14 @@
-"""Removing lines that recur across documents, by a log-template tree.
+"""Removing lines that recur across documents, by log-template trees.
 
 Boilerplate such as "Page 12 of 90, updated 3 May" differs in its variable
-fields only.  A tree of fixed depth sorts lines: by token count, then by their
-leading tokens, with every token that holds a digit generalised to a wildcard.
-Below that, the rest of a longer line is cut into four parts, and generalising
-one part at a time gives its four templates.  Lines that differ within one part
-only, at most a quarter of their tokens, so share a template.  A template found
-in several documents stays in one and is dropped from the others, so a text
-that was copied whole is never lost.
+fields only.  Every token that holds a digit is generalised to a wildcard.  Three
+trees of fixed depth then sort the longer lines: by token count, then by their
+leading, middle or trailing tokens, so that lines with fields in two of these
+places still meet in a tree.  Lines in one leaf are compared position by position: a line's
+template keeps the tokens that most lines of the leaf share, wherever they
+stand, and at least three quarters of all.  A template found in several
+documents stays in one and is dropped from the others, so a text that was
+copied whole is never lost.
 """
 
 from __future__ import annotations
@@ -23,50 +24,131 @@ from .common import read_table
 
 #: Shorter lines, such as "Yes." or "Chapter 2", recur by chance and are kept.
 MIN_TOKENS = 5
+#: The same for lines in scripts without spaces, where each character is a token.
+MIN_CHARACTERS = 10
 #: Shorter lines have no tokens to spare and are generalised in their digits only.
-MIN_TOKENS_TO_CUT = 8
-#: Leading tokens that are never generalised, and parts of the rest.
+MIN_TOKENS_TO_COMPARE = 8
+#: Leading, middle or trailing tokens that choose a leaf.
 DEPTH = 3
-PARTS = 4
+#: Share of a line's tokens that its template must hold as they are.
+MIN_CONSTANT = 0.75
 FIELD = re.compile(r"\S*\d\S*")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+CHARACTER = re.compile(f"[{UNSPACED}]")
+CHARACTER_OR_WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+#: Bits of the map that tells which leaves hold different lines; a power of two.
+LEAF_BITS = 1 << 26
+
+
+def tokens_of(line: str) -> list[str]:
+    """Tokens of a line, those with a digit generalised; none for a line too short to judge."""
+    if line.isascii() or not CHARACTER.search(line):
+        tokens, least = FIELD.sub("*", line).split(), MIN_TOKENS
+    else:
+        tokens, least = [FIELD.sub("*", t) for t in CHARACTER_OR_WORD.findall(line)], MIN_CHARACTERS
+        if len(line.split()) >= MIN_TOKENS:
+            least = MIN_TOKENS
+    return tokens if len(tokens) >= least else []
 
 
-def templates(line: str) -> list[int]:
-    """Hashes of a line's templates; none for a line too short to judge."""
+def _hash(text: str) -> int:
     from xxhash import xxh64_intdigest
 
-    tokens = FIELD.sub("*", line).split()
+    h = xxh64_intdigest(text.encode("utf-8", "replace"))
+    return h - (1 << 64) if h >> 63 else h
+
+
+def leaves(tokens: list[str]) -> list[int]:
+    """Hashes of a line's leaves in the three trees; none for a line without tokens to spare."""
     n = len(tokens)
-    if n < MIN_TOKENS:
+    if n < MIN_TOKENS_TO_COMPARE:
         return []
-    if n < MIN_TOKENS_TO_CUT:
-        forms = [" ".join(tokens)]
-    else:
-        size = -(-(n - DEPTH) // PARTS)
-        cuts = range(DEPTH, n, size)
-        forms = [f"{i} {' '.join(tokens[:i])} * {' '.join(tokens[i + size:])}" for i in cuts]
-    hashes = (xxh64_intdigest(f"{n} {f}".encode("utf-8", "replace")) for f in forms)
-    return [h - (1 << 64) if h >> 63 else h for h in hashes]
+    return [_hash(f"{n} {at} {' '.join(tokens[at:at + DEPTH])}") for at in (0, (n - DEPTH) // 2, n - DEPTH)]
 
 
 def _document() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
-def recurring_templates(docs: DataFrame) -> DataFrame:
-    """Per document (``doc``, a hash of id and text) the ``templates`` that another document keeps."""
+def _lines_to_compare(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines that may share their leaf with another line: ``leaf``, ``line``, ``n`` and ``tokens``, each pair once.
+
+    A bit map of fixed size keeps most lone lines out.  In a very large corpus
+    it lets more of them pass, which costs time but changes no result.
+    """
+    slot = F.col("leaf").bitwiseAND(F.lit(LEAF_BITS - 1)) + 1
+    mixed = (lines.select("line", F.explode("leaves").alias("leaf"))
+             .groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
+             .groupBy(F.bitmap_bucket_number(slot).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    bits = bytearray(LEAF_BITS // 8)
+    for part, some in mixed.toLocalIterator():
+        bits[(part - 1) * len(some):part * len(some)] = some
+    sent = docs.sparkSession.sparkContext.broadcast(bytes(bits))
+
+    def compared(text: str | None) -> list[tuple[int, int, int, str]]:
+        bits, out = sent.value, []
+        for line in set((text or "").split("\n")):
+            tokens = tokens_of(line)
+            some = [x for x in leaves(tokens) if bits[(x & LEAF_BITS - 1) >> 3] >> (x & 7) & 1]
+            if some:
+                joined = " ".join(tokens)
+                out += [(x, _hash(joined), len(tokens), joined) for x in some]
+        return out
+
+    @F.pandas_udf("array<struct<leaf:bigint,line:bigint,n:int,tokens:string>>")
+    def parsed(texts: pd.Series) -> pd.Series:
+        return texts.map(compared)
+
+    return (docs.select(F.explode(parsed("text")).alias("p")).select("p.*").distinct()
+            .withColumn("member", F.xxhash64("leaf", "line")).checkpoint())
+
+
+def _shared_tokens(lines: DataFrame) -> DataFrame:
+    """``member`` (a line in a leaf) and ``place`` of each token that other lines of the leaf have there too, with their number."""
+    placed = (lines.select("member", "leaf", F.posexplode(F.split("tokens", " ")).alias("at", "token"))
+              .select("member", F.xxhash64("leaf", "at", "token").alias("place")))
+    return placed.join(placed.groupBy("place").agg(F.count("*").alias("lines")).where("lines > 1"), "place")
+
+
+def line_templates(lines: DataFrame) -> DataFrame:
+    """``line`` and ``template`` of lines that differ from others of their leaf in variable fields only."""
+    least = F.ceil(MIN_CONSTANT * F.col("n")).cast("int")
+    # Ordinary sentences go first, so that their words don't count as a template's.
+    shared = _shared_tokens(lines).groupBy("member").agg(F.count("*").alias("n_shared"))
+    alike = lines.join(shared, "member").where(F.col("n_shared") >= least).drop("n_shared").checkpoint()
+    # The number of lines stands in the upper bits, so that the most frequent tokens sort first.
+    packed = F.shiftleft(F.least("lines", F.lit((1 << 23) - 1)), 40).bitwiseOR(F.col("place").bitwiseAND(F.lit((1 << 40) - 1)))
+    places = _shared_tokens(alike).groupBy("member").agg(F.sort_array(F.collect_list(packed), asc=False).alias("places"))
+    constant = F.filter("places", lambda p: F.shiftright(p, 40) >= F.col("lines"))
+    return (alike.select("member", "line", "n").join(places, "member").where(F.size("places") >= least)
+            .withColumn("lines", F.shiftright(F.col("places")[least - 1], 40))
+            .select("line", F.xxhash64("n", F.array_sort(F.transform(
+                constant, lambda p: p.bitwiseAND(F.lit((1 << 40) - 1))))).alias("template")))
+
+
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """Per document (``doc``, a hash of id and text) the hashes of its ``lines`` that another document keeps."""
     shared_dir(docs.sparkSession)
 
-    @F.pandas_udf("array<bigint>")
+    def hashed(text: str | None) -> list[tuple[int, list[int]]]:
+        found = {" ".join(tokens): tokens for line in set((text or "").split("\n")) if (tokens := tokens_of(line))}
+        return [(_hash(joined), leaves(tokens)) for joined, tokens in found.items()]
+
+    @F.pandas_udf("array<struct<line:bigint,leaves:array<bigint>>>")
     def of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({h for line in set((t or "").split("\n")) for h in templates(line)}))
+        return texts.map(hashed)
 
-    found = (docs.select(_document(), of("text").alias("all")).checkpoint()
-             .select("doc", F.explode("all").alias("template")))
+    lines = docs.select(_document(), F.explode(of("text")).alias("h")).select("doc", "h.*").checkpoint()
+    templates = line_templates(_lines_to_compare(docs, lines))
+    # A line is a template too: its own.
+    found = (lines.select("doc", "line", F.col("line").alias("template"))
+             .union(lines.select("doc", "line").join(templates, "line").select("doc", "line", "template")).checkpoint())
     shared = (found.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where("first <> last").select("template", "first"))
     return (found.join(shared, "template").where("doc <> first")
-            .groupBy("doc").agg(F.collect_set("template").alias("templates")))
+            .groupBy("doc").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -85,12 +167,12 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                 out.append((text, 0))
                 continue
             drop, lines = set(drop), text.split("\n")
-            kept = [x for x in lines if drop.isdisjoint(templates(x))]
+            kept = [x for x in lines if not (tokens := tokens_of(x)) or _hash(" ".join(tokens)) not in drop]
             out.append(("\n".join(kept), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_dropped"]).astype({"n_dropped": "int32"})
 
-    return (docs.select(F.struct("*").alias("row"), _document()).join(recurring_templates(docs), "doc", "left")
-            .select("row", cleaned("row.text", "templates").alias("c")).select("row", "c.*"))
+    return (docs.select(F.struct("*").alias("row"), _document()).join(recurring_lines(docs), "doc", "left")
+            .select("row", cleaned("row.text", "lines").alias("c")).select("row", "c.*"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,6 +31,18 @@ def test_repeated_rows_keep_the_same_lines(documents):
     assert [r["text"] for r in found] == [line, line]
 
 
+def test_lines_with_fields_anywhere_recur(documents):
+    rng = random.Random(5)
+    notices = ["This short piece was written by {} for our weekly letter and later filed under {} here",
+               "{} wrote this short piece for the weekly letter of our town and its {} readers",
+               "本站所有文章均由编辑部整理发布未经许可不得转载"]
+    names, fields = ["Anna", "Boris", "Clara"], ["Politics", "Sports"]
+    rows = [(i, "\n".join([sentence(rng), *[n.format(names[i % 3], fields[i % 2]) for n in notices]])) for i in range(6)]
+    found = line_dedup.drop_recurring_lines(documents(rows)).collect()
+    assert sorted(r["n_dropped"] for r in found) == [0, 3, 3, 3, 3, 3]
+    assert all(r["text"].startswith(r["row"]["text"].split("\n")[0]) for r in found)
+
+
 def test_text_counts_follow_their_definition():
     text = "a b c d e f\n\na b c d e f\n#x $y\n\n"
     words = text.split()
