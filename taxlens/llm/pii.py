@@ -4,7 +4,8 @@ Every detected entity gets a surrogate computed from a secret key and the
 entity itself, so one person or address has one surrogate everywhere.  All
 distinct entities are then compared: an entity whose surrogate another one has
 too, or that is itself a real value of the corpus, draws again until all are
-distinct.  Everything runs as DataFrame expressions.
+distinct.  Where a text names a person in full, later mentions by one name get
+the matching part of the surrogate.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,10 +22,6 @@ PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)"
 SECRET = r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
-NAME = r"(?:\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+|\p{Lu}{2,} \p{Lu}{2,})(?![\p{L}\p{N}])"
-#: An entity starts where a word does.
-ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join([EMAIL, PHONE, ADDRESS, SECRET, CARD, NAME]) + ")"
-
 #: Given names by script and gender: they tell a name from other capitalised words, and serve as surrogates.
 GIVEN_NAMES = {
     ("latin", "f"): "alice anna barbara carla carmen caroline claire clara elena elisabeth emily emma eva greta helen "
@@ -37,6 +34,16 @@ GIVEN_NAMES = {
     ("cyrillic", "f"): "анна вера галина елена ирина мария наталья ольга светлана татьяна",
     ("cyrillic", "m"): "алексей андрей борис виктор дмитрий иван михаил николай павел сергей",
 }
+GIVEN = [n for names in GIVEN_NAMES.values() for n in names.split()]
+#: One or more given names and a surname.
+NAME = (rf"(?:(?:(?:{'|'.join(map(str.title, GIVEN))}) )+\p{{Lu}}\p{{Ll}}+|"
+        rf"(?:(?:{'|'.join(map(str.upper, GIVEN))}) )+\p{{Lu}}{{2,}})(?![\p{{L}}\p{{N}}])")
+#: A capitalised word, which may be one name of a person whom the text names in full elsewhere.
+SINGLE = r"(?:\p{Lu}\p{Ll}+|\p{Lu}{2,})(?![\p{L}\p{N}])"
+#: An entity starts where a word does.
+ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join([EMAIL, PHONE, ADDRESS, SECRET, CARD, NAME]) + ")"
+ENTITY_OR_SINGLE = ENTITY[:-1] + f"|{SINGLE})"
+
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we ri lo".split(),
              "cyrillic": "ба де фи го ка ле ми но па ре си то ва зе ри ло".split()}
 SURNAME_ENDS = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "ва", ("cyrillic", "m"): "в"}
@@ -152,21 +159,33 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
              .select("doc", kind(F.col("mention")).alias("kind"), "mention").where("kind IS NOT NULL")
              .select("doc", "kind", normal(F.col("mention"), F.col("kind")).alias("normal")).distinct().checkpoint())
     surrogates = distinct_surrogates(links.select("kind", "normal").distinct(), key)
+    whole = F.array(F.struct(F.concat_ws("|", "kind", "normal").alias("key"), F.col("surrogate").alias("value")))
+    words = F.split("normal", " ")
+    singles = F.transform(words, lambda w, i: F.struct(
+        F.concat(F.lit("single|"), w).alias("key"),
+        F.split("surrogate", " ")[F.when(i == F.size(words) - 1, 1).otherwise(0)].alias("value")))
+    entries = F.when(F.col("kind").startswith("name"), F.concat(whole, singles)).otherwise(whole)
     # One map per document, of its own entities only; texts without one are not searched again.
-    of_doc = (links.join(surrogates, ["kind", "normal"]).groupBy("doc")
-              .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "normal"), "surrogate"))).alias("map")))
+    # Of two people who share a name, the first surrogate stands for it.
+    of_doc = (links.join(surrogates, ["kind", "normal"]).select("doc", F.explode(entries).alias("e"))
+              .groupBy("doc", "e.key").agg(F.min("e.value").alias("value")).groupBy("doc")
+              .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("map")))
+    mentions = F.regexp_extract_all("text", F.lit(ENTITY_OR_SINGLE), F.lit(0))
+
+    def known(m: Column) -> Column:
+        return F.coalesce(F.col("map")[F.concat_ws("|", kind(m), normal(m, kind(m)))],
+                          F.col("map")[F.concat(F.lit("single|"), F.lower(m))])
 
     def rewritten(m: Column) -> Column:
-        found = F.col("map")[F.concat_ws("|", kind(m), normal(m, kind(m)))]
-        return F.coalesce(written_like(m, kind(m), found), m)
+        return F.coalesce(written_like(m, F.coalesce(kind(m), F.lit("name")), known(m)), m)
 
     # Between the mentions lies the rest of the text, one part more than there are mentions.
-    parts = F.zip_with(F.split("text", ENTITY, -1), F.transform(mentions, rewritten),
+    parts = F.zip_with(F.split("text", ENTITY_OR_SINGLE, -1), F.transform(mentions, rewritten),
                        lambda rest, mention: F.concat(rest, F.coalesce(mention, F.lit(""))))
     return (docs.select(F.struct("*").alias("row"), "text", key_of_doc).join(of_doc, "doc", "left")
             .select("row", F.when(F.col("map").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"),
                     F.when(F.col("map").isNull(), 0).otherwise(
-                        F.size(F.filter(mentions, lambda m: kind(m).isNotNull()))).alias("n_replaced")))
+                        F.size(F.filter(mentions, lambda m: known(m).isNotNull()))).alias("n_replaced")))
 
 
 def documents_with_surrogates(spark: SparkSession, source_dir: str, key: str = "surrogate-key") -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from taxlens.llm import decontamination, html_text, line_dedup, quality_rules
+from taxlens.llm import decontamination, html_text, line_dedup, pii, quality_rules
 
 
 def sentence(rng, n=12):
@@ -91,3 +91,15 @@ def test_site_templates_and_marked_parts_leave_the_text(spark):
     found = {r["row"]["page_id"]: r["text"] for r in html_text.extract(pages).collect()}
     assert found == {i: f"Title {i}\n\n{t} & more" for i, t in enumerate(own)} | {100: "", 101: "", 102: "unclosed text"}
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+def test_names_are_replaced_after_capitals_and_when_shortened(documents):
+    # People and texts are made up for this test.
+    texts = ["Yesterday Maria Keller called. Ms Keller said that Maria was late.", "Herr Thomas Brandner and KELLER met.",
+             "Keller is a place here."]
+    found = {r["row"]["doc_id"]: r for r in pii.pseudonymize(documents(list(enumerate(texts))), "k").collect()}
+    given, surname = found[0]["text"].split()[1:3]
+    assert found[0]["text"] == f"Yesterday {given} {surname} called. Ms {surname} said that {given} was late."
+    assert "Keller" not in found[0]["text"] and found[0]["n_replaced"] == 3
+    assert found[1]["text"].startswith("Herr ") and "Brandner" not in found[1]["text"]
+    assert found[2]["text"] == texts[2] and found[2]["n_replaced"] == 0
