@@ -4,7 +4,7 @@ Fixed cut-offs suit one kind of text.  Here every (language, source) keeps a
 quantile sketch of each measure.  Sketches merge, so those of a language and
 of the whole corpus come from the same ones, and a source with few documents
 uses its language's cut-offs, or else the corpus's.  A document is rejected
-if a measure lies far outside the middle half of its kind.
+if a measure lies far outside the range that most texts of its kind span.
 """
 
 from __future__ import annotations
@@ -25,16 +25,18 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Measures with the least distance from the quartiles that counts as far, so
-#: that a kind of text without any spread does not reject every exception.
+#: Measures with the distance that stands in for the range where a kind of text
+#: has no spread, so that it does not reject every exception.
 MEASURES = {
-    "symbols_per_word": ("n_symbols / nullif(n_words, 0)", 0.25),
-    "dup_lines_per_word": ("n_dup_lines / nullif(n_words, 0)", 0.05),
-    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.10),
-    "chars_per_word": ("word_chars / nullif(n_words, 0)", 3.0),
+    "symbols_per_word": ("n_symbols / nullif(n_words, 0)", 0.02),
+    "dup_lines_per_word": ("n_dup_lines / nullif(n_words, 0)", 0.01),
+    "repeat_share": ("n_repeat_words / nullif(n_words, 0)", 0.02),
+    "chars_per_word": ("word_chars / nullif(n_words, 0)", 0.1),
 }
-#: Quartile distances beyond the quartiles at which a value is far outside.
-FENCE = 4.0
+#: Quantiles between which most texts of a kind lie.
+LOW, HIGH = 0.05, 0.95
+#: Distances between these quantiles, beyond them, at which a value is far outside.
+FENCE = 1.0
 #: Documents a (language, source) or a language needs for cut-offs of its own.
 MIN_DOCUMENTS = 100
 SKETCH_K = 400
@@ -87,8 +89,8 @@ def cutoffs(measured: DataFrame) -> DataFrame:
     def bounds(df: DataFrame, *keys: str) -> DataFrame:
         out = []
         for m in names:
-            low, high = _quantile(F.col(m), 0.25), _quantile(F.col(m), 0.75)
-            far = F.greatest(FENCE * (high - low), F.lit(MEASURES[m][1]))
+            low, high = _quantile(F.col(m), LOW), _quantile(F.col(m), HIGH)
+            far = F.when(high > low, FENCE * (high - low)).otherwise(MEASURES[m][1])
             out.append(F.struct((low - far).alias("low"), (high + far).alias("high")).alias(m))
         return df.select(*keys, "n", F.struct(*out).alias("limits"))
 

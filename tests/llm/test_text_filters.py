@@ -62,6 +62,14 @@ def test_rules_adapt_to_the_source(documents):
     assert quality_rules.judge(documents([])).count() == 0
 
 
+def test_a_narrow_source_rejects_what_is_far_from_it(documents):
+    rng = random.Random(6)
+    rows = [(i, " ".join(w + "x" * (rng.random() < 0.2) for w in sentence(rng, 100).split())) for i in range(300)]
+    far = (1000, " ".join(w + "xy" for w in sentence(rng, 100).split()))
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(documents([*rows, far])).collect()}
+    assert not kept[1000] and sum(kept.values()) >= 295
+
+
 def test_edited_benchmark_items_are_found(spark, documents):
     rng = random.Random(3)
     items = [(i, sentence(rng, 20 + i)) for i in range(10)]
