@@ -1,8 +1,9 @@
 """Main text of web pages, with each site's templates removed.
 
 What a site repeats on its pages is template: menus, notices, link boxes.
-Every element's subtree is hashed, Spark counts on how many different pages
-of a host each hash occurs, and subtrees that recur on many are deleted.  A
+Every element's subtree is hashed, Spark counts on how many pages of a host
+with different texts each hash occurs, and subtrees that recur on many are
+deleted.  Copies of one page, such as a print view, count once.  A
 host with few pages shows no repetition, so elements that name their purpose,
 such as ``nav`` or ``class="cookie-banner"``, go in any case.  Prose inside the
 page's article is never taken for template, however often it is quoted.
@@ -120,9 +121,12 @@ def hash_subtrees(root: Element) -> list[Element]:
     return order
 
 
-def deletable(html: str | None) -> list[int]:
-    """Hashes of a page's subtrees that may be template: blocks with text, but no prose of its article."""
+def deletable(html: str | None) -> tuple[int, list[int]]:
+    """Hashes of a page's text and of its subtrees that may be template: blocks with text, but no prose of its article."""
+    from xxhash import xxh64_intdigest
+
     order = hash_subtrees(parse(html or ""))
+    content = xxh64_intdigest(_text(order, frozenset()).encode("utf-8", "replace")) >> 1
     article, inside = _article(order), set()
     todo = [article] if article else []
     while todo:
@@ -130,7 +134,7 @@ def deletable(html: str | None) -> list[int]:
         todo += [c for c in e.children if isinstance(c, Element)]
         if e.tag in PROSE:
             inside.add(id(e))
-    return list({e.hash for e in order if e.tag in BLOCK and e.chars and id(e) not in inside})
+    return content, list({e.hash for e in order if e.tag in BLOCK and e.chars and id(e) not in inside})
 
 
 def _named_otherwise(e: Element, in_article: bool) -> bool:
@@ -153,12 +157,12 @@ def _article(order: list[Element]) -> Element | None:
 
 def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
     """Blocks of the main text, joined by empty lines; subtrees whose hash is in ``templates`` are left out."""
-    if not html:
-        return ""
-    root = parse(html)
-    order = hash_subtrees(root)
+    return _text(hash_subtrees(parse(html)), templates) if html else ""
+
+
+def _text(order: list[Element], templates: frozenset[int] | set[int]) -> str:
     article = _article(order)
-    top = article or root
+    top = article or order[-1]
     blocks, run = [], []
 
     def end_block() -> None:
@@ -191,14 +195,22 @@ def template_hashes(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per page (``page``, a hash of address and content) the subtree hashes that recur on its host."""
     shared_dir(pages.sparkSession)
 
-    @F.pandas_udf("array<bigint>")
-    def subtrees(html: pd.Series) -> pd.Series:
-        return html.map(deletable)
+    @F.pandas_udf("content bigint, subtrees array<bigint>")
+    def hashed(html: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([deletable(h) for h in html], columns=["content", "subtrees"])
+
+    read = (pages.select(_page(), _host("url").alias("host"), hashed("html").alias("all"))
+            .select("page", "host", "all.*", F.monotonically_increasing_id().alias("nth")).checkpoint())
+
+    def places(pages: DataFrame) -> DataFrame:
+        return (pages.select("page", "host", F.explode("subtrees").alias("subtree"))
+                .select("page", F.xxhash64("host", "subtree").alias("place"), "subtree"))
 
-    found = (pages.select(_page(), _host("url").alias("host"), subtrees("html").alias("all")).checkpoint()
-             .select("page", "host", F.explode("all").alias("subtree"))
-             .select("page", F.xxhash64("host", "subtree").alias("place"), "subtree"))
-    often = found.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    found = places(read)
+    # One page stands for all of its host with the same text.
+    one = read.groupBy("host", "content").agg(F.min("nth").alias("nth")).select("nth")
+    often = (places(read.join(one, "nth", "left_semi")).groupBy("place")
+             .agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     return found.join(often, "place").groupBy("page").agg(F.collect_set("subtree").alias("templates"))
 
 

@@ -111,3 +111,16 @@ def test_names_are_replaced_after_capitals_and_when_shortened(documents):
     assert "Keller" not in found[0]["text"] and found[0]["n_replaced"] == 3
     assert found[1]["text"].startswith("Herr ") and "Brandner" not in found[1]["text"]
     assert found[2]["text"] == texts[2] and found[2]["n_replaced"] == 0
+
+
+def texts_of(spark, htmls):
+    rows = [(i, f"https://site.example/{i}", h) for i, h in enumerate(htmls)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["row"]["page_id"])]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    rng = random.Random(7)
+    own = [sentence(rng) for _ in range(3)]
+    page = "<body>" + "".join(f"<p>{x}</p>" for x in own) + "</body>"
+    assert texts_of(spark, [page] * 4 + [f"<nav>Print {i}</nav>{page}" for i in range(4)]) == ["\n\n".join(own)] * 8
