@@ -42,12 +42,15 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 NEVER_TEXT = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button",
               "select", "textarea", "dialog", "menu", "svg"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu"}
-#: Words of a class or id that name something other than the article.
-PURPOSE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+#: Words that name something other than the article, and those that may stand beside them in one class name or id.
+OTHER = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
     r"subscribe|signup|login|comments?|disqus|replies|respond|sidebar|side-?bar|widget\w*|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|footer|header|masthead|related|recommended|share|sharing|social|pagination|pager|skip-link|search)"
-    r"(?:$|[\s_-])", re.I)
+    r"breadcrumbs?|footer|header|masthead|related|recommended|share|sharing|social|pagination|pager|skip-link|search)")
+BESIDE = (
+    r"(?:site|page|main|post|top|bottom|left|right|primary|secondary|global|box|bar|list|wrap|wrapper|container|area|section|"
+    r"block|links?|posts|articles|items?|buttons?|form|inner|outer|\d+)")
+PURPOSE = re.compile(rf"(?:{BESIDE}[_-]+)*{OTHER}(?:[_-]+(?:{OTHER}|{BESIDE}))*", re.I)
 
 
 @dataclass
@@ -137,15 +140,20 @@ def deletable(html: str | None) -> tuple[int, list[int]]:
     return content, list({e.hash for e in order if e.tag in BLOCK and e.chars and id(e) not in inside})
 
 
-def _named_otherwise(e: Element, in_article: bool) -> bool:
-    """Whether the element's tag, role, class or id says that it is not main text."""
+def _named_otherwise(e: Element, in_article: bool, chars: int) -> bool:
+    """Whether the element's tag, role, class or id says that it is not main text.
+
+    Ids of prose are often made from its words, and a name says little about
+    an element that holds most of the page's ``chars``: neither counts.
+    """
     if e.tag in NEVER_TEXT or e.tag == "header" and not in_article:
         return True
     if not e.attributes or e.tag in ("html", "body", "main", "article"):
         return False
     named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(e.attributes)}
+    names = named.get("class", "").split() + ([] if e.tag in PROSE else [named.get("id", "").strip()])
     return (named.get("role", "").lower() in ROLES or named.get("aria-hidden") == "true"
-            or any(PURPOSE.search(named.get(k, "")) for k in ("class", "id"))
+            or 2 * e.chars <= chars and any(map(PURPOSE.fullmatch, names))
             or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", ATTRIBUTE.sub(" ", e.attributes))))
 
 
@@ -179,7 +187,7 @@ def _text(order: list[Element], templates: frozenset[int] | set[int]) -> str:
             run.append(x)
         elif x.tag == "br":
             run.append(" ")
-        elif x is top or not (_named_otherwise(x, article is not None) or (
+        elif x is top or not (_named_otherwise(x, article is not None, top.chars) or (
                 x.hash in templates and 2 * x.chars <= top.chars and not (article and (x.tag in PROSE or x.tag not in BLOCK)))):
             ends = [None] if x.tag in BLOCK else []
             todo += ends + x.children[::-1] + ends

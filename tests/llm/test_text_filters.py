@@ -124,3 +124,11 @@ def test_copies_of_a_page_are_no_template(spark):
     own = [sentence(rng) for _ in range(3)]
     page = "<body>" + "".join(f"<p>{x}</p>" for x in own) + "</body>"
     assert texts_of(spark, [page] * 4 + [f"<nav>Print {i}</nav>{page}" for i in range(4)]) == ["\n\n".join(own)] * 8
+
+
+def test_names_that_only_mention_a_purpose_stay():
+    text = "The main text of this page is longer than the rest of it."
+    page = (f'<div class="content with-sidebar"><h2 id="related-work">Related work</h2><h2 id="search">Search</h2><p>{text}</p></div>'
+            '<div class="site-footer">Imprint</div><div class="x sidebar">Links</div>')
+    assert html_text.main_text(page) == f"Related work\n\nSearch\n\n{text}"
+    assert html_text.main_text(f'<div class="widget"><p>{text}</p></div><p>More</p>') == f"{text}\n\nMore"
