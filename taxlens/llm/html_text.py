@@ -188,7 +188,7 @@ def _text(order: list[Element], templates: frozenset[int] | set[int]) -> str:
         elif x.tag == "br":
             run.append(" ")
         elif x is top or not (_named_otherwise(x, article is not None, top.chars) or (
-                x.hash in templates and 2 * x.chars <= top.chars and not (article and (x.tag in PROSE or x.tag not in BLOCK)))):
+                x.hash in templates and not (article and (x.tag in PROSE or x.tag not in BLOCK)))):
             ends = [None] if x.tag in BLOCK else []
             todo += ends + x.children[::-1] + ends
     end_block()

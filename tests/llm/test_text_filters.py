@@ -132,3 +132,8 @@ def test_names_that_only_mention_a_purpose_stay():
             '<div class="site-footer">Imprint</div><div class="x sidebar">Links</div>')
     assert html_text.main_text(page) == f"Related work\n\nSearch\n\n{text}"
     assert html_text.main_text(f'<div class="widget"><p>{text}</p></div><p>More</p>') == f"{text}\n\nMore"
+
+
+def test_long_notices_leave_short_pages(spark):
+    notice = "This notice stands on every page of the site and is longer than the text of the page itself."
+    assert texts_of(spark, [f"<p>Short text {i}</p><p>{notice}</p>" for i in range(6)]) == [f"Short text {i}" for i in range(6)]
