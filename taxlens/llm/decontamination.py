@@ -107,13 +107,15 @@ class Benchmark:
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """Per text the items it holds: ``item_id``, ``word`` (where the stretch ends) and ``edits``.
 
-        All texts are searched as one array with a gap after each.  Windows
+        All texts are searched as one array.  The gap after each is as wide as
+        the longest item, so no window reaches the next text.  Windows
         with too few of the items' word triples for the allowed edits are
         passed over: each edit breaks at most three triples.
         """
         get, parts, ends = self.numbers.get, [], []
+        gap = max([GRAM, *self.found])
         for t in texts:
-            parts += [get(w, -1) for w in words(t)] + [-2] * GRAM
+            parts += [get(w, -1) for w in words(t)] + [-2] * gap
             ends.append(len(parts))
         text, ends = np.array(parts, np.int64), np.array(ends, np.int64)
         out: list[list[dict]] = [[] for _ in texts]
@@ -131,7 +133,7 @@ class Benchmark:
                 starts = np.unique(np.concatenate(spans)) if spans else near
             else:
                 starts = np.flatnonzero(text >= 0)
-            starts = starts[starts + width <= len(text)]
+            starts = starts[text[starts] != -2]
             keys_of_items = np.fromiter(table, np.uint64, len(table))
             for lo in range(0, len(starts), 1 << 14):
                 some = starts[lo:lo + (1 << 14)]
@@ -149,7 +151,7 @@ class Benchmark:
             if best.get((d, k), (1, 0))[0] == 0:
                 continue
             lo = max(first, start - edits)
-            distance, end = best_match(item, text[lo:min(int(ends[d]) - GRAM, start + len(item) + edits)])
+            distance, end = best_match(item, text[lo:min(int(ends[d]) - gap, start + len(item) + edits)])
             if distance <= edits:
                 best[d, k] = min(best.get((d, k), (distance, lo + end - first)), (distance, lo + end - first))
         for (d, k), (distance, end) in sorted(best.items()):

@@ -137,3 +137,13 @@ def test_names_that_only_mention_a_purpose_stay():
 def test_long_notices_leave_short_pages(spark):
     notice = "This notice stands on every page of the site and is longer than the text of the page itself."
     assert texts_of(spark, [f"<p>Short text {i}</p><p>{notice}</p>" for i in range(6)]) == [f"Short text {i}" for i in range(6)]
+
+
+def test_a_shortened_item_is_found_at_the_end_of_the_last_text():
+    rng = random.Random(8)
+    items = [(i, sentence(rng, 24)) for i in range(40)]
+    benchmark = decontamination.Benchmark(items)
+    texts = [" ".join(w for k, w in enumerate(text.split()) if k not in (20, 21, 22, 23)) for _, text in items]
+    alone = [benchmark.search([t])[0] for t in texts]
+    assert alone == benchmark.search(texts)
+    assert sum([x["item_id"] for x in found] == [i] for i, found in enumerate(alone)) >= 36
