@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from .common import read_table
 
 #: Share of an item's words that may be inserted, deleted or changed.
@@ -171,26 +172,43 @@ def _search(sent: Broadcast) -> Callable[..., Column]:
     return search
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """``row`` (a struct of all columns of ``docs``) and ``leaks``: the benchmark items its text holds.
-
-    Items are searched for in passes of bounded size, so a large benchmark
-    takes more passes, not more memory.  Null and empty texts and items without
-    a word match nothing.  Items with the same text are all reported.
-    """
-    out = docs.select(F.struct("*").alias("row"), F.array().cast(LEAKS).alias("leaks"))
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The benchmark's items in groups of about ``WORDS_PER_PASS`` words."""
     some: list[tuple[int, str]] = []
-    passes, size = [], 0
+    size = 0
     for item in benchmark.where("text IS NOT NULL").select("item_id", "text").orderBy("item_id").toLocalIterator():
         some.append(tuple(item))
         size += len(words(item["text"]))
         if size >= WORDS_PER_PASS:
-            passes.append(some)
+            yield some
             some, size = [], 0
-    for items in [*passes, some] if some else passes:
-        search = _search(docs.sparkSession.sparkContext.broadcast(Benchmark(items, max_edits)))
-        out = out.select("row", F.concat("leaks", search("row.text")).alias("leaks"))
-    return out
+    if some:
+        yield some
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
+    """``row`` (a struct of all columns of ``docs``) and ``leaks``: the benchmark items its text holds.
+
+    Items are searched for in passes of bounded size, and each pass writes what
+    it finds to the shared folder, so a large benchmark takes more passes, not
+    more memory.  Null and empty texts and items without a word match nothing.
+    Items with the same text are all reported.
+    """
+    spark, paths = docs.sparkSession, []
+    out = run_dir(spark, "benchmark_leaks")
+    document = F.xxhash64("doc_id", "text").alias("doc")
+    for items in _passes(benchmark):
+        sent = spark.sparkContext.broadcast(Benchmark(items, max_edits))
+        paths.append(f"{out}/{len(paths)}")
+        (docs.select(document, _search(sent)("text").alias("found")).where(F.size("found") > 0)
+         .select("doc", F.explode("found").alias("leak")).write.parquet(paths[-1]))
+        sent.destroy()
+    rows = docs.select(F.struct("*").alias("row"), document)
+    if not paths:
+        return rows.select("row", F.array().cast(LEAKS).alias("leaks"))
+    # Repeated rows of a document find the same items, which count once.
+    found = spark.read.parquet(*paths).distinct().groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    return rows.join(found, "doc", "left").select("row", F.coalesce("leaks", F.array().cast(LEAKS)).alias("leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,3 +147,16 @@ def test_a_shortened_item_is_found_at_the_end_of_the_last_text():
     alone = [benchmark.search([t])[0] for t in texts]
     assert alone == benchmark.search(texts)
     assert sum([x["item_id"] for x in found] == [i] for i, found in enumerate(alone)) >= 36
+
+
+def test_each_pass_over_the_benchmark_adds_its_items(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 30)
+    sent, search = [], decontamination._search
+    monkeypatch.setattr(decontamination, "_search", lambda b: sent.append(len(b.value.items)) or search(b))
+    rng = random.Random(9)
+    items = [(i, sentence(rng, 20)) for i in range(5)]
+    docs = documents([(1, f"{items[0][1]} {items[4][1]}"), (1, f"{items[0][1]} {items[4][1]}"), (2, "nothing")])
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    leaks = sorted([x["item_id"] for x in r["leaks"]] for r in found.collect())
+    assert leaks == [[], [0, 4], [0, 4]] and sent == [2, 2, 1]
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
