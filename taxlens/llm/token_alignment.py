@@ -17,15 +17,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import run_dir
 from .common import read_table
 
 FILE_A = "byte_bpe_50k.json"
@@ -35,9 +37,11 @@ FILE_B = "piece_bpe_32k.model"
 SPACE = " \\t\\n\\r\\x0b\\x0c\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: The same without blank and line feed, which alone always start new tokens after a word.
 OTHER_SPACE = SPACE.removeprefix(" \\t\\n") + "\\t"
-#: White space and the word behind it.  No token of either kind reaches across its borders.
-STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+#: White space and the word behind it.  Plain words end before a punctuation mark, so that they are
+#: met again with other marks.  No token of either kind reaches across these borders.
+STRETCH = re.compile(f"[ \\n]?[A-Za-z]+(?=[.,;:!?])|[{SPACE}]*[^{SPACE}]+(?:[{OTHER_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
 BORDER = re.compile(f"(?<=[^{SPACE}])[ \\n]")
+MARK = re.compile("[A-Za-z][.,;:!?]")
 
 #: Characters of a long text that are looked at together.
 BLOCK = 1_000_000
@@ -47,20 +51,25 @@ REMEMBERED_CHARS = 16_000_000
 #: A pair of linked ids is kept as one number: the first id times this plus the second.
 PAIR = 1 << 32
 
-ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
+#: Characters of written groups after which a task hands them on.
+HANDED_ON = 16_000_000
 
+ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
-def align(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int]) -> list[tuple[list[int], list[int]]]:
+
+def align(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int]) -> list[tuple[int, list[int], list[int]]]:
     """Cut two id lists over the same bytes into the smallest groups that cover equal ranges.
 
-    ``a_bytes`` and ``b_bytes`` are the tokens' lengths.
+    ``a_bytes`` and ``b_bytes`` are the tokens' lengths.  Returns each group's end
+    in bytes and its ids.
     """
-    ends_a = {end: i for i, end in enumerate(accumulate(a_bytes), 1)}
-    ends_b = {end: i for i, end in enumerate(accumulate(b_bytes), 1)}
+    ends_a = dict(zip(accumulate(a_bytes), range(1, len(a) + 1), strict=True))
+    ends_b = dict(zip(accumulate(b_bytes), range(1, len(b) + 1), strict=True))
     groups, i, j = [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
-        groups.append((a[i:ends_a[end]], b[j:ends_b[end]]))
-        i, j = ends_a[end], ends_b[end]
+        to_a, to_b = ends_a[end], ends_b[end]
+        groups.append((end, a[i:to_a], b[j:to_b]))
+        i, j = to_a, to_b
     return groups
 
 
@@ -84,111 +93,102 @@ def _byte_letters() -> dict[str, int]:
 class Aligner:
     """Encodes stretches with both tokenizers and remembers how their tokens align."""
 
-    def __init__(self, file_a: str, file_b: bytes, pairs: pd.DataFrame | None = None) -> None:
+    def __init__(self, file_a: str, file_b: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_str(file_a), SentencePieceProcessor(model_proto=file_b)
         self.a.encode_special_tokens = True
+        self.words = self.a.model
         letters, b = _byte_letters(), self.b
-        self.bytes_a = {i: bytes(letters[c] for c in t) if set(t) <= letters.keys() else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        self.letters = {b: c for c, b in letters.items()}
+        self.bytes_a = [bytes(letters[c] for c in t) if set(t) <= letters.keys() else t.encode()
+                        for t in map(self.a.id_to_token, range(self.a.get_vocab_size()))]
         self.bytes_b = [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i)
                         else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
-        if any(BORDER.search(t.decode("utf-8", "replace")) or b"\n" in t[1:] for t in self.bytes_b):
-            raise ValueError("a token of the second tokenizer joins a word to the white space behind it")
+        for t in self.bytes_b:
+            word = t.decode("utf-8", "replace")
+            if BORDER.search(word) or MARK.search(word) or "\n" in word[1:]:
+                raise ValueError(f"token {word!r} of the second tokenizer joins a word to what follows it")
+        self.sizes_a, self.sizes_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
         self.blank = b.piece_to_id("▁")
-        self.pairs = {} if pairs is None else dict(zip(pairs["pair"].tolist(), zip(
-            pairs["n"].tolist(), pairs["best"].tolist(), strict=True), strict=True))
         self.forget()
 
     def forget(self) -> None:
-        import numpy as np
-
-        self.known: dict[str, int] = {}
+        #: Per stretch its numbers of tokens, its groups as text and its links; None if the bytes differ.
+        self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
         self.chars = 0
-        self.groups: list[str] = []
-        self.links: list[list[int]] = []
-        #: Per stretch: 1 if the bytes differ, then the numbers of ``ALIGNED``.
-        self.figures = np.zeros((1 << 12, 7), np.int64)
 
     def full(self) -> bool:
         return len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS
 
-    def _learn(self, stretch: str) -> None:
-        import numpy as np
-
-        a = self.a.encode(stretch, add_special_tokens=False).ids
-        # The second tokenizer puts a blank before whatever it encodes, but not before nothing.
-        b = self.b.encode(stretch)[1:] if stretch[0] != " " else self.b.encode(stretch[1:]) or [self.blank]
-        bytes_a, bytes_b, raw = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b], stretch.encode()
-        if b"".join(bytes_a) != raw or b"".join(bytes_b) != raw:
-            groups, links, figures = "", [], (1, 0, 0, 0, 0, 0, 0)
-        else:
-            found = align(a, [*map(len, bytes_a)], b, [*map(len, bytes_b)])
-            links = [x[-1] * PAIR + y[-1] for x, y in found]
-            counts = [self.pairs.get(p, (0, False)) for p in links]
-            figures = (0, len(a), len(b), len(found), len(links), sum(best for _, best in counts), sum(n for n, _ in counts))
-            groups = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found)
-        at = self.known[stretch] = len(self.groups)
-        self.groups.append(groups)
-        self.links.append(links)
-        self.chars += len(stretch)
-        if at == len(self.figures):
-            self.figures = np.concatenate([self.figures, np.zeros_like(self.figures)])
-        self.figures[at] = figures
-
-    def places(self, text: str) -> Iterator[list[int]]:
-        """Where ``groups``, ``links`` and ``figures`` hold the stretches of a blank and ``text``."""
+    def _encode_a(self, stretch: str) -> list[int]:
+        if stretch[1:].isalpha() and stretch[0] == " " and max(stretch) < "\u0180":
+            # A blank and letters are one word to the tokenizer, whose steps before the model can be left out.
+            return [t.id for t in self.words.tokenize(stretch.encode().decode("latin-1").translate(self.letters))]
+        return self.a.encode(stretch, add_special_tokens=False).ids
+
+    def _encode_b(self, some: list[str]) -> list[list[int]]:
+        # The tokenizer puts a blank before whatever it encodes, but not before nothing.
+        found = self.b.encode([s[1:] if s[0] == " " else "a" + s for s in some], num_threads=1)
+        return [(ids or [self.blank]) if s[0] == " " else ids[1:] for s, ids in zip(some, found, strict=True)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new stretches and align them all at once, as if they were one text."""
+        a, b = [*map(self._encode_a, new)], self._encode_b(new)
+        raw, all_a, all_b = [s.encode() for s in new], [*chain(*a)], [*chain(*b)]
+        if not b"".join(raw) == b"".join([self.bytes_a[i] for i in all_a]) == b"".join([self.bytes_b[i] for i in all_b]):
+            if len(new) > 1:
+                half = len(new) // 2
+                self._learn(new[:half])
+                self._learn(new[half:])
+            else:
+                self.known[new[0]] = None
+            return
+        found = align(all_a, [self.sizes_a[i] for i in all_a], all_b, [self.sizes_b[i] for i in all_b])
+        groups = [f"{','.join(map(str, x))}|{','.join(map(str, y))}" for _, x, y in found]
+        links = array("q", [x[-1] * PAIR + y[-1] for _, x, y in found]).tobytes()
+        after = {end: k for k, (end, _, _) in enumerate(found, 1)}
+        at = 0
+        for stretch, x, y, end in zip(new, a, b, accumulate(map(len, raw)), strict=True):
+            to = after[end]
+            self.known[stretch] = len(x), len(y), ";".join(groups[at:to]), links[8 * at:8 * to]
+            at = to
+        self.chars += sum(map(len, new))
+
+    def aligned(self, text: str) -> tuple[int, int, int, str, bytes]:
+        """The last columns of ``ALIGNED`` for one text."""
+        out, n_a, n_b = ([], []), 0, 0
         for some in stretches(" " + text):
-            for new in set(some).difference(self.known):
+            if new := [*set(some).difference(self.known)]:
                 self._learn(new)
-            yield [*map(self.known.__getitem__, some)]
+            parts = [*map(self.known.__getitem__, some)]
+            if None in parts:
+                return 0, 0, 0, "", b""
+            some_a, some_b, groups, links = zip(*parts, strict=True)
+            n_a, n_b = n_a + sum(some_a), n_b + sum(some_b)
+            out[0].append(";".join(groups))
+            out[1].append(b"".join(links))
+        links = b"".join(out[1])
+        return n_a, n_b, len(links) // 8, ";".join(out[0]), links
 
 
-@lru_cache(maxsize=1)
-def _aligner(file_a: str, file_b: bytes) -> Aligner:
-    return Aligner(file_a, file_b)
+def linked_pairs(aligned: DataFrame) -> DataFrame:
+    """Every linked pair of ids with its number of links ``n``, and whether it is its second id's ``best``.
 
-
-def linked_pairs(docs: DataFrame, file_a: str, file_b: bytes) -> DataFrame:
-    """Every linked pair of ids with its number of links ``n`` in all texts, and whether no other is ``best`` for its second id.
-
-    Returns ``pair`` (the first id times 2**32 plus the second), ``n`` and
-    ``best``; ties are all best.
+    ``pair`` is the first id times 2**32 plus the second.  Ties are all best.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((file_a, file_b))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import numpy as np
 
-        aligner, seen, total = _aligner(*sent.value), np.zeros(0, np.int64), {}
-
-        def add() -> None:
-            for at in np.flatnonzero(seen).tolist():
-                for p in aligner.links[at]:
-                    total[p] = total.get(p, 0) + int(seen[at])
-
         for batch in batches:
-            for text in batch["text"]:
-                if not text:
-                    continue
-                if aligner.full():
-                    add()
-                    aligner.forget()
-                    seen = np.zeros(0, np.int64)
-                own = [np.unique(p, return_counts=True) for p in aligner.places(text)]
-                if len(aligner.figures) > len(seen):
-                    seen = np.concatenate([seen, np.zeros(len(aligner.figures) - len(seen), np.int64)])
-                if not any(aligner.figures[at, 0].any() for at, _ in own):
-                    for at, n in own:
-                        seen[at] += n
-        add()
-        yield pd.DataFrame({"pair": pd.array([*total], "int64"), "n": pd.array([*total.values()], "int64")})
-
-    pairs = docs.select("text").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+            pair, n = np.unique(np.frombuffer(b"".join(batch["links"]), np.int64), return_counts=True)
+            yield pd.DataFrame({"pair": pair, "n": n})
+
     top = F.max("n").over(Window.partitionBy(F.col("pair") % PAIR))
-    return pairs.withColumn("best", F.col("n") == top)
+    return (aligned.select("links").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+            .withColumn("best", F.col("n") == top))
 
 
 def align_documents(docs: DataFrame, file_a: str, file_b: bytes) -> DataFrame:
@@ -202,29 +202,45 @@ def align_documents(docs: DataFrame, file_a: str, file_b: bytes) -> DataFrame:
     links' pair counts, summed) and ``groups``, written as ``a1,a2|b1;a3|b2``.
     A text that is null or empty, or that a tokenizer does not give back byte
     for byte, has no tokens: zeros and an empty ``groups``.  Long texts are read
-    in blocks; ``groups`` is about five times as long as its text.
+    in blocks; ``groups`` is about four times as long as its text.
     """
-    pairs = linked_pairs(docs, file_a, file_b).toPandas()
-    sent = docs.sparkSession.sparkContext.broadcast((file_a, file_b, pairs))
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "token_alignment")
+    files = spark.sparkContext.broadcast((file_a, file_b))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
+        aligner, columns = Aligner(*files.value), [c.split()[0] for c in ALIGNED.split(", ")]
+
+        def table() -> pd.DataFrame:
+            return pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
 
-        aligner = Aligner(*sent.value)
         for batch in batches:
-            out = []
-            for text in batch["text"]:
+            out, chars = [], 0
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 if aligner.full():
                     aligner.forget()
-                figures, groups = np.zeros(7, np.int64), []
-                for places in aligner.places(text) if text else ():
-                    figures += aligner.figures[places].sum(axis=0)
-                    groups.append(";".join(map(aligner.groups.__getitem__, places)))
-                out.append((0,) * 6 + ("",) if figures[0] else (*figures[1:].tolist(), ";".join(groups)))
-            found = pd.DataFrame(out, columns=[c.split()[0] for c in ALIGNED.split(", ")])
-            yield found.assign(doc_id=batch["doc_id"].astype("Int64").array)
-
-    return docs.select("doc_id", "text").mapInPandas(describe, ALIGNED + ", doc_id bigint")
+                out.append((doc_id, *aligner.aligned(text or "")) if text else (doc_id, 0, 0, 0, "", b""))
+                chars += len(out[-1][-2])
+                if chars > HANDED_ON:
+                    yield table()
+                    out, chars = [], 0
+            yield table()
+
+    (docs.select("doc_id", "text").mapInPandas(describe, ALIGNED)
+     .write.option("compression", "zstd").parquet(path))
+    aligned = spark.read.schema(ALIGNED).parquet(path)
+    pairs = linked_pairs(aligned).orderBy("pair").toPandas()
+    counts = spark.sparkContext.broadcast([pairs[c].to_numpy() for c in pairs])
+
+    @F.pandas_udf("n_best bigint, count_sum bigint")
+    def rated(links: pd.Series) -> pd.DataFrame:
+        import numpy as np
+
+        pair, n, best = counts.value
+        at = [np.searchsorted(pair, np.frombuffer(x, np.int64)) for x in links]
+        return pd.DataFrame({"n_best": [int(best[i].sum()) for i in at], "count_sum": [int(n[i].sum()) for i in at]})
+
+    return (aligned.withColumn("r", rated("links"))
+            .select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "r.*", "groups"))
 
 
 def tokenizer_files(folder: str | None = None) -> tuple[str, bytes]:
