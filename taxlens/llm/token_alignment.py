@@ -46,13 +46,13 @@ MARK = re.compile("[A-Za-z][.,;:!?]")
 #: Characters of a long text that are looked at together.
 BLOCK = 1_000_000
 #: Different stretches, and characters in them, after which a task forgets those it has seen.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 REMEMBERED_CHARS = 16_000_000
 #: A pair of linked ids is kept as one number: the first id times this plus the second.
 PAIR = 1 << 32
 
 #: Characters of written groups after which a task hands them on.
-HANDED_ON = 16_000_000
+HANDED_ON = 4_000_000
 
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
