@@ -10,8 +10,10 @@ folder under the session's shared checkpoint folder unless given a path.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +23,16 @@ from .operators import alerts as al_ops
 from .operators import companies as co_ops
 from .operators import payments as pay_ops
 from .operators import reports as rep_ops
-from .operators import risk
+from .operators import arrears, risk
 from .operators import sectors as sec_ops
 from .operators import volatility as vol_ops
+from .plans import refresh
+from .plans import taxpayer_history as history
 from .plans.tables import Tables, latest_period
 from .session import run_dir, shared_dir
 from .sources import ingest as ing
 from .sources.sinks import export_csv, replace_partition, write_partitioned, write_table
+from .sources.store import Change, TableStore
 
 
 def _tables(spark: SparkSession, source_dir: str, t: Thresholds = DEFAULT) -> Tables:
@@ -327,14 +332,14 @@ def lookup_company(spark: SparkSession, source_dir: str, q: str | None = None,
                    period: int | None = None) -> DataFrame:
     """All comparison rows of one company by typed id, newest period first."""
     cvs = _tables(spark, source_dir).company_vs_sector
-    return co_ops.lookup_company(cvs, q or _sample_company(cvs), period)
+    return co_ops.lookup_company(cvs, _sample_company(cvs) if q is None else q, period)
 
 
 def company_profile(spark: SparkSession, source_dir: str, q: str | None = None,
                     period: int | None = None) -> DataFrame:
     """One company's figures in a period against its sector."""
     cvs, p = _compared(spark, source_dir, period)
-    return co_ops.company_profile(cvs, q or _sample_company(cvs, p), p)
+    return co_ops.company_profile(cvs, _sample_company(cvs, p) if q is None else q, p)
 
 
 def rate_comparison(spark: SparkSession, source_dir: str, period: int | None = None,
@@ -350,7 +355,8 @@ def company_vs_sector_series(spark: SparkSession, source_dir: str, q: str | None
     tb = _tables(spark, source_dir)
     cvs = tb.company_vs_sector
     cvs, p = _newest(cvs, period)
-    return co_ops.company_vs_sector_series(cvs, tb.sector_benchmark, q or _sample_company(cvs, p), p)
+    q = _sample_company(cvs, p) if q is None else q
+    return co_ops.company_vs_sector_series(cvs, tb.sector_benchmark, q, p)
 
 
 def compared_company_count(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
@@ -570,6 +576,12 @@ def top_payers_by_count(spark: SparkSession, source_dir: str, period: int | None
     return pay_ops.top_payers_by_count(payments_with_names(spark, source_dir, period), k)
 
 
+def tax_arrears(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Every company's open tax debt up to a period: amount, months, oldest month and longest run."""
+    tb = _tables(spark, source_dir)
+    return arrears.tax_arrears(tb.company_month, tb.payments_month, tb.taxpayers, period or tb.latest_filing_period())
+
+
 # reports --------------------------------------------------------------------
 
 def executive_summary(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
@@ -758,8 +770,46 @@ def monthly_refresh(spark: SparkSession, source_dir: str, period: int | None = N
     """Rebuild every derived table for one period in ``warehouse`` (default: a
     new folder under the shared checkpoint folder); returns that period's
     company-vs-sector rows."""
-    from .plans.refresh import monthly_refresh as refresh
-    return refresh(spark, source_dir, warehouse or run_dir(spark, "warehouse"), period)
+    return refresh.monthly_refresh(spark, source_dir, warehouse or run_dir(spark, "warehouse"), period)
+
+
+def absorb_late_data(spark: SparkSession, source_dir: str, cutoff: datetime | None = None,
+                     warehouse: str | None = None) -> DataFrame:
+    """Bring the tables in ``warehouse`` up to date with returns and payments received since ``cutoff``;
+    returns the log of company-months that this changed."""
+    return refresh.absorb_late_data(spark, source_dir, warehouse or run_dir(spark, "warehouse"), cutoff)
+
+
+def _stored(spark: SparkSession, source_dir: str, warehouse: str | None) -> TableStore:
+    """All derived tables, stored and up to date.
+
+    Without ``warehouse`` they are kept in one folder per source under the
+    shared folder, where later runs find them again.
+    """
+    name = hashlib.sha256(source_dir.encode()).hexdigest()[:16]
+    return refresh.load_tables(spark, source_dir, warehouse or os.path.join(shared_dir(spark), "taxlens", f"tables-{name}"))
+
+
+def management_report(spark: SparkSession, source_dir: str, period: int | None = None,
+                      warehouse: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """A period's whole management report from the stored tables, written together with its alerts as CSV."""
+    tables = _stored(spark, source_dir, warehouse)
+    period = period or latest_period(tables.read("sector_benchmark"))
+    out_dir = out_dir or run_dir(spark, "management_report")
+    path = os.path.join(out_dir, f"report_{period}")
+    write_table(rep_ops.management_report(tables, period), path)
+    export_csv(rep_ops.format_alerts(tables.read("company_alerts"), period), os.path.join(out_dir, f"alerts_{period}.csv"))
+    return spark.read.parquet(path)
+
+
+def taxpayer_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the registry records into the stored history of names and sectors and return it."""
+    change = Change(spark, warehouse or run_dir(spark, "taxpayer_history"))
+    known = change.read("taxpayer_states") if "taxpayer_states" in change else None
+    tb = _tables(spark, source_dir)
+    states = change.write("taxpayer_states", history.registry_states(tb.raw_taxpayers, known))
+    change.write("taxpayer_history", history.build_taxpayer_history(states, tb.sectors))
+    return change.publish(change.loaded).read("taxpayer_history")
 
 
 # streaming ------------------------------------------------------------------

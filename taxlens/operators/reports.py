@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import side_by_side
 from ..functions.text import code_label, decimal_comma, money_text, percent_text
-from .alerts import modal_alert_type, top_anomalies
-from .companies import dominant_size
+from ..sources.store import TableStore
+from .alerts import alerts_by_severity, modal_alert_type, top_anomalies
+from .companies import dominant_size, revenue_series, size_distribution
+from .sectors import top_sectors
 
 
 def executive_summary(cm: DataFrame, al: DataFrame, an: DataFrame, period: int) -> DataFrame:
@@ -48,6 +52,33 @@ def key_findings(cm: DataFrame, al: DataFrame, an: DataFrame, period: int) -> Da
     return modal.unionByName(anomaly).unionByName(size)
 
 
+def management_report(tables: TableStore, period: int) -> DataFrame:
+    """All figures of a period's report, one row per section, item and measure.
+
+    Reads the stored tables only.  A section without rows is absent.
+    """
+    cm, sb, al, an = (tables.read(n) for n in ("company_month", "sector_benchmark", "company_alerts", "sector_anomalies"))
+
+    def section(name: str, df: DataFrame, item: F.Column, measures: list[str]) -> DataFrame:
+        figures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                                      for m in measures]))
+        return df.select(F.lit(name).alias("section"), item.cast("string").alias("item"), figures.alias("f")).select(
+            "section", "item", "f.*")
+
+    summary = executive_summary(cm, al, an, period)
+    largest = top_sectors(sb, period, 10).select("sector").join(sb.where(F.col("period") == period), "sector")
+    findings = key_findings(cm, al, an, period).select(
+        F.lit("findings").alias("section"), F.col("finding").alias("item"), F.col("subject").alias("measure"), "value")
+    parts = [
+        section("summary", summary, F.lit("all"), summary.columns),
+        section("top_sectors", largest, F.col("sector"), ["total_revenue", "n_companies", "rate_median"]),
+        section("history", revenue_series(cm), F.col("period"), ["n_companies", "revenue_billions"]),
+        section("severity", alerts_by_severity(al, period), F.col("severity"), ["n_alerts"]),
+        section("size", size_distribution(cm, period), F.col("size"), ["n_rows"]),
+        findings]
+    return reduce(DataFrame.unionByName, parts)
+
+
 EXPORT_COLUMNS = ["company_id", "company_name", "sector_label", "size", "alert_type",
                   "severity", "risk_score", "revenue", "rate"]
 

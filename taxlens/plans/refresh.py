@@ -1,31 +1,32 @@
-"""Monthly refresh: reload the raw tables and rebuild every derived table for one period.
-
-Only partition ``period = p`` of each derived table is replaced, by an empty
-one where nothing is left, so other periods stay as they were, and a rerun (or a
-rerun after a stop at any point) writes the same files again without
-repeated rows.  Late originals and rectifications of ``p`` are absorbed
-because ``p`` is rebuilt from the whole reloaded input.
-
-Every stage reads the previous stage back from storage, which cuts the
-lineage: the plans stay short, a lost executor only recomputes the current
-stage, and the benchmarks can rank quartiles without holding any sector in
-one task.  Intermediate tables of the run go to a staging folder inside the
-warehouse, named for the run, and are removed at the end.
+"""Loading and refreshing the stored tables.
+
+``load_tables`` builds every derived table for all periods.  ``monthly_refresh``
+reloads the raw tables and replaces one period: only its partition of each
+derived table changes, to an empty one where nothing is left.  ``absorb_late_data``
+brings stored tables up to date with what was received after a cut-off and
+rebuilds only the partitions that this affects.
+
+All three write into a ``TableStore``, whose readers see the new tables at once
+when everything is written; a run that stops earlier changes nothing, and a
+rerun starts afresh.  Every stage reads the previous stage back from storage,
+which cuts the lineage: the plans stay short, a lost executor only recomputes
+the current stage, and the benchmarks can rank quartiles without holding any
+sector in one task.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Thresholds
-from ..functions.keys import index_of, period_of
+from ..functions.keys import index_of, shift_period
 from ..sources import ingest
-from ..sources.raw import read_raw
-from ..sources.sinks import replace_partition, write_partitioned, write_table
+from ..sources.raw import raw_path, read_raw
+from ..sources.schemas import RAW
+from ..sources.store import Change, TableStore, periods_in, source_state
 from .alerts import build_company_alerts
 from .anomalies import build_sector_anomalies
 from .benchmarks import build_sector_benchmark, build_size_benchmark
@@ -35,108 +36,176 @@ from .company_vs_sector import build_company_vs_sector
 from .evolution import build_company_evolution, build_sector_evolution
 from .payments_month import build_payments_month
 
-TABLES = ("declaration_lines", "declaration_quarantine", "payments", "payment_quarantine",
-          "taxpayers", "ingest_quality_report", "company_month", "sector_benchmark",
-          "size_benchmark", "payments_month", "company_vs_sector", "sector_anomalies",
-          "company_alerts", "sector_evolution", "company_evolution")
+FIGURES = ["revenue", "tax_due", "tax_payable", "paid"]
 
 
-class Warehouse:
-    """Paths of the written tables under one root folder."""
+def raw_state(spark: SparkSession, source_dir: str) -> list[list]:
+    """The state of the raw tables' files."""
+    return source_state(spark, [raw_path(source_dir, name) for name in RAW])
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
 
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+def _ingest(change: Change, source_dir: str, known_at: datetime | None = None, only: dict[str, list[int]] | None = None) -> None:
+    """Write the clean and the rejected raw rows, the registry and the quality report.
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
-
-    def remove(self, path: str) -> None:
-        """Delete a folder this run created (the staging folder)."""
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _window(period: int, months: int) -> tuple[int, int]:
-    return period_of(index_of(period) - months + 1), period
+    With ``known_at``, only returns and payments received before it.  ``only``
+    limits the periods of clean lines and payments that are replaced.
+    """
+    spark = change.spark
+    lines, payments, records, sectors = (read_raw(spark, source_dir, n) for n in
+                                         ("declarations", "payments", "taxpayers", "sectors"))
+    if known_at is not None:
+        lines, payments = lines.where(F.col("filed_at") < F.lit(known_at)), payments.where(F.col("paid_at") < F.lit(known_at))
+    current = change.read("taxpayers") if "taxpayers" in change else None
+    for name, clean in (("declaration_lines", ingest.ingest_declarations(lines)), ("payments", ingest.ingest_payments(payments))):
+        periods = only and only[name]
+        change.write(name, clean if periods is None else clean.where(F.col("period").isin(periods)), "period", periods)
+    change.write("declaration_quarantine", ingest.quarantine_declarations(lines))
+    change.write("payment_quarantine", ingest.quarantine_payments(payments))
+    change.write("taxpayers", ingest.upsert_taxpayers(records, sectors, current))
+    change.write("ingest_quality_report", ingest.quality_report(lines, payments, records, sectors))
 
 
 def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
                     period: int | None = None, t: Thresholds = DEFAULT) -> DataFrame:
-    """Refresh the warehouse at ``root`` for ``period`` (default: newest valid
+    """Refresh the tables stored at ``root`` for ``period`` (default: newest valid
     declaration period); returns the company-vs-sector rows of that period."""
-    wh = Warehouse(spark, root)
-    staging = wh.path(f"_staging/{uuid.uuid4().hex}")
-
-    def stage(df: DataFrame, name: str, partitioned: bool = True) -> DataFrame:
-        path = os.path.join(staging, name)
-        (write_partitioned(df, path) if partitioned else write_table(df, path))
-        return spark.read.schema(df.schema).parquet(path)
-
-    raw_decl = read_raw(spark, source_dir, "declarations")
-    raw_pay = read_raw(spark, source_dir, "payments")
-    raw_tax = read_raw(spark, source_dir, "taxpayers")
+    change, loaded = Change(spark, root), {"source": raw_state(spark, source_dir)}
     sectors = read_raw(spark, source_dir, "sectors")
-
-    # 1. ingest and quarantine the reloaded raw tables
-    write_partitioned(ingest.ingest_declarations(raw_decl), wh.path("declaration_lines"))
-    write_table(ingest.quarantine_declarations(raw_decl), wh.path("declaration_quarantine"))
-    clean_payments = ingest.ingest_payments(raw_pay)
-    write_partitioned(clean_payments, wh.path("payments"))
-    write_table(ingest.quarantine_payments(raw_pay), wh.path("payment_quarantine"))
-    lines = wh.read("declaration_lines")
-    payments = spark.read.schema(clean_payments.schema).parquet(wh.path("payments"))
+    _ingest(change, source_dir)
+    lines, payments, taxpayers = (change.read(n) for n in ("declaration_lines", "payments", "taxpayers"))
     if period is None:
         period = lines.agg(F.max("period")).first()[0]
-
-    # 2. merge the registry into the current taxpayer table
-    current = wh.read("taxpayers") if wh.exists("taxpayers") else None
-    merged = stage(ingest.upsert_taxpayers(raw_tax, sectors, current), "taxpayers", partitioned=False)
-    write_table(merged, wh.path("taxpayers"))
-    taxpayers = wh.read("taxpayers")
-    write_table(ingest.quality_report(raw_decl, raw_pay, raw_tax, sectors),
-                wh.path("ingest_quality_report"))
-
-    # 3. company months of the window ending at p (alerts and evolution need it)
-    first, last = _window(period, t.window_months)
-    in_window = F.col("period").between(first, last)
-    cm_w = stage(build_company_month(lines.where(in_window), taxpayers, t), "company_month")
-    cm_p = cm_w.where(F.col("period") == period)
-    replace_partition(cm_p, wh.path("company_month"), period)
-
-    # 4. benchmarks: the window's sector benchmarks feed the sector evolution
-    sb_w = stage(build_sector_benchmark(cm_w, sectors, t, ranked_quantiles=True), "sector_benchmark")
-    sb_p = sb_w.where(F.col("period") == period)
-    replace_partition(sb_p, wh.path("sector_benchmark"), period)
-    replace_partition(build_size_benchmark(cm_p, t, ranked_quantiles=True), wh.path("size_benchmark"), period)
-
-    # 5. payments: paid_to_date of p needs every earlier period
-    pm = build_payments_month(payments.where(F.col("period") <= period))
-    pm_p = stage(pm.where(F.col("period") == period), "payments_month")
-    replace_partition(pm_p, wh.path("payments_month"), period)
-
-    # 6. comparison, anomalies, alerts of p
-    cvs_p = stage(build_company_vs_sector(cm_p, sb_p, pm_p, t), "company_vs_sector")
-    replace_partition(cvs_p, wh.path("company_vs_sector"), period)
-    replace_partition(build_sector_anomalies(sb_p, t), wh.path("sector_anomalies"), period)
-    replace_partition(build_company_alerts(cvs_p, cm_w, t), wh.path("company_alerts"), period)
-
-    # 7. evolution tables as of p, one partition per as_of
-    replace_partition(build_sector_evolution(sb_w, period, t), wh.path("sector_evolution"), period, "as_of")
-    replace_partition(build_company_evolution(cm_w, taxpayers, period, t), wh.path("company_evolution"), period,
-                      "as_of")
-
-    wh.remove(staging)
-    return wh.read("company_vs_sector").where(F.col("period") == period).select(*CVS_COLUMNS)
+    of_period = F.col("period") == period
+
+    # Alerts and evolution need the company months of the whole window, as the new input has them.
+    in_window = F.col("period").between(shift_period(period, 1 - t.window_months), period)
+    cm = change.stage("company_month", build_company_month(lines.where(in_window), taxpayers, t))
+    sb = change.stage("sector_benchmark", build_sector_benchmark(cm, sectors, t, ranked_quantiles=True))
+
+    def replace(name: str, df: DataFrame) -> DataFrame:
+        return change.write(name, df.where(of_period), "period", only=[period])
+
+    cm_p, sb_p = replace("company_month", cm), replace("sector_benchmark", sb)
+    replace("size_benchmark", build_size_benchmark(cm_p, t, ranked_quantiles=True))
+    pm_p = replace("payments_month", build_payments_month(payments.where(F.col("period") <= period)))
+    cvs_p = replace("company_vs_sector", build_company_vs_sector(cm_p, sb_p, pm_p, t))
+    replace("sector_anomalies", build_sector_anomalies(sb_p, t))
+    replace("company_alerts", build_company_alerts(cvs_p, cm, t))
+    _write_evolution(change, cm, sb, taxpayers, period, t, only=[period])
+    return change.publish(loaded).read("company_vs_sector").where(of_period).select(*CVS_COLUMNS)
+
+
+def _write_evolution(change: Change, cm: DataFrame, sb: DataFrame, taxpayers: DataFrame, as_of: int,
+                     t: Thresholds, only: list[int] | None = None) -> None:
+    at = F.lit(as_of).alias("as_of")
+    change.write("sector_evolution", build_sector_evolution(sb, as_of, t).select("*", at), "as_of", only)
+    change.write("company_evolution", build_company_evolution(cm, taxpayers, as_of, t).select("*", at), "as_of", only)
+
+
+def _write_derived(change: Change, sectors: DataFrame, t: Thresholds, filed: list[int] | None = None,
+                   paid: list[int] | None = None, compared: list[int] | None = None,
+                   alerted: list[int] | None = None) -> None:
+    """Build the derived tables from the stored lines, payments and registry.
+
+    The lists limit what is replaced: ``filed`` the periods of company months,
+    benchmarks and anomalies, ``paid`` of monthly payments, ``compared`` of the
+    comparison and ``alerted`` of alerts.  None stands for all.
+    """
+    def some(df: DataFrame, periods: list[int] | None) -> DataFrame:
+        return df if periods is None else df.where(F.col("period").isin(periods))
+
+    def write(name: str, df: DataFrame, periods: list[int] | None) -> DataFrame:
+        if periods is None or periods:
+            change.write(name, df, "period", periods)
+        return change.read(name)
+
+    lines, payments, taxpayers = (change.read(n) for n in ("declaration_lines", "payments", "taxpayers"))
+    cm = write("company_month", build_company_month(some(lines, filed), taxpayers, t), filed)
+    sb = write("sector_benchmark", build_sector_benchmark(some(cm, filed), sectors, t, ranked_quantiles=True), filed)
+    write("size_benchmark", build_size_benchmark(some(cm, filed), t, ranked_quantiles=True), filed)
+    write("sector_anomalies", build_sector_anomalies(some(sb, filed), t), filed)
+    # Running totals need the earlier payments, whichever periods are replaced.
+    pm = write("payments_month", some(build_payments_month(payments), paid), paid)
+    cvs = write("company_vs_sector", build_company_vs_sector(*[some(x, compared) for x in (cm, sb, pm)], t), compared)
+    if alerted:
+        first = shift_period(min(alerted), 1 - t.window_months)
+        write("company_alerts", build_company_alerts(some(cvs, alerted), cm.where(F.col("period") >= first), t), alerted)
+    elif alerted is None:
+        write("company_alerts", build_company_alerts(cvs, cm, t), None)
+    latest = cm.agg(F.max("period")).first()[0]
+    if latest is not None and (filed is None or any(index_of(p) > index_of(latest) - t.window_months for p in filed)):
+        _write_evolution(change, cm, sb, taxpayers, latest, t)
+
+
+def load_tables(spark: SparkSession, source_dir: str, root: str, known_at: datetime | None = None,
+                t: Thresholds = DEFAULT) -> TableStore:
+    """Build all derived tables for every period, unless ``root`` already holds them for these source files.
+
+    With ``known_at``, as they were with what had been received before it.
+    """
+    loaded = {"source": raw_state(spark, source_dir), "all_periods": True, "known_at": known_at and known_at.isoformat()}
+    store = TableStore(spark, root)
+    if store.loaded == loaded:
+        return store
+    change = Change(spark, root)
+    _ingest(change, source_dir, known_at)
+    _write_derived(change, read_raw(spark, source_dir, "sectors"), t)
+    return change.publish(loaded)
+
+
+def default_cutoff(spark: SparkSession, source_dir: str) -> datetime:
+    """The start of the second month after the newest valid declaration period."""
+    lines = read_raw(spark, source_dir, "declarations").where(ingest.valid_line())
+    due = shift_period(lines.agg(F.max("period")).first()[0], 2)
+    return datetime(due // 100, due % 100, 1, tzinfo=timezone.utc)
+
+
+def absorb_late_data(spark: SparkSession, source_dir: str, root: str, cutoff: datetime | None = None,
+                     t: Thresholds = DEFAULT) -> DataFrame:
+    """Update tables known at ``cutoff`` with the returns and payments received since, and log what changed.
+
+    Returns the log: every company-month that is new or whose figures differ,
+    with the old and the new ones.  A late return changes its own month, and
+    through the eight-month windows the alerts of the seven months after it; a
+    late payment changes its month and the payer's later running totals.  Only
+    those partitions are written again.  A rerun on the same source finds the
+    stored log and writes nothing.
+    """
+    cutoff = cutoff or default_cutoff(spark, source_dir)
+    done = {"source": raw_state(spark, source_dir), "all_periods": True, "known_at": None, "absorbed_since": cutoff.isoformat()}
+    store = TableStore(spark, root)
+    if store.loaded == done:
+        return store.read("late_changes")
+    store, change = load_tables(spark, source_dir, root, cutoff, t), Change(spark, root)
+
+    lines = ingest.ingest_declarations(read_raw(spark, source_dir, "declarations"))
+    payments = ingest.ingest_payments(read_raw(spark, source_dir, "payments"))
+    late_returns = lines.where(F.col("filed_at") >= F.lit(cutoff)).select("company_id", "period").distinct()
+    late_payments = payments.where(F.col("paid_at") >= F.lit(cutoff)).select("company_id", "period").distinct()
+    filed, settled = periods_in(late_returns), periods_in(late_payments)
+    _ingest(change, source_dir, only={"declaration_lines": filed, "payments": settled})
+    months = {*change.partitions("declaration_lines")}
+    since = late_payments.groupBy("company_id").agg(F.min("period").alias("since"))
+    paid = periods_in(change.read("payments").join(since, "company_id").where("period >= since"))
+    compared = sorted({*filed, *settled} & months)
+    alerted = sorted({*compared, *(shift_period(p, k) for p in filed for k in range(t.window_months))} & months)
+    _write_derived(change, read_raw(spark, source_dir, "sectors"), t, filed, paid, compared, alerted)
+
+    def figures(tables: TableStore) -> DataFrame:
+        keys, touched = ["period", "company_id"], F.col("period").isin(compared)
+        paid = tables.read("payments_month").where(touched).select(*keys, "paid")
+        return (tables.read("company_month").where(touched).join(paid, keys, "left")
+                .select(*keys, *FIGURES[:3], F.coalesce("paid", F.lit(0)).cast("decimal(18,2)").alias("paid")))
+
+    old = figures(store).select("period", "company_id", F.lit(True).alias("known"), *[F.col(c).alias(f"old_{c}") for c in FIGURES])
+    same = F.lit(True)
+    for c in FIGURES:
+        same &= F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    log = (figures(change).join(old, ["period", "company_id"], "left").where(F.col("known").isNull() | ~same)
+           .select("period", "company_id", F.when(F.col("known"), "revised").otherwise("new").alias("change"),
+                   *[x for c in FIGURES for x in (f"old_{c}", c)]))
+    change.write("late_changes", log)
+    return change.publish(done).read("late_changes")
 
 
 def _refresh_sql() -> str:

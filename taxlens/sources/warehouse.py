@@ -7,23 +7,21 @@ lookup is an equality pushed into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.companies import typed_id
+from .store import TableStore
 
 
 class WarehouseScans:
     """Readers of the derived tables written under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+        self.store = TableStore(spark, root)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, name))
+        return self.store.read(name)
 
     def _by_period(self, name: str, period: int | None) -> DataFrame:
         df = self.table(name)

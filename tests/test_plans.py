@@ -7,7 +7,7 @@ import os
 
 from taxlens.operators import alerts, companies
 from taxlens.plans.tables import Tables
-from taxlens.sources.sinks import write_partitioned
+from taxlens.sources.store import Change
 from taxlens.sources.warehouse import WarehouseScans
 
 
@@ -26,7 +26,9 @@ def test_builders_run_without_python_udfs(spark, sf001):
 def test_scans_prune_partitions_and_push_filters(spark, sf001, scratch):
     tb = Tables(spark, sf001)
     root = os.path.join(scratch, "wh")
-    write_partitioned(tb.company_vs_sector, os.path.join(root, "company_vs_sector"))
+    change = Change(spark, root)
+    change.write("company_vs_sector", tb.company_vs_sector, "period")
+    change.publish()
     scans = WarehouseScans(spark, root)
     p = plan_of(scans.company_vs_sector(202506))
     assert "PartitionFilters: [isnotnull(period" in p and "(period#" in p
