@@ -14,6 +14,8 @@ copied whole is never lost.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +34,7 @@ MIN_TOKENS_TO_COMPARE = 8
 DEPTH = 3
 #: Share of a line's tokens that its template must hold as they are.
 MIN_CONSTANT = 0.75
+DIGIT = re.compile(r"\d")
 FIELD = re.compile(r"\S*\d\S*")
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
@@ -39,12 +42,14 @@ CHARACTER = re.compile(f"[{UNSPACED}]")
 CHARACTER_OR_WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 #: Bits of the map that tells which leaves hold different lines; a power of two.
 LEAF_BITS = 1 << 26
+#: Tokens of lines in one leaf that are compared in one task.
+LEAF_TOKENS = 1_000_000
 
 
 def tokens_of(line: str) -> list[str]:
     """Tokens of a line, those with a digit generalised; none for a line too short to judge."""
     if line.isascii() or not CHARACTER.search(line):
-        tokens, least = FIELD.sub("*", line).split(), MIN_TOKENS
+        tokens, least = (FIELD.sub("*", line) if DIGIT.search(line) else line).split(), MIN_TOKENS
     else:
         tokens, least = [FIELD.sub("*", t) for t in CHARACTER_OR_WORD.findall(line)], MIN_CHARACTERS
         if len(line.split()) >= MIN_TOKENS:
@@ -112,20 +117,65 @@ def _shared_tokens(lines: DataFrame) -> DataFrame:
     return placed.join(placed.groupBy("place").agg(F.count("*").alias("lines")).where("lines > 1"), "place")
 
 
-def line_templates(lines: DataFrame) -> DataFrame:
-    """``line`` and ``template`` of lines that differ from others of their leaf in variable fields only."""
+def crowded_templates(lines: DataFrame) -> DataFrame:
+    """``line_templates`` for leaves of any size, with one row per token."""
     least = F.ceil(MIN_CONSTANT * F.col("n")).cast("int")
-    # Ordinary sentences go first, so that their words don't count as a template's.
     shared = _shared_tokens(lines).groupBy("member").agg(F.count("*").alias("n_shared"))
     alike = lines.join(shared, "member").where(F.col("n_shared") >= least).drop("n_shared").checkpoint()
-    # The number of lines stands in the upper bits, so that the most frequent tokens sort first.
-    packed = F.shiftleft(F.least("lines", F.lit((1 << 23) - 1)), 40).bitwiseOR(F.col("place").bitwiseAND(F.lit((1 << 40) - 1)))
-    places = _shared_tokens(alike).groupBy("member").agg(F.sort_array(F.collect_list(packed), asc=False).alias("places"))
-    constant = F.filter("places", lambda p: F.shiftright(p, 40) >= F.col("lines"))
+    places = (_shared_tokens(alike).groupBy("member")
+              .agg(F.sort_array(F.collect_list(F.struct("lines", "place")), asc=False).alias("places")))
+    constant = F.filter("places", lambda p: p["lines"] >= F.col("lines"))
     return (alike.select("member", "line", "n").join(places, "member").where(F.size("places") >= least)
-            .withColumn("lines", F.shiftright(F.col("places")[least - 1], 40))
-            .select("line", F.xxhash64("n", F.array_sort(F.transform(
-                constant, lambda p: p.bitwiseAND(F.lit((1 << 40) - 1))))).alias("template")))
+            .withColumn("lines", F.col("places")[least - 1]["lines"])
+            .select("line", F.xxhash64("n", F.array_sort(F.transform(constant, lambda p: p["place"]))).alias("template")))
+
+
+def leaf_templates(lines: list[list[str]]) -> list[tuple[int, ...] | None]:
+    """The places of each line's constant tokens, for different lines of one leaf; None for a line without a template.
+
+    Ordinary sentences go first, so that their words don't count as a
+    template's.  Of the rest, a line's template keeps the tokens that as many
+    lines share as its last necessary one.
+    """
+    least = ceil(MIN_CONSTANT * len(lines[0]))
+
+    def shared(some: list[int]) -> dict[int, list[int]]:
+        counts = [Counter(column) for column in zip(*[lines[i] for i in some], strict=True)]
+        return {i: [c[t] for c, t in zip(counts, lines[i], strict=True)] for i in some}
+
+    alike = [i for i, counts in shared([*range(len(lines))]).items() if sum(c > 1 for c in counts) >= least]
+    found: list[tuple[int, ...] | None] = [None] * len(lines)
+    for i, counts in shared(alike).items():
+        last = sorted(counts, reverse=True)[least - 1]
+        if last > 1:
+            found[i] = tuple(at for at, c in enumerate(counts) if c >= last)
+    return found
+
+
+def line_templates(lines: DataFrame) -> DataFrame:
+    """``line`` and ``template`` of lines that differ from others of their leaf in variable fields only.
+
+    A leaf's lines are compared in one task as long as they have at most
+    ``LEAF_TOKENS`` tokens, as nearly all have; larger ones are dealt out by token.
+    """
+    sizes = lines.groupBy("leaf").agg(F.sum("n").alias("tokens_in_leaf")).checkpoint()
+    crowded = sizes.where(F.col("tokens_in_leaf") > LEAF_TOKENS).select("leaf")
+    groups = max(1, (sizes.agg(F.sum("tokens_in_leaf")).first()[0] or 0) // LEAF_TOKENS)
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for leaf, some in group.groupby("leaf"):
+            tokens = [t.split(" ") for t in some["tokens"]]
+            for line, own, places in zip(some["line"], tokens, leaf_templates(tokens), strict=True):
+                if places is not None:
+                    constant = " ".join([f"{at} {own[at]}" for at in places])
+                    out.append((line, _hash(f"{leaf} {constant}")))
+        return pd.DataFrame(out, columns=["line", "template"])
+
+    small = (lines.join(crowded, "leaf", "left_anti")
+             .select(F.pmod("leaf", F.lit(groups)).alias("group"), "leaf", "line", "tokens")
+             .groupBy("group").applyInPandas(compare, "line bigint, template bigint"))
+    return small.union(crowded_templates(lines.join(crowded, "leaf", "left_semi")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
