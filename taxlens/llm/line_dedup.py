@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import run_dir, shared_dir
 from .common import read_table
 
 #: Shorter lines, such as "Yes." or "Chapter 2", recur by chance and are kept.
@@ -221,7 +221,11 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
             out.append(("\n".join(kept), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_dropped"]).astype({"n_dropped": "int32"})
 
-    return (docs.select(F.struct("*").alias("row"), _document()).join(recurring_lines(docs), "doc", "left")
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "recurring_lines")
+    # Written first, so that Spark knows the size and sends a small list to the documents instead of moving them.
+    recurring_lines(docs).write.parquet(path)
+    drops = spark.read.schema("doc bigint, lines array<bigint>").parquet(path)
+    return (docs.select(F.struct("*").alias("row"), _document()).join(drops, "doc", "left")
             .select("row", cleaned("row.text", "lines").alias("c")).select("row", "c.*"))
 
 

@@ -57,20 +57,16 @@ HANDED_ON = 4_000_000
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
 
-def align(a: list[int], a_bytes: list[int], b: list[int], b_bytes: list[int]) -> list[tuple[int, list[int], list[int]]]:
-    """Cut two id lists over the same bytes into the smallest groups that cover equal ranges.
+def align(a_bytes: list[int], b_bytes: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """Cut two token lists over the same bytes into the smallest groups that cover equal ranges.
 
-    ``a_bytes`` and ``b_bytes`` are the tokens' lengths.  Returns each group's end
-    in bytes and its ids.
+    Takes the tokens' lengths.  Returns each group's end in bytes and how many
+    tokens of either list lie before it.
     """
-    ends_a = dict(zip(accumulate(a_bytes), range(1, len(a) + 1), strict=True))
-    ends_b = dict(zip(accumulate(b_bytes), range(1, len(b) + 1), strict=True))
-    groups, i, j = [], 0, 0
-    for end in sorted(ends_a.keys() & ends_b.keys()):
-        to_a, to_b = ends_a[end], ends_b[end]
-        groups.append((end, a[i:to_a], b[j:to_b]))
-        i, j = to_a, to_b
-    return groups
+    ends_a = dict(zip(accumulate(a_bytes), range(1, len(a_bytes) + 1), strict=True))
+    ends_b = dict(zip(accumulate(b_bytes), range(1, len(b_bytes) + 1), strict=True))
+    ends = sorted(ends_a.keys() & ends_b.keys())
+    return ends, [*map(ends_a.__getitem__, ends)], [*map(ends_b.__getitem__, ends)]
 
 
 def stretches(text: str) -> Iterator[list[str]]:
@@ -99,9 +95,7 @@ class Aligner:
 
         self.a, self.b = Tokenizer.from_str(file_a), SentencePieceProcessor(model_proto=file_b)
         self.a.encode_special_tokens = True
-        self.words = self.a.model
         letters, b = _byte_letters(), self.b
-        self.letters = {b: c for c, b in letters.items()}
         self.bytes_a = [bytes(letters[c] for c in t) if set(t) <= letters.keys() else t.encode()
                         for t in map(self.a.id_to_token, range(self.a.get_vocab_size()))]
         self.bytes_b = [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i)
@@ -122,22 +116,24 @@ class Aligner:
     def full(self) -> bool:
         return len(self.known) > REMEMBERED or self.chars > REMEMBERED_CHARS
 
-    def _encode_a(self, stretch: str) -> list[int]:
-        if stretch[1:].isalpha() and stretch[0] == " " and max(stretch) < "\u0180":
-            # A blank and letters are one word to the tokenizer, whose steps before the model can be left out.
-            return [t.id for t in self.words.tokenize(stretch.encode().decode("latin-1").translate(self.letters))]
-        return self.a.encode(stretch, add_special_tokens=False).ids
-
-    def _encode_b(self, some: list[str]) -> list[list[int]]:
-        # The tokenizer puts a blank before whatever it encodes, but not before nothing.
-        found = self.b.encode([s[1:] if s[0] == " " else "a" + s for s in some], num_threads=1)
-        return [(ids or [self.blank]) if s[0] == " " else ids[1:] for s, ids in zip(some, found, strict=True)]
+    def _encode(self, some: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of some stretches, one after the other, under both tokenizers."""
+        plain = [s for s in some if s[0] == " " and s[1:].isalpha()]
+        # Words behind blanks never join, so they are encoded as one text.
+        text = "".join(plain)
+        a = self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids if plain else []
+        b = self.b.encode(text[1:]) if plain else []
+        for s in some[len(plain):]:
+            a += self.a.encode(s, add_special_tokens=False).ids
+            # The second tokenizer puts a blank before whatever it encodes, but not before nothing.
+            b += (self.b.encode(s[1:]) or [self.blank]) if s[0] == " " else self.b.encode("a" + s)[1:]
+        return a, b
 
     def _learn(self, new: list[str]) -> None:
         """Encode new stretches and align them all at once, as if they were one text."""
-        a, b = [*map(self._encode_a, new)], self._encode_b(new)
-        raw, all_a, all_b = [s.encode() for s in new], [*chain(*a)], [*chain(*b)]
-        if not b"".join(raw) == b"".join([self.bytes_a[i] for i in all_a]) == b"".join([self.bytes_b[i] for i in all_b]):
+        new = sorted(new, key=lambda s: s[0] != " " or not s[1:].isalpha())
+        (a, b), raw = self._encode(new), [s.encode() for s in new]
+        if not b"".join(raw) == b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]):
             if len(new) > 1:
                 half = len(new) // 2
                 self._learn(new[:half])
@@ -145,15 +141,18 @@ class Aligner:
             else:
                 self.known[new[0]] = None
             return
-        found = align(all_a, [self.sizes_a[i] for i in all_a], all_b, [self.sizes_b[i] for i in all_b])
-        groups = [f"{','.join(map(str, x))}|{','.join(map(str, y))}" for _, x, y in found]
-        links = array("q", [x[-1] * PAIR + y[-1] for _, x, y in found]).tobytes()
-        after = {end: k for k, (end, _, _) in enumerate(found, 1)}
-        at = 0
-        for stretch, x, y, end in zip(new, a, b, accumulate(map(len, raw)), strict=True):
+        ends, to_a, to_b = align([self.sizes_a[i] for i in a], [self.sizes_b[i] for i in b])
+        text_a, text_b = [*map(str, a)], [*map(str, b)]
+        groups = [f"{text_a[i] if j - i == 1 else ','.join(text_a[i:j])}|{text_b[k] if m - k == 1 else ','.join(text_b[k:m])}"
+                  for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b, strict=False)]
+        links = array("q", [a[i - 1] * PAIR + b[j - 1] for i, j in zip(to_a, to_b, strict=True)]).tobytes()
+        after = dict(zip(ends, range(1, len(ends) + 1), strict=True))
+        at, at_a, at_b = 0, 0, 0
+        for stretch, end in zip(new, accumulate(map(len, raw)), strict=True):
             to = after[end]
-            self.known[stretch] = len(x), len(y), ";".join(groups[at:to]), links[8 * at:8 * to]
-            at = to
+            i, j = to_a[to - 1], to_b[to - 1]
+            self.known[stretch] = i - at_a, j - at_b, ";".join(groups[at:to]), links[8 * at:8 * to]
+            at, at_a, at_b = to, i, j
         self.chars += sum(map(len, new))
 
     def aligned(self, text: str) -> tuple[int, int, int, str, bytes]:
