@@ -23,7 +23,7 @@ from .operators import alerts as al_ops
 from .operators import companies as co_ops
 from .operators import payments as pay_ops
 from .operators import reports as rep_ops
-from .operators import arrears, risk
+from .operators import arrears, comparisons, risk
 from .operators import sectors as sec_ops
 from .operators import volatility as vol_ops
 from .plans import refresh
@@ -812,6 +812,21 @@ def taxpayer_history(spark: SparkSession, source_dir: str, warehouse: str | None
     return change.publish(change.loaded).read("taxpayer_history")
 
 
+# comparisons ------------------------------------------------------------------
+
+def alert_followup(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
+    """Which alerts of a period are new, continue or ended, and for how many months companies have been alerted."""
+    tb = _tables(spark, source_dir)
+    return comparisons.alert_followup(tb.company_alerts, tb.company_vs_sector, _period(tb.sector_benchmark, period))
+
+
+def sector_vs_economy(spark: SparkSession, source_dir: str, as_of: int | None = None) -> DataFrame:
+    """Effective rate and volatility of every sector over eight months, compared with the whole economy."""
+    tb = _tables(spark, source_dir)
+    as_of = _period(tb.sector_benchmark, as_of)
+    return comparisons.sector_vs_economy(tb.company_month, tb.sector_evolution(as_of), as_of)
+
+
 # streaming ------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str | None]:
