@@ -22,9 +22,9 @@ def money_text(c: Column | str) -> Column:
 
 
 def percent_text(fraction: Column | str) -> Column:
-    """A fraction as '12,34%'; null reads '0,00%'."""
+    """A fraction as '12,34%', from 1000 on without dots ('1234,50%'); null reads '0,00%'."""
     v = F.coalesce(_c(fraction).cast("double"), F.lit(0.0)) * 100
-    return F.concat(decimal_comma(v), F.lit("%"))
+    return F.concat(F.replace(decimal_comma(v), F.lit("."), F.lit("")), F.lit("%"))
 
 
 def code_label(code: Column | str, name: Column | str) -> Column:

@@ -23,7 +23,7 @@ from .operators import alerts as al_ops
 from .operators import companies as co_ops
 from .operators import payments as pay_ops
 from .operators import reports as rep_ops
-from .operators import arrears, comparisons, risk
+from .operators import arrears, comparisons, early_warning, risk
 from .operators import sectors as sec_ops
 from .operators import volatility as vol_ops
 from .plans import refresh
@@ -628,7 +628,9 @@ class RiskRun:
         self.cvs = cvs.checkpoint()
         self.algorithm = algorithm
         self.exclude_leaky = exclude_leaky
-        self.key = (spark.sparkContext.applicationId, source_dir, self.period, algorithm, exclude_leaky)
+        # With the state of the source files, so that a reload is not scored with the model of older data.
+        self.key = (spark.sparkContext.applicationId, str(refresh.raw_state(spark, source_dir)), self.period,
+                    algorithm, exclude_leaky)
         self.features = risk.risk_features(self.cvs, self.period, exclude_leaky=exclude_leaky)
         self.split = risk.stratified_split(self.features)
 
@@ -763,6 +765,36 @@ def risk_model_run(spark: SparkSession, source_dir: str, period: int | None = No
     return scored
 
 
+def early_warning_model(spark: SparkSession, source_dir: str, period: int | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Probability that a company will be risky in ``period``, learnt and computed from earlier months only.
+
+    Saves the fitted model and its metrics for the period.  When there is too
+    little to learn from, the reason is written to ``training_refused`` and
+    logged, and the result is empty.
+    """
+    tb = _tables(spark, source_dir)
+    period = period or tb.latest_filing_period()
+    out_dir = out_dir or run_dir(spark, f"early_warning_{period}")
+    shared_dir(spark)
+    write_table(tb.company_vs_sector.where(F.col("period") <= period), os.path.join(out_dir, "company_vs_sector"))
+    cvs = spark.read.parquet(os.path.join(out_dir, "company_vs_sector"))
+    features = early_warning.monthly_features(cvs, period).checkpoint()
+    try:
+        model = early_warning.fit(features)
+    except risk.TrainingRefused as refused:
+        logging.getLogger(__name__).warning("period %s: %s", period, refused)
+        write_table(spark.createDataFrame([(period, str(refused))], "period int, reason string"),
+                    os.path.join(out_dir, "training_refused"))
+        return spark.createDataFrame(
+            [], "company_id string, company_name string, sector string, label int, probability double")
+    model.write().overwrite().save(os.path.join(out_dir, "model"))
+    found = early_warning.forecast(model, features, cvs, period)
+    judged = found.where("label IS NOT NULL").withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    write_table(risk.classification_metrics(judged), os.path.join(out_dir, "classification_metrics"))
+    return found
+
+
 # monthly refresh ------------------------------------------------------------
 
 def monthly_refresh(spark: SparkSession, source_dir: str, period: int | None = None,
