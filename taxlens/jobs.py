@@ -31,7 +31,7 @@ from .plans import taxpayer_history as history
 from .plans.tables import Tables, latest_period
 from .session import run_dir, shared_dir
 from .sources import ingest as ing
-from .sources.sinks import export_csv, replace_partition, write_partitioned, write_table
+from .sources.sinks import export_csv, write_table
 from .sources.store import Change, TableStore
 
 
@@ -70,15 +70,14 @@ def _compared(spark: SparkSession, source_dir: str, period: int | None) -> tuple
 # ingest ---------------------------------------------------------------------
 
 def ingest_declarations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and de-duplicate raw declaration lines, write them partitioned by
+    """Validate and de-duplicate raw declaration lines, store them partitioned by
     period (replacing an earlier run's output) together with the quarantine,
-    and return the written clean table."""
+    and return the stored clean table."""
     tb = _tables(spark, source_dir)
-    out_dir = out_dir or run_dir(spark, "ingest_declarations")
-    write_partitioned(tb.all_lines, os.path.join(out_dir, "declaration_lines"))
-    write_table(ing.quarantine_declarations(tb.raw_declarations),
-                os.path.join(out_dir, "declaration_quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "declaration_lines")).select(*tb.all_lines.columns)
+    change = Change(spark, out_dir or run_dir(spark, "ingest_declarations"))
+    change.write("declaration_lines", tb.all_lines, "period")
+    change.write("declaration_quarantine", ing.quarantine_declarations(tb.raw_declarations))
+    return change.publish().read("declaration_lines")
 
 
 def quarantine_declarations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,34 +89,22 @@ def quarantine_declarations(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def ingest_payments(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and de-duplicate raw payments, write them partitioned by period
-    with their quarantine, and return the written clean table."""
+    """Validate and de-duplicate raw payments, store them partitioned by period
+    with their quarantine, and return the stored clean table."""
     tb = _tables(spark, source_dir)
-    out_dir = out_dir or run_dir(spark, "ingest_payments")
-    write_partitioned(tb.all_payments, os.path.join(out_dir, "payments"))
-    write_table(ing.quarantine_payments(tb.raw_payments), os.path.join(out_dir, "payment_quarantine"))
-    return spark.read.parquet(os.path.join(out_dir, "payments")).select(*tb.all_payments.columns)
+    change = Change(spark, out_dir or run_dir(spark, "ingest_payments"))
+    change.write("payments", tb.all_payments, "period")
+    change.write("payment_quarantine", ing.quarantine_payments(tb.raw_payments))
+    return change.publish().read("payments")
 
 
-def upsert_taxpayers(spark: SparkSession, source_dir: str, current_path: str | None = None) -> DataFrame:
-    """Merge the registry records into the current taxpayer table at
-    ``current_path`` (created when absent) and return the new table."""
-    tb = _tables(spark, source_dir)
-    current_path = current_path or os.path.join(run_dir(spark, "taxpayers"), "taxpayers")
-    current = _read_if_exists(spark, current_path)
-    merged = ing.upsert_taxpayers(tb.raw_taxpayers, tb.sectors, current)
-    if current is not None:
-        # Reading and replacing the same folder in one job is not allowed, so
-        # the merge is cut from its input with a reliable checkpoint first.
-        merged = merged.checkpoint()
-    write_table(merged, current_path)
-    return spark.read.parquet(current_path).select(*ing.TAXPAYER_COLUMNS)
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(jvm_path) else None
+def upsert_taxpayers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the registry records into the current taxpayer table stored in
+    ``warehouse`` (created when absent) and return the new table."""
+    tb, change = _tables(spark, source_dir), Change(spark, warehouse or run_dir(spark, "taxpayers"))
+    current = change.read("taxpayers") if "taxpayers" in change else None
+    change.write("taxpayers", ing.upsert_taxpayers(tb.raw_taxpayers, tb.sectors, current))
+    return change.publish().read("taxpayers")
 
 
 def ingest_quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,17 +119,18 @@ def ingest_quality_report(spark: SparkSession, source_dir: str, out_dir: str | N
 # builders -------------------------------------------------------------------
 
 def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """Write a derived table partitioned by period and return it read back."""
-    path = os.path.join(out_dir or run_dir(df.sparkSession, name), name)
-    write_partitioned(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    """Store a derived table partitioned by period, in place of an earlier one, and return it read back."""
+    change = Change(df.sparkSession, out_dir or run_dir(df.sparkSession, name))
+    change.write(name, df, "period")
+    return change.publish().read(name)
 
 
 def _written_as_of(df: DataFrame, as_of: int | None, name: str, out_dir: str | None) -> DataFrame:
-    """Write an evolution table's ``as_of`` partition and return it read back."""
-    path = os.path.join(out_dir or run_dir(df.sparkSession, name), name)
-    replace_partition(df, path, as_of, "as_of")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/as_of={as_of}")
+    """Store an evolution table's ``as_of`` partition and return it read back."""
+    change = Change(df.sparkSession, out_dir or run_dir(df.sparkSession, name))
+    written = change.write(name, df.withColumn("as_of", F.lit(as_of)), "as_of", only=[as_of])
+    change.publish()
+    return written.select(*df.columns)
 
 
 def build_company_month(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxlens import jobs
 from taxlens.__main__ import _value
 from taxlens.operators import risk
 from taxlens.plans.refresh import monthly_refresh
-from taxlens.sources.sinks import replace_partition
+from taxlens.sources.store import Change, TableStore
 from taxlens.streaming import upserts
 
 from .duck import rows_of
@@ -18,10 +19,28 @@ from .duck import rows_of
 
 def test_an_empty_result_replaces_the_old_partition(spark, scratch):
     rows = spark.createDataFrame([(202501, "a"), (202502, "b")], "period int, company_id string")
-    for p in (202501, 202502):
-        replace_partition(rows.where(F.col("period") == p), scratch, p)
-    replace_partition(rows.where("false"), scratch, 202502)
-    assert [(r["period"], r["company_id"]) for r in spark.read.parquet(scratch).collect()] == [(202501, "a")]
+    for df, periods in ((rows, None), (rows.where("false"), [202502])):
+        change = Change(spark, scratch)
+        change.write("t", df, "period", periods)
+        change.publish()
+    assert [tuple(r) for r in TableStore(spark, scratch).read("t").collect()] == [(202501, "a")]
+
+
+def test_of_two_changes_at_once_only_one_is_published(spark, scratch):
+    rows = spark.createDataFrame([(202501, "a")], "period int, company_id string")
+    first, second = Change(spark, scratch), Change(spark, scratch)
+    first.write("t", rows, "period")
+    second.write("t", rows.where("false"), "period")
+    first.publish()
+    with pytest.raises(RuntimeError, match="another job"):
+        second.publish()
+    assert TableStore(spark, scratch).read("t").count() == 1
+
+
+def test_a_rebuilt_table_loses_periods_that_left_the_source(spark, sf0001, scratch):
+    assert jobs.build_payments_month(spark, sf0001, f"{scratch}/out").where("period = 202506").count() > 0
+    source = _copy(spark, sf0001, os.path.join(scratch, "raw"), payments=lambda df: df.where("period < 202506"))
+    assert jobs.build_payments_month(spark, source, f"{scratch}/out").where("period = 202506").count() == 0
 
 
 def _copy(spark, source_dir, target, **changed):
