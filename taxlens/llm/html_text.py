@@ -12,6 +12,7 @@ page's article is never taken for template, however often it is quoted.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,8 +26,12 @@ from .common import read_table
 #: Different pages of a host on which a subtree must occur to be a template.
 MIN_PAGES = 5
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.S)
-ATTRIBUTE = re.compile(r"([\w:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+#: A comment, a tag or text.  Outside quotes a tag ends before the next one, so that unclosed tags cost no long search.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+|[^<>]*+)>"
+                   r"|<[!?][^>]*+(?:>|\Z)|([^<]+|<)", re.S)
+ATTRIBUTE = re.compile(r"(?<![\w:-])([\w:-]++)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+#: Elements open at once; deeper ones stand beside each other, as in browsers.
+MAX_DEPTH = 512
 #: Elements whose content is not markup.
 RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "noscript", "iframe", "template")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,15 +47,21 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 NEVER_TEXT = {"head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button",
               "select", "textarea", "dialog", "menu", "svg"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu"}
+#: Elements that a form around the whole page holds.
+STRUCTURE = {"article", "main", "header", "footer", "nav", "h1"}
 #: Words that name something other than the article, and those that may stand beside them in one class name or id.
+COMMENTS = r"comments?|disqus|reply|replies|respond"
 OTHER = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
-    r"subscribe|signup|login|comments?|disqus|replies|respond|sidebar|side-?bar|widget\w*|menu|nav|navbar|navigation|"
+    rf"(?:{COMMENTS}|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|"
+    r"subscribe|signup|login|sidebar|side-?bar|widget\w*|menu|nav|navbar|navigation|"
     r"breadcrumbs?|footer|header|masthead|related|recommended|share|sharing|social|pagination|pager|skip-link|search)")
 BESIDE = (
     r"(?:site|page|main|post|top|bottom|left|right|primary|secondary|global|box|bar|list|wrap|wrapper|container|area|section|"
-    r"block|links?|posts|articles|items?|buttons?|form|inner|outer|\d+)")
+    r"block|links?|posts|articles|items?|buttons?|form|inner|outer|body|text|content|thread|\d+)")
 PURPOSE = re.compile(rf"(?:{BESIDE}[_-]+)*{OTHER}(?:[_-]+(?:{OTHER}|{BESIDE}))*", re.I)
+#: Names of readers' comments, and names that say enough even of a page's longest element.
+COMMENT = re.compile(rf"(?:^|[_-])(?:{COMMENTS})(?:$|[_-])", re.I)
+ANY_SIZE = re.compile(rf"(?:^|[_-])(?:{COMMENTS}|sidebar|side-bar|menu|nav|navbar|navigation|footer|cookies?|consent)(?:$|[_-])", re.I)
 
 
 @dataclass
@@ -68,6 +79,12 @@ def parse(html: str) -> Element:
     """The page's tree; unclosed and misplaced tags are mended as browsers do in common cases."""
     root = Element("html")
     stack, at = [root], 0
+    opened: Counter[str] = Counter()
+
+    def close(first: int) -> None:
+        opened.subtract(e.tag for e in stack[first:])
+        del stack[first:]
+
     while m := TOKEN.match(html, at):
         at = m.end()
         closing, tag, attributes, text = m.groups()
@@ -77,18 +94,18 @@ def parse(html: str) -> Element:
             continue
         elif closing:
             tag = tag.lower()
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1 if opened[tag] else 0, 0, -1):
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i].tag in BLOCK and tag not in BLOCK:
                     break
         else:
             tag = tag.lower()
             stops = CLOSES.get(tag, ({"p"}, {"td", "th", "button"}) if tag in BLOCK else (set(), set()))
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1 if any(opened[t] for t in stops[0]) else 0, 0, -1):
                 if stack[i].tag in stops[0]:
-                    del stack[i:]
+                    close(i)
                     break
                 if stack[i].tag in stops[1] or (stack[i].tag in BLOCK and not stops[1]):
                     break
@@ -97,8 +114,9 @@ def parse(html: str) -> Element:
             if tag in RAW:
                 end = RAW[tag].search(html, at)
                 at = end.end() if end else len(html)
-            elif tag not in VOID and not attributes.endswith("/"):
+            elif tag not in VOID and not attributes.endswith("/") and len(stack) < MAX_DEPTH:
                 stack.append(element)
+                opened[tag] += 1
     return root
 
 
@@ -130,8 +148,7 @@ def deletable(html: str | None) -> tuple[int, list[int]]:
 
     order = hash_subtrees(parse(html or ""))
     content = xxh64_intdigest(_text(order, frozenset()).encode("utf-8", "replace")) >> 1
-    article, inside = _article(order), set()
-    todo = [article] if article else []
+    todo, inside = _articles(order[-1]), set()
     while todo:
         e = todo.pop()
         todo += [c for c in e.children if isinstance(c, Element)]
@@ -140,27 +157,53 @@ def deletable(html: str | None) -> tuple[int, list[int]]:
     return content, list({e.hash for e in order if e.tag in BLOCK and e.chars and id(e) not in inside})
 
 
-def _named_otherwise(e: Element, in_article: bool, chars: int) -> bool:
+def _holds(e: Element, tags: set[str]) -> bool:
+    """Whether an element with one of ``tags`` lies inside ``e``."""
+    todo = [e]
+    while todo:
+        inner = [c for c in todo.pop().children if isinstance(c, Element)]
+        if any(c.tag in tags for c in inner):
+            return True
+        todo += inner
+    return False
+
+
+def _named_otherwise(e: Element, in_article: bool, chars: int, any_size: re.Pattern | None = ANY_SIZE) -> bool:
     """Whether the element's tag, role, class or id says that it is not main text.
 
-    Ids of prose are often made from its words, and a name says little about
-    an element that holds most of the page's ``chars``: neither counts.
+    Ids of prose are often made from its words and don't count.  Most names
+    say little about an element that holds over half of the page's ``chars``;
+    those that ``any_size`` finds hold for every element.  A form around the
+    whole page is no form.
     """
+    if e.tag == "form" and _holds(e, STRUCTURE if any_size else STRUCTURE | {"p"}):
+        return False
     if e.tag in NEVER_TEXT or e.tag == "header" and not in_article:
         return True
-    if not e.attributes or e.tag in ("html", "body", "main", "article"):
+    if not e.attributes or e.tag in ("html", "body", "main"):
         return False
     named = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(e.attributes)}
     names = named.get("class", "").split() + ([] if e.tag in PROSE else [named.get("id", "").strip()])
+    names = [n for n in names if PURPOSE.fullmatch(n)]
+    if e.tag == "article":
+        return any(map(COMMENT.search, names))
     return (named.get("role", "").lower() in ROLES or named.get("aria-hidden") == "true"
-            or 2 * e.chars <= chars and any(map(PURPOSE.fullmatch, names))
+            or bool(names) and (2 * e.chars <= chars or any_size is not None and any(map(any_size.search, names)))
             or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", ATTRIBUTE.sub(" ", e.attributes))))
 
 
-def _article(order: list[Element]) -> Element | None:
-    """The article or main element with the most text, if the page has one."""
-    marked = [e for e in order if e.tag in ("article", "main") or 'articleBody"' in e.attributes or 'role="main"' in e.attributes]
-    return max(marked, key=lambda e: (e.chars, e.tag == "article"), default=None)
+def _articles(root: Element) -> list[Element]:
+    """The page's outermost article and main elements with text, in page order; comments and teasers are none."""
+    found, todo = [], [root]
+    while todo:
+        e = todo.pop()
+        if not e.chars or e is not root and _named_otherwise(e, True, root.chars, COMMENT):
+            continue
+        if e.tag in ("article", "main") or 'articleBody"' in e.attributes or 'role="main"' in e.attributes:
+            found.append(e)
+        else:
+            todo += [c for c in reversed(e.children) if isinstance(c, Element)]
+    return found
 
 
 def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset()) -> str:
@@ -169,8 +212,15 @@ def main_text(html: str | None, templates: frozenset[int] | set[int] = frozenset
 
 
 def _text(order: list[Element], templates: frozenset[int] | set[int]) -> str:
-    article = _article(order)
-    top = article or order[-1]
+    articles = _articles(order[-1])
+    tops = articles or order[-1:]
+    # Where names leave nothing of a page, its bulk is the text whatever it is called.
+    return next(filter(None, ("\n\n".join(b for top in tops for b in _blocks(top, bool(articles), templates, any_size))
+                              for any_size in (ANY_SIZE, None))), "")
+
+
+def _blocks(top: Element, in_article: bool, templates: frozenset[int] | set[int], any_size: re.Pattern | None) -> list[str]:
+    """Texts of the blocks of ``top`` in page order."""
     blocks, run = [], []
 
     def end_block() -> None:
@@ -187,12 +237,12 @@ def _text(order: list[Element], templates: frozenset[int] | set[int]) -> str:
             run.append(x)
         elif x.tag == "br":
             run.append(" ")
-        elif x is top or not (_named_otherwise(x, article is not None, top.chars) or (
-                x.hash in templates and not (article and (x.tag in PROSE or x.tag not in BLOCK)))):
+        elif x is top or not (_named_otherwise(x, in_article, top.chars, any_size) or (
+                x.hash in templates and not (in_article and (x.tag in PROSE or x.tag not in BLOCK)))):
             ends = [None] if x.tag in BLOCK else []
             todo += ends + x.children[::-1] + ends
     end_block()
-    return "\n\n".join(blocks)
+    return blocks
 
 
 def _host(url: str) -> Column:

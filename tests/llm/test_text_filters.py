@@ -1,6 +1,7 @@
 """Line removal, quality rules, benchmark search and page extraction on small rows."""
 
 import random
+import time
 
 from taxlens.llm import decontamination, html_text, line_dedup, pii, quality_rules
 
@@ -160,3 +161,28 @@ def test_each_pass_over_the_benchmark_adds_its_items(spark, documents, monkeypat
     leaks = sorted([x["item_id"] for x in r["leaks"]] for r in found.collect())
     assert leaks == [[], [0, 4], [0, 4]] and sent == [2, 2, 1]
     assert "ArrowEvalPython" not in found._jdf.queryExecution().toString()
+
+
+def test_comments_and_sidebars_leave_at_any_size():
+    # Readers' comments are made up for this test.
+    text, long = "The article itself is short.", "A reader wrote far more than the article has. " * 9
+    assert html_text.main_text(f'<article><p>{text}</p><section class="comments"><p>{long}</p></section></article>') == text
+    assert html_text.main_text(f'<article><p>{text}</p></article><article class="comment-body"><p>{long}</p></article>') == text
+    assert html_text.main_text(f'<div><p>{text}</p></div><div class="sidebar"><p>{long}</p></div>') == text
+    assert html_text.main_text(f'<div class="right-sidebar"><p>{text}</p></div><footer>Imprint</footer>') == text
+
+
+def test_all_articles_and_pages_inside_a_form_stay():
+    assert html_text.main_text("<div><article><p>One</p></article><article><p>Number two</p></article></div>") == "One\n\nNumber two"
+    assert html_text.main_text("<body><form><nav>Menu</nav><div><p>Whole page</p><select><option>a</select></div></form>") == "Whole page"
+    assert html_text.main_text("<form><p>Whole page</p><button>Send</button></form>") == "Whole page"
+    assert html_text.main_text("<p>Text</p><form><p>Your name</p><input></form>") == "Text"
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    n = 100_000
+    for page in ("<a " * n, "<!a" * n, "<div>" * n + "</section>" * n, "<i>" * n + "<p>" * n, f"<p {'a' * n}>x", '<a "' * n):
+        html_text.main_text(page)
+    assert time.process_time() - start < 30
+    assert html_text.main_text("<p title=it's>Text</p>") == "Text"
