@@ -8,6 +8,9 @@ that differ by an insertion fall into step again.  Locality-sensitive hashing
 then samples a few places of the walk, many times over.  Windows as long as an
 item meet the items that share a sample, and each such pair is verified by
 its exact edit distance.
+
+After many edits two walks are rarely in step, so a long item is searched for
+by its parts: one of them at least has no more than its share of the edits.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ from .common import read_table
 
 #: Share of an item's words that may be inserted, deleted or changed.
 MAX_EDITS = 0.2
-#: Places sampled at once, samples taken of each walk, and walks.  Of items at the greatest distance 95 in 100 are met.
+#: Longest part of an item that is searched for as a whole, in words.
+MAX_WINDOW = 20
+#: Places sampled at once, samples taken of each walk, and walks.  Of items at the greatest distance over 90 in 100 are met.
 SAMPLED = 4
 SAMPLES = 8
 WALKS = 5
@@ -86,16 +91,19 @@ class Benchmark:
                       for i, t in items if (ws := words(t))]
         by_width = defaultdict(list)
         for k, (_, ws) in enumerate(self.items):
-            by_width[len(ws)].append(k)
-        #: Per item length: the items' word triples, and items by sample key.
-        self.found: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
-        for width, ks in by_width.items():
-            table = defaultdict(list)
+            n = -(-len(ws) // MAX_WINDOW)
+            cuts = [i * len(ws) // n for i in range(n + 1)]
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                by_width[b - a].append((k, a))
+        #: Per window length: word triples of the items' parts, and parts (item and place there) by sample key.
+        self.found: dict[int, tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}
+        for width, parts in by_width.items():
+            table, own = defaultdict(list), np.stack([self.items[k][1][a:a + width] for k, a in parts])
             for walk in range(WALKS):
-                for k, keys in zip(ks, walk_samples(np.stack([self.items[k][1] for k in ks]), walk).tolist(), strict=True):
+                for part, keys in zip(parts, walk_samples(own, walk).tolist(), strict=True):
                     for key in keys:
-                        table[key].append(k)
-            self.found[width] = np.unique(np.concatenate([self._grams(self.items[k][1]) for k in ks])), dict(table)
+                        table[key].append(part)
+            self.found[width] = np.unique(np.concatenate([self._grams(ws) for ws in own])), dict(table)
         self.grams = np.unique(np.concatenate([g for g, _ in self.found.values()] or [np.empty(0, np.uint64)]))
 
     @staticmethod
@@ -109,7 +117,7 @@ class Benchmark:
         """Per text the items it holds: ``item_id``, ``word`` (where the stretch ends) and ``edits``.
 
         All texts are searched as one array.  The gap after each is as wide as
-        the longest item, so no window reaches the next text.  Windows
+        the longest window, so none reaches the next text.  Windows
         with too few of the items' word triples for the allowed edits are
         passed over: each edit breaks at most three triples.
         """
@@ -142,19 +150,25 @@ class Benchmark:
                 for walk in range(WALKS):
                     keys = walk_samples(windows, walk)
                     for i, j in np.argwhere(np.isin(keys, keys_of_items)).tolist():
-                        pairs.update((k, int(some[i])) for k in table[int(keys[i, j])])
+                        pairs.update((k, int(some[i]) - a, int(some[i])) for k, a in table[int(keys[i, j])])
+        # Places where an item may lie; those that overlap are verified at once.
+        areas: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
+        for k, start, seen in sorted(pairs):
+            size, d = len(self.items[k][1]), int(np.searchsorted(ends, seen, "right"))
+            slack = 2 * int(size * self.max_edits)
+            lo, hi = max(int(ends[d - 1]) if d else 0, start - slack), min(int(ends[d]) - gap, start + size + slack)
+            known = areas[d, k]
+            if known and lo <= known[-1][1]:
+                known[-1][1] = max(known[-1][1], hi)
+            else:
+                known.append([lo, hi])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for k, start in sorted(pairs):
-            item = self.items[k][1]
-            edits = int(len(item) * self.max_edits)
-            d = int(np.searchsorted(ends, start, "right"))
-            first = int(ends[d - 1]) if d else 0
-            if best.get((d, k), (1, 0))[0] == 0:
-                continue
-            lo = max(first, start - edits)
-            distance, end = best_match(item, text[lo:min(int(ends[d]) - gap, start + len(item) + edits)])
-            if distance <= edits:
-                best[d, k] = min(best.get((d, k), (distance, lo + end - first)), (distance, lo + end - first))
+        for (d, k), places in areas.items():
+            item, first = self.items[k][1], int(ends[d - 1]) if d else 0
+            distance, end = min((distance, lo + end - first) for lo, hi in places
+                                for distance, end in [best_match(item, text[lo:hi])])
+            if distance <= int(len(item) * self.max_edits):
+                best[d, k] = distance, end
         for (d, k), (distance, end) in sorted(best.items()):
             out[d].append({"item_id": self.items[k][0], "word": end, "edits": distance})
         return out

@@ -11,6 +11,7 @@ with the corpus, not in size, and equal documents spread over all of them.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,8 +23,8 @@ from .common import word_encoder, read_table, tokenizer_json
 
 CAPACITY = 4096
 END_ID = 2
-#: Documents a group has on average.
-GROUP_DOCUMENTS = 10_000
+#: Pieces a group has on average, where a token has four bytes of text.
+GROUP_PIECES = 10_000
 #: Sequence ids are a group's number times this plus the number in the group.
 IDS_PER_GROUP = 1 << 32
 
@@ -54,24 +55,31 @@ def first_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
 
 def pieces(docs: DataFrame, tokenizer: str, groups: int, capacity: int = CAPACITY, end_id: int = END_ID,
            seed: int = 0) -> DataFrame:
-    """Every document's pieces of at most ``capacity`` ids with a random ``group``."""
+    """Every document's pieces of at most ``capacity`` ids with a random ``group``.
+
+    The group is a hash of the piece, so a task that runs again deals alike in
+    whatever order it reads its rows.  Repeats of a row are told apart by number.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
+        from xxhash import xxh64_intdigest
 
         encoder, end = word_encoder(sent.value), end_id.to_bytes(4, "little")
-        deal = np.random.default_rng((seed, TaskContext.get().partitionId()))
+        task, repeats = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            rows = []
+            rows, dealt = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.encode(text) + end
                 total = len(ids) // 4
+                row = xxh64_intdigest(f"{doc_id},{seed},{task},{zlib.crc32(ids)}")
+                repeats[row] += 1
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), total))
+                    dealt.append(xxh64_intdigest(f"{row},{repeats[row]},{start}") % groups)
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"), group=deal.integers(groups, size=len(out)))
+            yield out.assign(doc_id=out["doc_id"].astype("Int64"), group=pd.Series(dealt, dtype="int64"))
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES + ", group bigint")
 
@@ -96,7 +104,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     ``offset``.  A null or empty text is a piece with the end id alone.
     Repeated rows are packed each on their own; an empty table gives no pieces.
     """
-    groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
+    size = docs.agg(F.sum(1 + F.coalesce(F.octet_length("text"), F.lit(0)) / (4 * capacity)).alias("pieces")).first()
+    groups = max(1, round((size["pieces"] or 0) / GROUP_PIECES))
     return pack(pieces(docs, tokenizer, groups, capacity, end_id), capacity)
 
 

@@ -130,4 +130,5 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def adaptive_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text counts and whether the adaptive rules keep it."""
-    return judge(read_table(spark, source_dir, "documents"))
+    return judge(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source")

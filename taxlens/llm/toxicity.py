@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from .common import read_table
 
-#: Most labelled documents that training uses, and the longest one in characters.
+#: Most labelled documents that training uses.
 MAX_LABELLED = 12_000
-MAX_TRAINING_CHARS = 20_000
 #: Words and beginnings of words the model may weigh, and documents each must occur in.
 MAX_FEATURES = 20_000
 MIN_DOCUMENTS = 4
@@ -118,7 +117,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= MAX_TRAINING_CHARS)
+    rows = (docs.select("doc_id", "text").where("text IS NOT NULL")
             .join(F.broadcast(chosen), "doc_id").select("text", "toxic").limit(2 * MAX_LABELLED).toPandas())
     y = rows["toxic"].to_numpy(float)
     return fit(rows["text"].tolist(), y) if y.any() else ToxicityModel()

@@ -3,6 +3,8 @@
 import random
 import time
 
+import numpy as np
+
 from taxlens.llm import decontamination, html_text, line_dedup, pii, quality_rules
 
 
@@ -186,3 +188,24 @@ def test_broken_pages_take_linear_time():
         html_text.main_text(page)
     assert time.process_time() - start < 30
     assert html_text.main_text("<p title=it's>Text</p>") == "Text"
+
+
+def test_edited_items_of_any_length_are_found():
+    rng = random.Random(10)
+    for width in (10, 20, 21, 50, 100):
+        items = [(i, sentence(rng, width)) for i in range(30)]
+        benchmark = decontamination.Benchmark(items)
+        for kind in ("change", "insert", "delete"):
+            texts = []
+            for _, item in items:
+                ws = item.split()
+                for at in rng.sample(range(width), width // 5):
+                    ws[at] = {"change": "new", "insert": f"{ws[at]} new", "delete": ""}[kind]
+                texts.append(f"{sentence(rng, 60)} {' '.join(ws)} {sentence(rng, 60)}")
+            found = benchmark.search(texts)
+            for i, text in enumerate(texts):
+                # The exhaustive search looks at every stretch of the text.
+                numbers = np.array([benchmark.numbers.get(w, -1) for w in decontamination.words(text)])
+                edits, end = decontamination.best_match(benchmark.items[i][1], numbers)
+                assert found[i] in ([], [{"item_id": i, "word": end, "edits": edits}])
+            assert sum(map(bool, found)) >= 27, (width, kind)
