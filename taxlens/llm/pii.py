@@ -22,26 +22,38 @@ PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{L}\p{N}]|\.\d)"
 SECRET = r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 CARD = r"\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+#: Numbers without a country code: an area code in brackets, one that starts with 0, or groups of 3, 3 and 4 digits.
+NATIONAL = (r"(?:\(\d{2,5}\) ?\d{3,4}[ -]?\d{3,4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4})"
+            r"(?![ .-]?\d|\p{L})")
+#: Access keys with a fixed beginning.
+ACCESS_KEY = r"(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36})(?![\p{L}\p{N}])"
 #: Given names by script and gender: they tell a name from other capitalised words, and serve as surrogates.
 GIVEN_NAMES = {
-    ("latin", "f"): "alice anna barbara carla carmen caroline claire clara elena elisabeth emily emma eva greta helen "
-                    "ingrid isabel jane julia karin laura linda lucia maria marie martha monika nina olivia paula "
-                    "petra rosa sarah sofia sophie susan teresa ursula",
-    ("latin", "m"): "adam albert alexander andreas antonio arthur carlos charles daniel david diego edward felix "
-                    "francisco frank george hans henry hugo jacques james jean john jorge joseph juan karl louis luis "
-                    "manuel marco martin michael miguel oliver oscar paul pedro peter philip pierre robert simon "
-                    "stefan thomas victor walter william",
+    ("latin", "f"): "aisha alice anna barbara carla carmen caroline claire clara elena elisabeth elizabeth emily emma eva "
+                    "fatima greta hannah helen ingrid isabel jane jennifer jessica julia karen karin laura linda lisa "
+                    "lucia maria marie martha mary monika nina olivia paula petra rosa sarah sofia sophie susan teresa "
+                    "ursula",
+    ("latin", "m"): "adam ahmed albert alexander ali andreas andrew anthony antonio arthur brian carlos charles christian "
+                    "daniel david diego edward felix francisco frank george hans henry hugo ivan jacques james jean "
+                    "john jorge josé joseph juan karl kevin louis luis manuel marco mark martin matthew michael miguel "
+                    "mohammed oliver omar oscar paul pedro peter philip pierre richard robert simon stefan steven "
+                    "thomas victor walter william",
     ("cyrillic", "f"): "анна вера галина елена ирина мария наталья ольга светлана татьяна",
     ("cyrillic", "m"): "алексей андрей борис виктор дмитрий иван михаил николай павел сергей",
 }
 GIVEN = [n for names in GIVEN_NAMES.values() for n in names.split()]
-#: One or more given names and a surname.
-NAME = (rf"(?:(?:(?:{'|'.join(map(str.title, GIVEN))}) )+\p{{Lu}}\p{{Ll}}+|"
+#: Small words between given name and surname.
+PARTICLES = "van von der den de del della di da dos la le ter zu bin el al".split()
+#: A capitalised word, also one such as McDonald, O'Brien or Anna-Lena.
+CAPITALISED = r"(?:\p{Lu}\p{Ll}*['’-]?){0,3}\p{Lu}\p{Ll}+"
+#: One or more given names, perhaps with initials and small words, and a surname.
+NAME = (rf"(?:(?:(?:{'|'.join(map(str.title, GIVEN))})(?:-\p{{Lu}}\p{{Ll}}+)? )+(?:\p{{Lu}}\. ){{0,3}}"
+        rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}{CAPITALISED}|"
         rf"(?:(?:{'|'.join(map(str.upper, GIVEN))}) )+\p{{Lu}}{{2,}})(?![\p{{L}}\p{{N}}])")
 #: A capitalised word, which may be one name of a person whom the text names in full elsewhere.
-SINGLE = r"(?:\p{Lu}\p{Ll}+|\p{Lu}{2,})(?![\p{L}\p{N}])"
+SINGLE = rf"(?:{CAPITALISED}|\p{{Lu}}{{2,}})(?![\p{{L}}\p{{N}}])"
 #: An entity starts where a word does.
-ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join([EMAIL, PHONE, ADDRESS, SECRET, CARD, NAME]) + ")"
+ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join([EMAIL, PHONE, ADDRESS, SECRET, CARD, NATIONAL, ACCESS_KEY, NAME]) + ")"
 ENTITY_OR_SINGLE = ENTITY[:-1] + f"|{SINGLE})"
 
 SYLLABLES = {"latin": "ba de fi go ka le mi no pa re si to va we ri lo".split(),
@@ -55,14 +67,15 @@ DIGITS = "[^0-9]"
 
 def kind(mention: Column) -> Column:
     """Type of an entity as found in a text; null for capitalised words that are not a name."""
-    given = F.lower(F.substring_index(mention, " ", 1))
+    given = F.lower(F.regexp_extract(mention, r"^\p{L}+", 0))
     name = None
     for (script, gender), names in GIVEN_NAMES.items():
         found = given.isin(names.split())
         name = (F if name is None else name).when(found, f"name/{script}/{gender}")
-    return (F.when(mention.contains("@"), "email").when(mention.startswith("+"), "phone")
+    return (F.when(mention.contains("@"), "email").when(mention.rlike("^[+(]"), "phone")
             .when(mention.rlike(rf"^{ADDRESS}$"), "address").when(mention.rlike("^[0-9a-fA-F]{32,}$"), "secret")
-            .when(mention.rlike("^[0-9]"), "card").otherwise(name))
+            .when(mention.rlike(f"^{ACCESS_KEY}$"), "key").when(mention.rlike(f"^{NATIONAL}$"), "phone")
+            .when(mention.rlike("^[0-9]"), "card").otherwise(F.when(mention.contains(" "), name)))
 
 
 def normal(mention: Column, kind: Column) -> Column:
@@ -116,6 +129,7 @@ def surrogate(kind: Column, normal: Column, draw: Column, key: str) -> Column:
     return (F.when(kind == "email", email).when(kind == "address", address)
             .when(kind == "phone", F.concat(F.substring(normal, 1, 1), F.substring(_digits(own), F.lit(1), n - 1)))
             .when(kind == "card", F.substring(_digits(own), F.lit(1), n))
+            .when(kind == "key", F.concat(F.substring(normal, 1, 4), F.substring(own, F.lit(1), n - 4)))
             .when(kind == "secret", F.substring(own, F.lit(1), n)).otherwise(name))
 
 
@@ -161,9 +175,9 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     surrogates = distinct_surrogates(links.select("kind", "normal").distinct(), key)
     whole = F.array(F.struct(F.concat_ws("|", "kind", "normal").alias("key"), F.col("surrogate").alias("value")))
     words = F.split("normal", " ")
-    singles = F.transform(words, lambda w, i: F.struct(
+    singles = F.transform(F.filter(words, lambda w: ~w.isin(PARTICLES)), lambda w: F.struct(
         F.concat(F.lit("single|"), w).alias("key"),
-        F.split("surrogate", " ")[F.when(i == F.size(words) - 1, 1).otherwise(0)].alias("value")))
+        F.split("surrogate", " ")[F.when(w == F.element_at(words, -1), 1).otherwise(0)].alias("value")))
     entries = F.when(F.col("kind").startswith("name"), F.concat(whole, singles)).otherwise(whole)
     # One map per document, of its own entities only; texts without one are not searched again.
     # Of two people who share a name, the first surrogate stands for it.

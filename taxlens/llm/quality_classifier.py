@@ -137,7 +137,9 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         return rows.select(content("text").alias("c"), *columns[1:], *more).limit(most).toPandas()
 
     known = features(docs.select("doc_id", *columns).join(F.broadcast(chosen), "doc_id"), 2 * MAX_LABELLED, "quality")
-    pool = features(docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0), 2 * UNLABELLED)
+    # Labelled documents stay out of the pool, or those held out below would take part in training.
+    some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
+    pool = features(some.join(F.broadcast(chosen), "doc_id", "left_anti"), 2 * UNLABELLED)
     y = known["quality"].to_numpy(float)
     if len(set(y)) < 2:
         return None

@@ -70,3 +70,19 @@ def test_pipeline_packs_what_the_stages_keep(spark, sf0001):
     assert 0.5 * docs.count() < len(kept) <= docs.count()
     assert found.groupby("sequence_id")["length"].sum().max() <= 4096
     assert (found.groupby("doc_id")["length"].sum() >= found.groupby("doc_id")["doc_tokens"].max()).all()
+
+
+def test_names_numbers_and_keys_of_many_forms_are_replaced(documents):
+    # People, numbers and the key are made up for this test.
+    private = ["John McDonald", "Maria van der Berg", "John O'Brien", "José García", "John F. Kendrick", "Anna-Lena Schmidt",
+               "Kevin Smith", "Mohammed Ali", "(555) 123-4567", "030 1234567", "555-123-4567", "AKIA" + "ABCDEFGH12345678"]
+    rows = [(i, f"We asked {p} about it.") for i, p in enumerate(private)] + [(99, "In May 2020 Berlin had 030-12 of them.")]
+    rows.append((100, "John McDonald left. McDonald's car stayed."))
+    found = {r["row"]["doc_id"]: r for r in pii.pseudonymize(documents(rows), "k").collect()}
+    for i, p in enumerate(private):
+        text = found[i]["text"]
+        assert found[i]["n_replaced"] == 1 and text.startswith("We asked ") and text.endswith(" about it.")
+        # The given name of a surrogate may be the same by chance.
+        assert p not in text and p.split()[-1] not in text
+    assert found[99]["text"] == rows[-2][1]
+    assert "McDonald" not in found[100]["text"] and found[100]["text"].endswith("'s car stayed.")
