@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -73,10 +74,13 @@ def walk_samples(windows: np.ndarray, walk: int) -> np.ndarray:
 def best_match(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Least edit distance from ``item`` to any stretch of ``text``, and where that stretch ends."""
     steps = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, w in enumerate(item, 1):
-        new = np.r_[i, np.minimum(row[1:] + 1, row[:-1] + (text != w))]
-        row = np.minimum.accumulate(new - steps) + steps
+    row, new = np.zeros(len(text) + 1, np.int64), np.empty(len(text) + 1, np.int64)
+    for i, w in enumerate(item.tolist(), 1):
+        new[0] = i
+        np.minimum(row[1:] + 1, row[:-1] + (text != w), out=new[1:])
+        new -= steps
+        np.minimum.accumulate(new, out=row)
+        row += steps
     end = int(row.argmin())
     return int(row[end]), end
 
@@ -124,7 +128,8 @@ class Benchmark:
         get, parts, ends = self.numbers.get, [], []
         gap = max([GRAM, *self.found])
         for t in texts:
-            parts += [get(w, -1) for w in words(t)] + [-2] * gap
+            parts += map(get, words(t), repeat(-1))
+            parts += [-2] * gap
             ends.append(len(parts))
         text, ends = np.array(parts, np.int64), np.array(ends, np.int64)
         out: list[list[dict]] = [[] for _ in texts]
