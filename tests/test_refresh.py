@@ -124,6 +124,11 @@ def test_late_data_updates_only_what_it_affects(spark, sf0001, scratch):
     assert rewritten("company_vs_sector") == {202412, 202503}
     assert rewritten("company_alerts") == {202412, *range(202501, 202507)}
     assert all(p >= 202503 for p in rewritten("payments_month"))
+    # Late lines are added; the files that hold the earlier ones stay in use.
+    old, new = (s.tables["declaration_lines"]["parts"] for s in (before, after))
+    assert new["202412"].startswith(f"{old['202412']},") and rewritten("declaration_lines") == {202412}
+    report, lines = after.read("ingest_quality_report"), jobs.ingest_quality_report(spark, source)
+    assert _rows(report, lines.columns) == _rows(lines, lines.columns)
 
     def months(store):
         paid = {(r["period"], r["company_id"]): r["paid"] for r in store.read("payments_month").collect()}
