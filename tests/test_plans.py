@@ -4,9 +4,15 @@ group is limited before its shuffle."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
+from taxlens import jobs
+from taxlens.config import DEFAULT
 from taxlens.operators import alerts, companies
 from taxlens.plans.tables import Tables
+from taxlens.sources import legacy
 from taxlens.sources.store import Change
 from taxlens.sources.warehouse import WarehouseScans
 
@@ -44,3 +50,11 @@ def test_per_sector_top_k_limits_before_shuffle(spark, sf001):
     tb = Tables(spark, sf001)
     p = plan_of(alerts.sector_audit_targets(tb.company_alerts))
     assert "WindowGroupLimit" in p
+
+
+def test_alerts_and_import_build_company_months_once(spark, sf0001, scratch):
+    targets = jobs.sector_audit_targets(spark, sf0001, out_dir=scratch)
+    assert "declarations" not in plan_of(targets) and targets.count() > 0
+    # Above the limit, the benchmark and the alerts both read the stored company months.
+    tb = Tables(spark, sf0001, replace(DEFAULT, quantile_hash_limit=1))
+    assert "declarations" not in plan_of(tb.company_alerts)
