@@ -92,5 +92,5 @@ def import_tables(spark: SparkSession, root: str, tables: dict[str, tuple[DataFr
     """
     change = Change(spark, root)
     for name, (df, columns, by) in tables.items():
-        change.write(name, typed(df, columns), by)
+        change.write(name, typed(df, columns), by, in_place=True)
     return change.publish()

@@ -58,3 +58,12 @@ def test_alerts_and_import_build_company_months_once(spark, sf0001, scratch):
     # Above the limit, the benchmark and the alerts both read the stored company months.
     tb = Tables(spark, sf0001, replace(DEFAULT, quantile_hash_limit=1))
     assert "declarations" not in plan_of(tb.company_alerts)
+
+
+def test_large_tables_are_imported_without_a_shuffle(spark, scratch, monkeypatch):
+    hints = []
+    monkeypatch.setattr(DataFrame, "hint", lambda df, *a: hints.append(a) or df)
+    months = spark.createDataFrame([("202505", "0012"), ("202506", "0013")], "PERIOD string, COMPANY_ID string")
+    columns = (legacy.Column("period", "period", "int"), legacy.Column("company_id", "company_id"))
+    store = legacy.import_tables(spark, scratch, {"company_month": (months, columns, "period")})
+    assert not hints and store.partitions("company_month") == [202505, 202506]
