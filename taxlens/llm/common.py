@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from array import array
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,17 +45,23 @@ class WordEncoder:
     ``word_bpe_49k.json`` does.  Most words of a text have been seen
     before, so their ids come from a dictionary; so do the pieces into which
     the tokenizer splits a new word, such as its letters and a comma.
+
+    Send it to tasks by broadcast.  Each worker process then fills one
+    dictionary for all its tasks and frees it when it turns to other work.
     """
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.file, self.tokenizer = tokenizer, Tokenizer.from_str(tokenizer)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
 
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.file,)
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
@@ -84,9 +89,3 @@ class WordEncoder:
         for w in set(words).difference(known):
             known[w] = older.get(w) or self._word(w)
         return b"".join(map(known.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer: str) -> WordEncoder:
-    """The encoder that all tasks of one worker process share."""
-    return WordEncoder(tokenizer)

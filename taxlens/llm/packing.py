@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import word_encoder, read_table, tokenizer_json
+from .common import WordEncoder, read_table, tokenizer_json
 
 CAPACITY = 4096
 END_ID = 2
@@ -60,12 +60,12 @@ def pieces(docs: DataFrame, tokenizer: str, groups: int, capacity: int = CAPACIT
     The group is a hash of the piece, so a task that runs again deals alike in
     whatever order it reads its rows.  Repeats of a row are told apart by number.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh64_intdigest
 
-        encoder, end = word_encoder(sent.value), end_id.to_bytes(4, "little")
+        encoder, end = sent.value, end_id.to_bytes(4, "little")
         task, repeats = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, dealt = [], []

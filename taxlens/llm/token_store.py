@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from .common import word_encoder, read_table, tokenizer_json
+from .common import WordEncoder, read_table, tokenizer_json
 
 END_ID = 1
 BLOCK_BYTES = 1 << 20
@@ -58,7 +58,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> b
     every = max(1, docs.count() // DICTIONARY_DOCUMENTS)
     rows = (docs.where((F.pmod(key, F.lit(every)) == 0) & (F.length("text") <= DICTIONARY_MAX_CHARS))
             .select("text").limit(2 * DICTIONARY_DOCUMENTS).toPandas())
-    encoder, end, wide = word_encoder(tokenizer), end_id.to_bytes(4, "little"), _wide(tokenizer)
+    encoder, end, wide = WordEncoder(tokenizer), end_id.to_bytes(4, "little"), _wide(tokenizer)
     samples = [_packed(encoder.encode(t) + end, wide) for t in rows["text"]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -79,13 +79,12 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
     digest = f"{zlib.crc32(dictionary):08x}"
     spark.createDataFrame([(digest, bytearray(dictionary))], "hash string, dictionary binary") \
         .write.parquet(f"{path}/dictionary")
-    sent = spark.sparkContext.broadcast((tokenizer, dictionary))
+    sent = spark.sparkContext.broadcast((WordEncoder(tokenizer), _wide(tokenizer), dictionary))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
-        tokenizer, trained = sent.value
-        encoder, end, wide = word_encoder(tokenizer), end_id.to_bytes(4, "little"), _wide(tokenizer)
+        (encoder, wide, trained), end = sent.value, end_id.to_bytes(4, "little")
         shared = zstandard.ZstdCompressionDict(trained) if trained else None
         if shared:
             shared.precompute_compress(level=LEVEL)

@@ -1,5 +1,6 @@
 """Token ids against the tokenizer itself, stores by round trip, packing by its own rules."""
 
+import gc
 import random
 import zlib
 from array import array
@@ -87,3 +88,13 @@ def test_each_id_lies_in_one_piece_and_sequences_have_no_gap(documents, tokenize
             at += length
         assert at <= 64
     assert packing.pack_documents(documents([]), tokenizer).count() == 0
+
+
+def test_workers_free_their_words_when_they_turn_to_other_work(spark, documents, tokenizer):
+    packing.pack_documents(documents([*enumerate(TEXTS)]), tokenizer).collect()
+
+    def encoders(batches):
+        for batch in batches:
+            yield batch.assign(id=sum(type(x).__name__ == "WordEncoder" for x in gc.get_objects()))
+
+    assert {r["id"] for r in spark.range(0, 16, 1, 16).mapInPandas(encoders, "id long").collect()} == {0}
