@@ -19,7 +19,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate, chain
 
 import pandas as pd
@@ -45,8 +44,8 @@ MARK = re.compile("[A-Za-z][.,;:!?]")
 
 #: Characters of a long text that are looked at together.
 BLOCK = 1_000_000
-#: Different stretches, and characters in them, after which a task forgets those it has seen.
-REMEMBERED = 250_000
+#: Different stretches, and characters in them, after which a worker forgets those it has seen.
+REMEMBERED = 100_000
 REMEMBERED_CHARS = 16_000_000
 #: A pair of linked ids is kept as one number: the first id times this plus the second.
 PAIR = 1 << 32
@@ -87,12 +86,17 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Encodes stretches with both tokenizers and remembers how their tokens align."""
+    """Encodes stretches with both tokenizers and remembers how their tokens align.
+
+    Send it to tasks by broadcast.  The tasks of a worker process then share
+    what it remembers, and it is freed when the worker turns to other work.
+    """
 
     def __init__(self, file_a: str, file_b: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        self.files = file_a, file_b
         self.a, self.b = Tokenizer.from_str(file_a), SentencePieceProcessor(model_proto=file_b)
         self.a.encode_special_tokens = True
         letters, b = _byte_letters(), self.b
@@ -108,6 +112,9 @@ class Aligner:
         self.blank = b.piece_to_id("▁")
         self.forget()
 
+    def __reduce__(self) -> tuple:
+        return Aligner, self.files
+
     def forget(self) -> None:
         #: Per stretch its numbers of tokens, its groups as text and its links; None if the bytes differ.
         self.known: dict[str, tuple[int, int, str, bytes] | None] = {}
@@ -204,10 +211,10 @@ def align_documents(docs: DataFrame, file_a: str, file_b: bytes) -> DataFrame:
     in blocks; ``groups`` is about four times as long as its text.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "token_alignment")
-    files = spark.sparkContext.broadcast((file_a, file_b))
+    sent = spark.sparkContext.broadcast(Aligner(file_a, file_b))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, columns = Aligner(*files.value), [c.split()[0] for c in ALIGNED.split(", ")]
+        aligner, columns = sent.value, [c.split()[0] for c in ALIGNED.split(", ")]
 
         def table() -> pd.DataFrame:
             return pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})

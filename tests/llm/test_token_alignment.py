@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 from collections import Counter
 
 import pytest
@@ -79,3 +80,12 @@ def test_a_long_text_in_blocks(documents, files):
     row = align_documents(documents([(1, text)]), *files).first()
     a = Tokenizer.from_str(files[0]).encode(" " + text).ids
     assert row["n_a"] == len(a) and row["n_links"] == row["n_groups"] > 300_000
+
+
+def test_what_a_worker_remembers_stays_small(files):
+    aligner, rng = token_alignment.Aligner(*files), random.Random(1)
+    while not aligner.full():
+        # Made-up words that are never met again.
+        aligner.aligned(" ".join("".join(rng.choices("aeioulmnrst", k=9)) for _ in range(5000)))
+    held = sum(map(sys.getsizeof, aligner.known)) + sum(sys.getsizeof(x) + sum(map(sys.getsizeof, x)) for x in aligner.known.values())
+    assert held < 50e6
