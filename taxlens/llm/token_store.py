@@ -59,7 +59,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> b
     rows = (docs.where((F.pmod(key, F.lit(every)) == 0) & (F.length("text") <= DICTIONARY_MAX_CHARS))
             .select("text").limit(2 * DICTIONARY_DOCUMENTS).toPandas())
     encoder, end, wide = WordEncoder(tokenizer), end_id.to_bytes(4, "little"), _wide(tokenizer)
-    samples = [_packed(encoder.encode(t) + end, wide) for t in rows["text"]]
+    samples = [_packed(ids + end, wide) for ids in encoder.encode_all(rows["text"])]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -97,8 +97,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
                                 columns=[c.split()[0] for c in BLOCKS.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"]), strict=True):
+                ids += end
                 frames.append(compressor.compress(_packed(ids, wide)))
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 counts.append(len(ids) // 4)

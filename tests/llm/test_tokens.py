@@ -4,11 +4,12 @@ import gc
 import random
 import zlib
 from array import array
+from types import SimpleNamespace
 
 import pytest
 from tokenizers import Tokenizer
 
-from taxlens.llm import packing, token_store
+from taxlens.llm import common, packing, token_store
 from taxlens.llm.common import WordEncoder, tokenizer_json
 
 TEXTS = ["Plain words, and more. Plain WORDS!", "", "  two  spaces\n\nlines\tand tabs ", "naïve Ünïcode — 漢字 и кириллица 🙂",
@@ -30,6 +31,23 @@ def test_word_encoder_equals_the_tokenizer(tokenizer):
         assert array("I", encoder.encode(text)).tolist() == encoded(tokenizer, text, 0)[:-1], text
 
 
+def test_accented_words_and_marks_skip_the_normalizer(tokenizer):
+    encoder = WordEncoder(tokenizer)
+    text = "Änderung, größer!! Œuvre garçon) señor;"
+    expected = encoded(tokenizer, text, 0)[:-1]
+    # Only the vocabulary is left, so a word that needs the slow steps fails.
+    encoder.tokenizer = SimpleNamespace(model=encoder.tokenizer.model)
+    assert array("I", encoder.encode(text)).tolist() == expected
+
+
+def test_texts_encoded_together_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(common, "TOGETHER", 60)
+    monkeypatch.setattr(common, "REMEMBERED_PIECES", 20)
+    texts = [*TEXTS, None, " ", "\n", "(a) b) İ, ſ. K ŉ"] * 2
+    found = [array("I", ids).tolist() for ids in WordEncoder(tokenizer).encode_all(texts)]
+    assert found == [encoded(tokenizer, t, 0)[:-1] for t in texts]
+
+
 def test_store_gives_back_every_document(spark, documents, tokenizer, scratch):
     rows = [*enumerate(TEXTS * 3), (100, None), (4, "a second text of document four"), (None, "no id")]
     path = f"{scratch}/store"
