@@ -69,8 +69,8 @@ def pieces(docs: DataFrame, tokenizer: str, groups: int, capacity: int = CAPACIT
         task, repeats = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, dealt = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode_all(batch["text"]), strict=True):
+                ids += end
                 total = len(ids) // 4
                 row = xxh64_intdigest(f"{doc_id},{seed},{task},{zlib.crc32(ids)}")
                 repeats[row] += 1
