@@ -19,9 +19,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,8 +48,8 @@ BLOCK = 1_000_000
 #: Different stretches, and characters in them, after which a worker forgets those it has seen.
 REMEMBERED = 100_000
 REMEMBERED_CHARS = 16_000_000
-#: A pair of linked ids is kept as one number: the first id times this plus the second.
-PAIR = 1 << 32
+#: Links that are counted together.
+COUNTED = 1_000_000
 
 #: Characters of written groups after which a task hands them on.
 HANDED_ON = 4_000_000
@@ -110,6 +111,10 @@ class Aligner:
                 raise ValueError(f"token {word!r} of the second tokenizer joins a word to what follows it")
         self.sizes_a, self.sizes_b = [*map(len, self.bytes_a)], [*map(len, self.bytes_b)]
         self.blank = b.piece_to_id("▁")
+        #: A pair of linked ids is kept as one number: the first id times this plus the second.
+        self.radix = b.get_piece_size()
+        #: The type of such a number, of four bytes if all pairs fit them, else eight.
+        self.code = "I" if len(self.sizes_a) * self.radix <= 1 << 32 else "q"
         self.forget()
 
     def __reduce__(self) -> tuple:
@@ -152,13 +157,14 @@ class Aligner:
         text_a, text_b = [*map(str, a)], [*map(str, b)]
         groups = [f"{text_a[i] if j - i == 1 else ','.join(text_a[i:j])}|{text_b[k] if m - k == 1 else ','.join(text_b[k:m])}"
                   for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b, strict=False)]
-        links = array("q", [a[i - 1] * PAIR + b[j - 1] for i, j in zip(to_a, to_b, strict=True)]).tobytes()
+        links = array(self.code, [a[i - 1] * self.radix + b[j - 1] for i, j in zip(to_a, to_b, strict=True)]).tobytes()
+        size = len(links) // len(ends)
         after = dict(zip(ends, range(1, len(ends) + 1), strict=True))
         at, at_a, at_b = 0, 0, 0
         for stretch, end in zip(new, accumulate(map(len, raw)), strict=True):
             to = after[end]
             i, j = to_a[to - 1], to_b[to - 1]
-            self.known[stretch] = i - at_a, j - at_b, ";".join(groups[at:to]), links[8 * at:8 * to]
+            self.known[stretch] = i - at_a, j - at_b, ";".join(groups[at:to]), links[size * at:size * to]
             at, at_a, at_b = to, i, j
         self.chars += sum(map(len, new))
 
@@ -176,24 +182,33 @@ class Aligner:
             out[0].append(";".join(groups))
             out[1].append(b"".join(links))
         links = b"".join(out[1])
-        return n_a, n_b, len(links) // 8, ";".join(out[0]), links
+        return n_a, n_b, len(links) // array(self.code).itemsize, ";".join(out[0]), links
 
 
-def linked_pairs(aligned: DataFrame) -> DataFrame:
-    """Every linked pair of ids with its number of links ``n``, and whether it is its second id's ``best``.
+def _numbers(links: pa.Array, code: str) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' links as one array, which shares the column's memory, and where each row's begin and end."""
+    _, ends, data = links.cast(pa.large_binary()).buffers()
+    ends = np.frombuffer(ends or b"", np.int64)[links.offset:links.offset + len(links) + 1] // np.dtype(code).itemsize
+    return np.frombuffer(data or b"", code, ends[-1] if len(links) else 0), ends
 
-    ``pair`` is the first id times 2**32 plus the second.  Ties are all best.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as np
+def count_links(batches: Iterator[pa.RecordBatch], code: str) -> Iterator[pa.RecordBatch]:
+    """Pairs and how often they occur in ``links``, the first column; some at a time, so a pair may come again."""
+    for batch in batches:
+        links, ends = _numbers(batch.column(0), code)
+        for at in range(int(ends[0]) if len(ends) else 0, len(links), COUNTED):
+            pair, n = np.unique(links[at:at + COUNTED], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int64)), pa.array(n)], ["pair", "n"])
 
-        for batch in batches:
-            pair, n = np.unique(np.frombuffer(b"".join(batch["links"]), np.int64), return_counts=True)
-            yield pd.DataFrame({"pair": pair, "n": n})
 
-    top = F.max("n").over(Window.partitionBy(F.col("pair") % PAIR))
-    return (aligned.select("links").mapInPandas(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+def linked_pairs(aligned: DataFrame, code: str, radix: int) -> DataFrame:
+    """Every linked pair of ids with its number of links ``n``, and whether it is its second id's ``best``.
+
+    ``pair`` is the first id times ``radix`` plus the second.  Ties are all best.
+    """
+    top = F.max("n").over(Window.partitionBy(F.col("pair") % radix))
+    return (aligned.select("links").mapInArrow(lambda batches: count_links(batches, code), "pair bigint, n bigint")
+            .groupBy("pair").agg(F.sum("n").alias("n"))
             .withColumn("best", F.col("n") == top))
 
 
@@ -211,39 +226,38 @@ def align_documents(docs: DataFrame, file_a: str, file_b: bytes) -> DataFrame:
     in blocks; ``groups`` is about four times as long as its text.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "token_alignment")
-    sent = spark.sparkContext.broadcast(Aligner(file_a, file_b))
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, columns = sent.value, [c.split()[0] for c in ALIGNED.split(", ")]
-
-        def table() -> pd.DataFrame:
-            return pd.DataFrame(out, columns=columns).astype({"doc_id": "Int64"})
+    aligner = Aligner(file_a, file_b)
+    sent, code, radix = spark.sparkContext.broadcast(aligner), aligner.code, aligner.radix
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner, names = sent.value, [c.split()[0] for c in ALIGNED.split(", ")]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         for batch in batches:
-            out, chars = [], 0
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            doc_ids, texts = batch.columns
+            rows, chars = [], 0
+            for done, text in enumerate(texts, 1):
                 if aligner.full():
                     aligner.forget()
-                out.append((doc_id, *aligner.aligned(text or "")) if text else (doc_id, 0, 0, 0, "", b""))
-                chars += len(out[-1][-2])
-                if chars > HANDED_ON:
-                    yield table()
-                    out, chars = [], 0
-            yield table()
-
-    (docs.select("doc_id", "text").mapInPandas(describe, ALIGNED)
+                text = text.as_py()
+                rows.append(aligner.aligned(text) if text else (0, 0, 0, "", b""))
+                chars += len(rows[-1][-2])
+                if chars > HANDED_ON or done == len(texts):
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids[done - len(rows):done], *map(pa.array, zip(*rows, strict=True), types)], names)
+                    rows, chars = [], 0
+
+    (docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, ALIGNED)
      .write.option("compression", "zstd").parquet(path))
     aligned = spark.read.schema(ALIGNED).parquet(path)
-    pairs = linked_pairs(aligned).orderBy("pair").toPandas()
+    pairs = linked_pairs(aligned, code, radix).orderBy("pair").toPandas()
     counts = spark.sparkContext.broadcast([pairs[c].to_numpy() for c in pairs])
 
-    @F.pandas_udf("n_best bigint, count_sum bigint")
-    def rated(links: pd.Series) -> pd.DataFrame:
-        import numpy as np
-
-        pair, n, best = counts.value
-        at = [np.searchsorted(pair, np.frombuffer(x, np.int64)) for x in links]
-        return pd.DataFrame({"n_best": [int(best[i].sum()) for i in at], "count_sum": [int(n[i].sum()) for i in at]})
+    @F.arrow_udf("n_best bigint, count_sum bigint")
+    def rated(links: pa.Array) -> pa.Array:
+        (pair, n, best), (numbers, ends) = counts.value, _numbers(links, code)
+        at = (np.searchsorted(pair, numbers[i:j]) for i, j in pairwise(ends))
+        sums = np.array([(best[i].sum(), n[i].sum()) for i in at], np.int64).reshape(-1, 2)
+        return pa.StructArray.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["n_best", "count_sum"])
 
     return (aligned.withColumn("r", rated("links"))
             .select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "r.*", "groups"))

@@ -3,8 +3,11 @@
 import hashlib
 import random
 import sys
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -89,3 +92,16 @@ def test_what_a_worker_remembers_stays_small(files):
         aligner.aligned(" ".join("".join(rng.choices("aeioulmnrst", k=9)) for _ in range(5000)))
     held = sum(map(sys.getsizeof, aligner.known)) + sum(sys.getsizeof(x) + sum(map(sys.getsizeof, x)) for x in aligner.known.values())
     assert held < 50e6
+
+
+def test_links_are_counted_without_copies_of_a_large_batch():
+    links = np.random.default_rng(1).integers(0, 500, 8_000_000)
+    row = links[:8000].nbytes
+    batch = pa.RecordBatch.from_arrays([pa.array([links.data.cast("B")[i:i + row] for i in range(0, links.nbytes, row)])], ["links"])
+    tracemalloc.start()
+    found = Counter()
+    for some in token_alignment.count_links(iter([batch]), "q"):
+        found.update(dict(zip(*some.to_pydict().values())))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == Counter(links.tolist()) and peak < links.nbytes / 2
